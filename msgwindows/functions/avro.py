@@ -34,6 +34,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from ..shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Avro primitive type names and the Spark types they become.
 PRIMITIVES: dict[str, DataType] = {
     "string": StringType(),

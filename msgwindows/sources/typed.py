@@ -56,3 +56,19 @@ def typed_source(df: DataFrame, schema: str | StructType, keep: tuple[str, ...]
     rows = both.filter(F.col("_valid")).select(*keep, *struct.fieldNames())
     quarantine = both.filter(~F.col("_valid")).select(*quarantine_keep, "payload", F.col("_reason").alias("reason"))
     return TypedSource(rows, quarantine, struct)
+
+
+def failfast_rows(df: DataFrame, schema: str | StructType, keep: tuple[str, ...] = ("message_id", "publish_time"),
+                  ) -> DataFrame:
+    """Typed rows that stop the job at the first payload not matching the schema.
+
+    The check sits in a filter (not a projection) so column pruning cannot drop it; a
+    failing row raises an error naming its message id and the failed check.
+    """
+    struct = as_struct(schema)
+    both = checked(df, struct, keep=tuple(dict.fromkeys(keep + ("message_id",))))
+    stop = F.raise_error(F.concat(F.lit("payload does not match the schema: message "),
+                                  F.coalesce(F.col("message_id"), F.lit("?")), F.lit(" ("),
+                                  F.coalesce(F.col("_reason"), F.lit("?")), F.lit(")")))
+    return both.filter(F.when(F.col("_valid"), F.lit(True)).otherwise(stop.cast("boolean"))) \
+               .select(*keep, *struct.fieldNames())
