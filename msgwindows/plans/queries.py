@@ -35,7 +35,8 @@ EVENT_SCHEMA_ID = 101
 NULLABLE_EVENT_SCHEMA_ID = 102
 EVENTS = "event_messages"
 TEXTS = "text_messages"
-REPLAY_SLICE_SECONDS = 86_400
+# Replays deliver the capture in two-day slices of receipt time, one micro-batch each.
+REPLAY_SLICE_SECONDS = 2 * 86_400
 
 
 def _schema(spark: SparkSession, base_dir: str, schema_id: int = EVENT_SCHEMA_ID) -> StructType:
@@ -73,9 +74,13 @@ def windowed_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watermark_dropping_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Job A as a stream with a one-minute watermark delay: late deliveries are dropped."""
+    """Job A as a stream with a one-minute watermark delay: late deliveries are dropped.
+
+    A delivery is dropped when, at the start of its micro-batch, the watermark (latest
+    publish time seen minus one minute) has passed the end of its window.
+    """
     return _windowed_counts_stream(spark, base_dir, "watermark_dropping_counts", restart=False,
-                                   watermark="1 minute", side=False, slice_seconds=3600)
+                                   watermark="1 minute", side=False)
 
 
 def _windowed_counts_stream(spark, base_dir, label, restart, watermark=jobs.DEFAULT_WATERMARK, side=True,
@@ -235,13 +240,15 @@ def typed_event_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strict_parse_failfast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Strict parsing that stops the job at a payload not matching schema 101.
+    """Strict parsing that stops the whole job at a payload not matching schema 101.
 
-    Returns the typed rows; evaluating them raises as soon as an invalid payload is met.
+    Runs the fail-fast parse over the capture and reports its outcome as one row:
+    whether the job stopped, the rows it parsed when it did not, and the error naming
+    the offending message when it did.
     """
-    from ..sources.typed import failfast_rows
+    from ..sources.typed import failfast_outcome
 
-    return failfast_rows(envelope(read_table(spark, base_dir, EVENTS)), _schema(spark, base_dir))
+    return failfast_outcome(envelope(read_table(spark, base_dir, EVENTS)), _schema(spark, base_dir))
 
 
 def typed_rows_by_registered_schema(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,10 +68,14 @@ def write_window_csv(counts: DataFrame, path: str, key: str, value: str, per_key
                      by: tuple[str, ...] = ("subscription",)) -> None:
     """Batch write; rerunning replaces the windows written, leaving others untouched.
 
-    Rows are clustered by folder first so each window folder receives one file.
+    Rows are clustered by folder first so each window folder receives one file. The
+    count of write tasks is given explicitly: the aggregated rows are small, and letting
+    adaptive execution merge them into one task would create every folder serially.
     """
     folders = partition_columns(by, per_key)
-    laid = csv_layout(counts, key, value, per_key, by).repartition(*folders)
+    spark = counts.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    laid = csv_layout(counts, key, value, per_key, by).repartition(tasks, *folders)
     (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**WRITE_OPTIONS).partitionBy(*folders).csv(path))
 
@@ -79,11 +83,11 @@ def write_window_csv(counts: DataFrame, path: str, key: str, value: str, per_key
 def read_window_csv(spark: SparkSession, path: str, key: str, value: str, per_key: bool = False,
                     by: tuple[str, ...] = ("subscription",), window_seconds: int | None = None) -> DataFrame:
     """Read the files back with subscription and window start taken from the layout."""
-    columns = [f"`{key}` string", f"`{value}` bigint", *[f"`{b}{HEX_SUFFIX}` string" for b in by],
-               f"{WINDOW_FOLDER} bigint"] + ([f"{KEY_FOLDER} string"] if per_key else [])
-    df = spark.read.schema(", ".join(columns)).options(**READ_OPTIONS).csv(path)
-    start = F.timestamp_seconds(F.col(WINDOW_FOLDER))
+    # Only the file's own columns are declared; folder columns come from partition
+    # discovery, which both batch output and the streaming sink's log support.
+    df = spark.read.schema(f"`{key}` string, `{value}` bigint").options(**READ_OPTIONS).csv(path)
+    start = F.timestamp_seconds(F.col(WINDOW_FOLDER).cast("long"))
     cols = [*[from_hex_folder(F.col(b + HEX_SUFFIX)).alias(b) for b in by], start.alias("window_start")]
     if window_seconds:
-        cols.append(F.timestamp_seconds(F.col(WINDOW_FOLDER) + F.lit(window_seconds)).alias("window_end"))
+        cols.append(F.timestamp_seconds(F.col(WINDOW_FOLDER).cast("long") + F.lit(window_seconds)).alias("window_end"))
     return df.select(*cols, key, value)

@@ -72,3 +72,22 @@ def failfast_rows(df: DataFrame, schema: str | StructType, keep: tuple[str, ...]
                                   F.coalesce(F.col("_reason"), F.lit("?")), F.lit(")")))
     return both.filter(F.when(F.col("_valid"), F.lit(True)).otherwise(stop.cast("boolean"))) \
                .select(*keep, *struct.fieldNames())
+
+
+FAILFAST_MARKER = "payload does not match the schema"
+
+
+def failfast_outcome(df: DataFrame, schema: str | StructType) -> DataFrame:
+    """Run :func:`failfast_rows` to the end and report ``stopped, rows, error`` as one row."""
+    import re
+
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    rows = failfast_rows(df, schema)
+    try:
+        outcome = (False, rows.count(), None)
+    except (PySparkException, Py4JJavaError) as err:
+        found = re.search(FAILFAST_MARKER + r"[^\n]*?\)", str(err))
+        outcome = (True, None, found.group(0) if found else str(err).splitlines()[0])
+    return df.sparkSession.createDataFrame([outcome], "stopped boolean, rows bigint, error string")
