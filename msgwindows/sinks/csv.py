@@ -24,8 +24,12 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
 }
+# Spark reads a quoted empty field as null when the null marker is the empty string;
+# this marker is a text no written field equals, so "" reads back as an empty string.
+READ_NULL_MARKER = "\u0000null\u0000"
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": READ_NULL_MARKER,
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -2,6 +2,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -63,7 +64,7 @@ def test_group_then_flatten_preserves_lines(small):
 def test_templates(small):
     short = jobs.message_log_frame(small, jobs.LogSpec(template="%.20s"))
     assert all(len(r.line) <= 20 for r in short.collect())
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         jobs.message_log_frame(small, jobs.LogSpec(template="%d")).collect()
 
 
