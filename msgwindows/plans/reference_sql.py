@@ -69,13 +69,13 @@ FROM text_messages
 """
 
 REDELIVERY_STATS_SQL = f"""
-SELECT source, subscription, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day,
+SELECT source, subscription, day,
        count(DISTINCT message_id) AS messages,
        count(DISTINCT (message_id, delivery_attempt)) AS deliveries,
        count(DISTINCT message_id) FILTER (WHERE attempts > 1) AS redelivered,
        count(*) AS row_count
-FROM (SELECT *, count(DISTINCT delivery_attempt) OVER (PARTITION BY source, subscription, message_id) AS attempts
-      FROM ({_BOTH_CAPTURES}))
+FROM (SELECT *, count(DISTINCT delivery_attempt) OVER (PARTITION BY source, subscription, day, message_id) AS attempts
+      FROM (SELECT *, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day FROM ({_BOTH_CAPTURES})))
 GROUP BY ALL
 """
 

@@ -19,6 +19,10 @@ SMALL_SCHEMA = json.dumps({"type": "record", "name": "E", "fields": [
     {"name": "eyeColor", "type": "string"}, {"name": "isActive", "type": "boolean"}]})
 
 
+def hashable(rows):
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows)
+
+
 def capture(spark, base, table):
     return read_table(spark, base, table).select(*[f.name for f in CAPTURE_SCHEMA.fields])
 
@@ -69,7 +73,7 @@ def test_typed_ingest_stream_equals_batch_table(spark, odd, scratch):
     write_typed_table(one_per_message(jobs.typed_events(msgs, struct).rows), f"{scratch}/batch")
     batch = read_typed_table(spark, f"{scratch}/batch", struct)
     assert streamed.count() == streamed.dropDuplicates(["subscription", "message_id"]).count()
-    assert Counter(streamed.collect()) == Counter(batch.collect())
+    assert hashable(streamed.collect()) == hashable(batch.collect())
 
 
 def test_late_rows_drop_one_batch_behind_the_watermark(spark, scratch):
