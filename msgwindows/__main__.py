@@ -17,8 +17,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+# Streaming state (deduplication within the watermark, open windows) kept in RocksDB on
+# local disk with changelog checkpoints, so it can outgrow executor memory.
+STREAMING_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _session(extra: list[str]) -> SparkSession:
-    builder = SparkSession.builder.appName("msgwindows").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("msgwindows")
+    for key, value in STREAMING_DEFAULTS.items():
+        builder = builder.config(key, value)
     for item in extra:
         if item.startswith("--conf=") and "=" in item[7:]:
             key, value = item[7:].split("=", 1)

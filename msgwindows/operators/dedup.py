@@ -1,10 +1,11 @@
 """Collapsing redeliveries and stored copies.
 
-Copies of a message share its payload and publish time, so deduplication keys on the
-message identity plus the publish time: in batch the extra key changes nothing, and in
-a stream it lets the watermark evict the deduplication state. Deduplication is an
-aggregate, so copies collapse map-side before the shuffle even when one message has
-very many copies.
+Redeliveries and stored copies of a message carry its payload and publish time, so
+after projecting away the delivery columns they are equal rows. In batch they collapse
+in a hash aggregate over all projected columns (no sort, and map-side first, so even a
+message with very many copies sends one row per task into the shuffle). In a stream
+the deduplication keys on the message identity plus its publish time, which lets the
+watermark evict the deduplication state.
 """
 
 from __future__ import annotations
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 
 def one_per_message(df: DataFrame, keys: tuple[str, ...] = ("subscription", "message_id"),
                     event_time: str | None = "publish_time") -> DataFrame:
-    """Keep one row per message (``keys``), whatever its redeliveries and copies."""
+    """Keep one row per message (``keys``), whatever its redeliveries and copies.
+
+    ``df`` must hold only columns that are equal across a message's rows (no receipt
+    time or delivery attempt).
+    """
+    if not df.isStreaming:
+        return df.dropDuplicates()
     cols = list(keys)
     if event_time and event_time in df.columns:
         cols.append(event_time)

@@ -103,8 +103,8 @@ def side_outputs(source: DataFrame, schema: str | StructType, by: tuple[str, ...
                  watermark: str = DEFAULT_WATERMARK) -> DataFrame:
     """One checked row per message with its quarantine reason (invalid or no publish time)."""
     struct = as_struct(schema)
-    rows = one_per_message(_prepared(source, watermark), keys=(*by, "message_id"))
     keep = (*by, "message_id", "publish_time", "payload")
+    rows = one_per_message(_prepared(source, watermark).select(*keep), keys=(*by, "message_id"))
     out = checked(rows, struct, keep=keep)
     reason = F.when(F.col("publish_time").isNull(), F.lit("null_publish_time")).otherwise(F.col("_reason"))
     return out.withColumn("_reason", reason).withColumn("_valid", F.col("_valid") & F.col("publish_time").isNotNull())
@@ -112,7 +112,14 @@ def side_outputs(source: DataFrame, schema: str | StructType, by: tuple[str, ...
 
 def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outputs: Outputs,
                 batch_id: int | None, threshold: float) -> None:
-    batch.persist()
+    """Write the quarantine and the tap of one micro-batch (cached) or of a whole backfill.
+
+    A backfill is not cached: each output re-reads its input rather than holding a copy
+    of the whole capture on the executors.
+    """
+    cache = batch_id is not None
+    if cache:
+        batch.persist()
     try:
         if outputs.quarantine:
             bad = batch.filter(~F.col("_valid")).select(*by, "message_id", "payload", F.col("_reason").alias("reason"))
@@ -122,7 +129,8 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
             good = batch.filter(F.col("_valid"))
             log_sink.log_batch(tap_lines(good, struct, by, threshold), outputs.tap, batch_id)
     finally:
-        batch.unpersist()
+        if cache:
+            batch.unpersist()
 
 
 def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | StructType, outputs: Outputs,
@@ -147,7 +155,7 @@ def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | St
         raise ValueError("a streaming run needs a checkpoint location")
     trig = trigger or {"availableNow": True}
     folders = csv_sink.partition_columns(spec.by, per_key)
-    counting = (csv_sink.csv_layout(counts, spec.key, value, per_key, spec.by).writeStream
+    counting = (csv_sink.clustered_layout(counts, spec.key, value, per_key, spec.by).writeStream
                 .format("csv").options(**csv_sink.WRITE_OPTIONS).partitionBy(*folders)
                 .option("checkpointLocation", f"{outputs.checkpoint}/counts").outputMode("append")
                 .trigger(**trig).start(outputs.result))

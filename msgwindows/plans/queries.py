@@ -23,6 +23,7 @@ from ..operators.batching import accepted_messages, line_of
 from ..operators.counts import daily_counts_by, distinct_people, windowed_count
 from ..operators.dedup import delivery_summary, one_per_message
 from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
+from ..operators.sizing import broadcast_if_small
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
 from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, read_capture_stream
@@ -80,7 +81,7 @@ def watermark_dropping_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     publish time seen minus one minute) has passed the end of its window.
     """
     return _windowed_counts_stream(spark, base_dir, "watermark_dropping_counts", restart=False,
-                                   watermark="1 minute", side=False)
+                                   watermark="1 minute", side=False, slice_seconds=12 * 3600)
 
 
 def _windowed_counts_stream(spark, base_dir, label, restart, watermark=jobs.DEFAULT_WATERMARK, side=True,
@@ -388,14 +389,14 @@ def random_shard_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def message_log_per_launch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job B once per valid message_log launch, with its subscription and window size.
 
-    Launch requests are few, so the valid ones are broadcast to the messages of their
-    subscriptions; each launch's windows use its own length.
+    Valid launches are broadcast to the messages of their subscriptions when their count
+    is proven small; each launch's windows use its own length.
     """
     launches = parse_launches(read_table(spark, base_dir, "job_launches"))
     runs = launches.filter((F.col("job") == MESSAGE_LOG) & F.col("valid")) \
                    .select("launch_id", F.col("source").alias("subscription"), "window_seconds")
     msgs = accepted_messages(read_table(spark, base_dir, TEXTS))
-    joined = msgs.join(F.broadcast(runs), "subscription")
+    joined = msgs.join(broadcast_if_small(runs), "subscription")
     start = window_start_for(F.col("publish_time"), F.col("window_seconds"))
     return joined.select("launch_id", "message_id", start.alias("window_start"), "shard",
                          line_of(F.col("shard"), F.col("publish_time_text"), F.col("body")).alias("line"))

@@ -68,18 +68,23 @@ def partition_columns(by: tuple[str, ...], per_key: bool) -> list[str]:
     return [b + HEX_SUFFIX for b in by] + [WINDOW_FOLDER] + ([KEY_FOLDER] if per_key else [])
 
 
-def write_window_csv(counts: DataFrame, path: str, key: str, value: str, per_key: bool = False,
-                     by: tuple[str, ...] = ("subscription",)) -> None:
-    """Batch write; rerunning replaces the windows written, leaving others untouched.
+def clustered_layout(counts: DataFrame, key: str, value: str, per_key: bool = False,
+                     by: tuple[str, ...] = ("subscription",)) -> DataFrame:
+    """File layout with each folder's rows in one task, so each folder gets one file per write.
 
-    Rows are clustered by folder first so each window folder receives one file. The
-    count of write tasks is given explicitly: the aggregated rows are small, and letting
+    The aggregated rows are small; the task count is given explicitly because letting
     adaptive execution merge them into one task would create every folder serially.
     """
-    folders = partition_columns(by, per_key)
     spark = counts.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    laid = csv_layout(counts, key, value, per_key, by).repartition(tasks, *folders)
+    return csv_layout(counts, key, value, per_key, by).repartition(tasks, *partition_columns(by, per_key))
+
+
+def write_window_csv(counts: DataFrame, path: str, key: str, value: str, per_key: bool = False,
+                     by: tuple[str, ...] = ("subscription",)) -> None:
+    """Batch write; rerunning replaces the windows written, leaving others untouched."""
+    folders = partition_columns(by, per_key)
+    laid = clustered_layout(counts, key, value, per_key, by)
     (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**WRITE_OPTIONS).partitionBy(*folders).csv(path))
 

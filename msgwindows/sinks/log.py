@@ -48,10 +48,12 @@ def read_durable_log(spark: SparkSession, path: str, schema: StructType | str) -
 
 def log_batch(df: DataFrame, path: str, batch_id: int | None = None, column: str = "line",
               logger_name: str = LOGGER_NAME) -> None:
-    """Write one batch durably, then emit its INFO records (used by streams' foreachBatch)."""
-    df.persist()
-    try:
-        write_durable_log(df, path, batch_id)
-        emit_info_records(df, column, logger_name)
-    finally:
-        df.unpersist()
+    """Write records durably, then emit their INFO records from what was written.
+
+    Reading the durable output back (instead of caching or recomputing the input)
+    keeps a large backfill from holding all its lines, and logs exactly what was kept.
+    """
+    write_durable_log(df, path, batch_id)
+    target = path if batch_id is None else f"{path.rstrip('/')}/batch={int(batch_id)}"
+    written = df.sparkSession.read.schema(df.select(column).schema).json(target)
+    emit_info_records(written, column, logger_name)

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 from ..functions import jsoncheck
+from ..operators.sizing import broadcast_if_small
 from ..functions.avro import UnsupportedSchema, avro_to_struct, check_schema_text, spark_type_name
 from ..shipping import ship_with_tasks
 
@@ -82,7 +83,7 @@ def typed_by_registered_schema(messages: DataFrame, subscriptions: DataFrame, re
                                fields: tuple[str, ...]) -> DataFrame:
     """Messages parsed with their subscription's schema, one row per valid message.
 
-    The subscription list is a small registry and is broadcast. All schemas are checked
+    The subscription registry is broadcast when its size is proven small. All schemas are checked
     in one pass: the payload is parsed once and each row's check is chosen by its
     schema id. ``fields`` missing from a schema come out null.
     """
@@ -90,7 +91,7 @@ def typed_by_registered_schema(messages: DataFrame, subscriptions: DataFrame, re
     subs = subscriptions.filter(F.col("schema_id").isin(list(structs) or [-1])).select("subscription", "schema_id")
     rows = (messages.filter(F.col("publish_time").isNotNull())
                     .select("subscription", "message_id", "publish_time", "payload")
-                    .join(F.broadcast(subs), "subscription")
+                    .join(broadcast_if_small(subs), "subscription")
                     .dropDuplicates(["subscription", "message_id", "publish_time"]))
     parsed = jsoncheck.parse_payloads(rows)
     doc = F.col("_doc")
