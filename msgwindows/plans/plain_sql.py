@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for named queries whose result plain SQL can state.
+"""The results of some named queries stated as plain SQL (DuckDB dialect).
 
 Each constant runs over the captures registered as views under their table names
 (``event_messages``, ``text_messages``) and returns the same columns as the query it

@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the payload rules, used as brute-force references."""
+"""Plain-Python restatements of the payload rules, used as brute-force checks."""
 
 from __future__ import annotations
 

@@ -37,7 +37,6 @@ def test_counts_and_window_edges(spark):
 
 def test_counts_sum_to_distinct_non_null_input(spark, sf001):
     from msgwindows.plans import queries as q
-    from msgwindows.sources.tables import read_table
 
     rows = q._valid_events(spark, sf001)
     counts = windowed_count(rows)

@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from msgwindows.operators import batching
 from msgwindows.plans import jobs

@@ -2,7 +2,6 @@ import datetime as dt
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from msgwindows.plans import jobs
 from msgwindows.sinks import csv as csv_sink
