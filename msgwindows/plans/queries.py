@@ -17,8 +17,7 @@ from ..functions import avro as avro_fn
 from ..functions.keys import fresh_salt, salted_hash32, shard_of
 from ..functions.text import lenient_text, utc_date
 from ..functions.windows import window_seconds_from_minutes, window_start_for
-from ..operators import lateness, monitoring
-from ..operators import batching
+from ..operators import batching, lateness, monitoring
 from ..operators.batching import accepted_messages, line_of
 from ..operators.counts import daily_counts_by, distinct_people, windowed_count
 from ..operators.dedup import delivery_summary, one_per_message
@@ -26,9 +25,11 @@ from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
 from ..operators.sizing import broadcast_if_small
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
+from ..sinks.tables import read_typed_table, start_typed_ingest, write_typed_table
 from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, read_capture_stream
 from ..sources.tables import read_table, registered_schema_text
-from ..sources.typed import checked, typed_source
+from ..sources.registry import schema_checks, schema_fields, typed_by_registered_schema
+from ..sources.typed import checked, failfast_outcome, typed_source
 from ..streaming.replay import stage_replay
 from . import jobs
 
@@ -84,8 +85,9 @@ def watermark_dropping_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                                    watermark="1 minute", side=False, slice_seconds=12 * 3600)
 
 
-def _windowed_counts_stream(spark, base_dir, label, restart, watermark=jobs.DEFAULT_WATERMARK, side=True,
-                            slice_seconds=REPLAY_SLICE_SECONDS) -> DataFrame:
+def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, restart: bool,
+                            watermark: str = jobs.DEFAULT_WATERMARK, side: bool = True,
+                            slice_seconds: int = REPLAY_SLICE_SECONDS) -> DataFrame:
     run = workspace.run_dir(spark, label)
     capture = _capture_columns(read_table(spark, base_dir, EVENTS))
     struct = _schema(spark, base_dir)
@@ -211,8 +213,6 @@ def typed_event_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def typed_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid event messages, once each, written as a table partitioned by publish date."""
-    from ..sinks.tables import read_typed_table, write_typed_table
-
     run = workspace.run_dir(spark, "typed_event_table")
     struct = _schema(spark, base_dir)
     src = jobs.typed_events(read_table(spark, base_dir, EVENTS), struct)
@@ -223,8 +223,6 @@ def typed_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def typed_event_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous ingest into the typed table, stopped and restarted halfway."""
-    from ..sinks.tables import read_typed_table, start_typed_ingest
-
     run = workspace.run_dir(spark, "typed_event_ingest_stream")
     struct = _schema(spark, base_dir)
     capture = _capture_columns(read_table(spark, base_dir, EVENTS))
@@ -247,15 +245,11 @@ def strict_parse_failfast(spark: SparkSession, base_dir: str) -> DataFrame:
     whether the job stopped, the rows it parsed when it did not, and the error naming
     the offending message when it did.
     """
-    from ..sources.typed import failfast_outcome
-
     return failfast_outcome(envelope(read_table(spark, base_dir, EVENTS)), _schema(spark, base_dir))
 
 
 def typed_rows_by_registered_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each subscription's messages parsed with its own registered schema."""
-    from ..sources.registry import typed_by_registered_schema
-
     return typed_by_registered_schema(read_table(spark, base_dir, EVENTS),
                                       read_table(spark, base_dir, "subscriptions"),
                                       read_table(spark, base_dir, "avro_schemas"),
@@ -264,15 +258,11 @@ def typed_rows_by_registered_schema(spark: SparkSession, base_dir: str) -> DataF
 
 def avro_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each registered schema text, whether it converts to a supported row type."""
-    from ..sources.registry import schema_checks
-
     return schema_checks(read_table(spark, base_dir, "avro_schemas"))
 
 
 def avro_schema_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level fields of each accepted schema with their Spark types."""
-    from ..sources.registry import schema_fields
-
     return schema_fields(read_table(spark, base_dir, "avro_schemas"))
 
 
@@ -305,7 +295,7 @@ def message_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _message_log_stream(spark, base_dir, "message_log_stream", restart=True)
 
 
-def _message_log_stream(spark, base_dir, label, restart) -> DataFrame:
+def _message_log_stream(spark: SparkSession, base_dir: str, label: str, restart: bool) -> DataFrame:
     run = workspace.run_dir(spark, label)
     capture = _capture_columns(read_table(spark, base_dir, TEXTS))
     outputs = jobs.Outputs(result=f"{run}/log", checkpoint=f"{run}/checkpoint", quarantine=f"{run}/quarantine")
