@@ -91,16 +91,15 @@ def flatten_batches(batches: DataFrame, by: tuple[str, ...] = ("subscription",))
 
 
 def grouped_lines(messages: DataFrame, by: tuple[str, ...] = ("subscription",)) -> DataFrame:
-    """Lines of messages grouped per window and shard, in batch order within a task.
+    """One line per message, formatted from the message's window-and-shard batch.
 
-    In a stream the batch is the windowed state, emitted once the window closes. In a
-    batch run the messages of a batch are clustered into one task by a shuffle on
-    ``(window, shard)`` and sorted there, which spills to disk instead of holding a
-    whole batch in memory; the shard count is the lever for hot windows.
+    In a stream the batches are windowed state: each batch is collected per window and
+    shard and emitted once, after its window closes, then flattened into lines. In a
+    batch run every window is already closed and a line depends only on its own
+    message, so lines are formatted directly: no shuffle gathers a batch into one task,
+    and a hot window or shard cannot become a straggler.
     """
     if messages.isStreaming:
         return flatten_batches(window_shard_batches(messages, by, with_ids=True), by)
-    clustered = (messages.repartition(*by, "window_start", "shard")
-                         .sortWithinPartitions(*by, "window_start", "shard", "publish_time_text", "body"))
-    return clustered.select(*by, "message_id", "window_start", "shard",
-                            line_of(F.col("shard"), F.col("publish_time_text"), F.col("body")).alias("line"))
+    return messages.select(*by, "message_id", "window_start", "shard",
+                           line_of(F.col("shard"), F.col("publish_time_text"), F.col("body")).alias("line"))

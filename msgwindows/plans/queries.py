@@ -270,8 +270,7 @@ def payload_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict validity of each event message payload under schema 101, with a reason code."""
     rows = checked(read_table(spark, base_dir, EVENTS), _schema(spark, base_dir),
                    keep=("subscription", "message_id", "payload"))
-    per_message = rows.select("subscription", "message_id", "_valid", "_reason") \
-                      .dropDuplicates(["subscription", "message_id"])
+    per_message = rows.select("subscription", "message_id", "_valid", "_reason").dropDuplicates()
     return per_message.select("subscription", "message_id", F.col("_valid").alias("valid"),
                               F.col("_reason").alias("reason"))
 

@@ -83,16 +83,15 @@ def typed_by_registered_schema(messages: DataFrame, subscriptions: DataFrame, re
                                fields: tuple[str, ...]) -> DataFrame:
     """Messages parsed with their subscription's schema, one row per valid message.
 
-    The subscription registry is broadcast when its size is proven small. All schemas are checked
-    in one pass: the payload is parsed once and each row's check is chosen by its
-    schema id. ``fields`` missing from a schema come out null.
+    The subscription registry is broadcast when its size is proven small. All schemas
+    are checked in one pass: the payload is parsed once and each row's check is chosen
+    by its schema id. ``fields`` missing from a schema come out null.
     """
     structs = _registered_structs(subscriptions, registry)
     subs = subscriptions.filter(F.col("schema_id").isin(list(structs) or [-1])).select("subscription", "schema_id")
     rows = (messages.filter(F.col("publish_time").isNotNull())
                     .select("subscription", "message_id", "publish_time", "payload")
-                    .join(broadcast_if_small(subs), "subscription")
-                    .dropDuplicates(["subscription", "message_id", "publish_time"]))
+                    .join(broadcast_if_small(subs), "subscription"))
     parsed = jsoncheck.parse_payloads(rows)
     doc = F.col("_doc")
     valid = F.lit(False)
@@ -109,4 +108,5 @@ def typed_by_registered_schema(messages: DataFrame, subscriptions: DataFrame, re
                 values[f] = F.when(mine, extracted[f]).otherwise(values[f])
     typed = parsed.select("subscription", "message_id", "schema_id", valid.alias("_valid"),
                           *[values[f].cast(out_types.get(f, StringType())).alias(f) for f in fields])
-    return typed.filter(F.col("_valid")).drop("_valid")
+    # Copies parse to equal rows; they collapse after parsing, so no payload is shuffled.
+    return typed.filter(F.col("_valid")).drop("_valid").dropDuplicates()
