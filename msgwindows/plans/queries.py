@@ -30,7 +30,7 @@ from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, r
 from ..sources.tables import read_table, registered_schema_text
 from ..sources.registry import schema_checks, schema_fields, typed_by_registered_schema
 from ..sources.typed import checked, failfast_outcome, typed_source
-from ..streaming.replay import stage_replay
+from ..streaming.replay import replay_parallelism, stage_replay
 from . import jobs
 
 EVENT_SCHEMA_ID = 101
@@ -96,8 +96,10 @@ def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, rest
     stage = f"{run}/stage"
 
     def run_once():
-        stream = read_capture_stream(spark, stage)
-        jobs.await_all(jobs.run_windowed_counts(spark, stream, struct, outputs, watermark=watermark))
+        with replay_parallelism(spark):
+            started = jobs.run_windowed_counts(spark, read_capture_stream(spark, stage), struct, outputs,
+                                               watermark=watermark)
+        jobs.await_all(started)
 
     if restart:
         total = stage_replay(capture, stage, slice_seconds, heartbeat=False, last_slice=0)
@@ -232,9 +234,10 @@ def typed_event_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     for first in (None, total // 2 + 1):
         if first is not None:
             stage_replay(capture, stage, REPLAY_SLICE_SECONDS, first_slice=first)
-        q = start_typed_ingest(read_capture_stream(spark, stage), struct, f"{run}/table", f"{run}/checkpoint",
-                               f"{run}/quarantine")
-        jobs.await_all(q)
+        with replay_parallelism(spark):
+            started = start_typed_ingest(read_capture_stream(spark, stage), struct, f"{run}/table",
+                                         f"{run}/checkpoint", f"{run}/quarantine")
+        jobs.await_all(started)
     return read_typed_table(spark, f"{run}/table", struct)
 
 
@@ -301,7 +304,9 @@ def _message_log_stream(spark: SparkSession, base_dir: str, label: str, restart:
     stage = f"{run}/stage"
 
     def run_once():
-        jobs.await_all(jobs.run_message_log(spark, read_capture_stream(spark, stage), outputs))
+        with replay_parallelism(spark):
+            started = jobs.run_message_log(spark, read_capture_stream(spark, stage), outputs)
+        jobs.await_all(started)
 
     if restart:
         total = stage_replay(capture, stage, REPLAY_SLICE_SECONDS, heartbeat=False, last_slice=0)

@@ -16,8 +16,9 @@ heartbeat moves the watermark and never reaches an output.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import MICROS_PER_SECOND
@@ -79,3 +80,23 @@ def stage_replay(df: DataFrame, stage_dir: str, slice_seconds: int = 86_400, ord
                              else F.col(f.name) for f in df.schema.fields])
         beat.coalesce(1).write.mode("append").parquet(stage_dir)
     return count
+
+
+@contextmanager
+def replay_parallelism(spark: SparkSession):
+    """Start replay streams with at most two state partitions per core.
+
+    A streaming query fixes its state partitioning from ``spark.sql.shuffle.partitions``
+    when it starts; a finite replay gains nothing from more partitions than cores, each
+    of which costs a state-store commit per micro-batch. The session setting is restored
+    on exit (running queries keep the count they started with).
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    cap = 2 * spark.sparkContext.defaultParallelism
+    if int(before) > cap:
+        spark.conf.set(key, str(cap))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
