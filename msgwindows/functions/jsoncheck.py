@@ -121,17 +121,20 @@ def _extract(v: Column, dtype: DataType) -> Column:
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
+def parsed_payload(payload: Column) -> Column:
+    """The payload parsed once into a variant, wrapped with the end token (null if not UTF-8)."""
+    text = raw_text(payload)
+    return F.when(is_utf8(payload), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_TOKEN}"]'))))
+
+
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``_doc``: the payload parsed once, wrapped with the end token (null if not UTF-8).
+    """Add ``_doc``: :func:`parsed_payload` of the payload column.
 
     A one-element ``explode`` keeps the parse in a single projection: filters on
     values derived from ``_doc`` are not pushed below it, so the JSON text is parsed
     once per row even when both a filter and a projection read it.
     """
-    text = raw_text(F.col(payload))
-    wrapped = F.when(is_utf8(F.col(payload)),
-                     F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_TOKEN}"]'))))
-    return (df.withColumn("_doc_once", wrapped)
+    return (df.withColumn("_doc_once", parsed_payload(F.col(payload)))
               .withColumn("_doc", F.explode(F.array(F.col("_doc_once"))))
               .drop("_doc_once"))
 
