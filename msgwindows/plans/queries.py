@@ -285,6 +285,13 @@ def invalid_messages_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.invalid_by_day(rows)
 
 
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected event messages per subscription, publish day and reason code under schema 101."""
+    rows = checked(read_table(spark, base_dir, EVENTS), _schema(spark, base_dir),
+                   keep=("subscription", "message_id", "publish_time", "payload"))
+    return monitoring.rejections_by_reason(rows)
+
+
 # ------------------------------------------------------------------ job B and its parts
 
 def message_log_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -74,3 +74,14 @@ def test_registry_queries(spark, sf001):
     assert all(" " not in f.spark_type for f in fields)
     typed = q.typed_rows_by_registered_schema(spark, sf001)
     assert typed.count() == typed.dropDuplicates(["subscription", "message_id"]).count() > 0
+
+
+def test_quarantine_report_accounts_for_every_rejection(spark, sf001):
+    from msgwindows.plans import queries
+
+    report = queries.quarantine_report(spark, sf001).collect()
+    invalid = queries.payload_validation(spark, sf001).filter("not valid").select("subscription", "message_id")
+    no_time = read_table(spark, sf001, "event_messages").filter("publish_time is null") \
+        .select("subscription", "message_id")
+    assert sum(r.messages for r in report) == invalid.union(no_time).distinct().count() > 0
+    assert all(r.reason and 0 < r.share <= 1 for r in report)
