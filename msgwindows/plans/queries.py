@@ -78,8 +78,10 @@ def windowed_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def watermark_dropping_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job A as a stream with a one-minute watermark delay: late deliveries are dropped.
 
-    A delivery is dropped when, at the start of its micro-batch, the watermark (latest
-    publish time seen minus one minute) has passed the end of its window.
+    Spark drops a row when the watermark of the previous micro-batch (latest publish
+    time seen before it, minus one minute) has passed the end of its window, so a
+    delivery is dropped once it arrives more than one micro-batch after its window
+    closed. The replay runs in twelve-hour slices of receipt time.
     """
     return _windowed_counts_stream(spark, base_dir, "watermark_dropping_counts", restart=False,
                                    watermark="1 minute", side=False, slice_seconds=12 * 3600)
