@@ -201,7 +201,8 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
                .option("checkpointLocation", f"{outputs.checkpoint}/lines").trigger(**trig).start()]
     if outputs.quarantine:
         bad = undecodable(_prepared(source, watermark), keep=(*spec.by, "message_id"))
-        started.append(bad.writeStream.format("parquet").option("checkpointLocation", f"{outputs.checkpoint}/quarantine")
+        started.append(bad.writeStream.format("parquet")
+                       .option("checkpointLocation", f"{outputs.checkpoint}/quarantine")
                        .trigger(**trig).start(outputs.quarantine))
     return started
 

@@ -4,7 +4,9 @@ Files carry a header of the key and count columns; the layout holds the subscrip
 and the window start (epoch seconds), one folder per window, optionally also one per
 key. Text in folder names (the subscription, a key) is written as the hex of its UTF-8
 bytes: every exact text gets its own folder, names need no escaping on any file
-system, and the streaming file sink's log records them verbatim. Fields are always quoted with doubled quotes, white space is never trimmed and the
+system, and the streaming file sink's log records them verbatim.
+
+Fields are always quoted with doubled quotes, white space is never trimmed and the
 empty string is written as ``""``, so keys with spaces, commas, quotes, newlines or
 zero-width characters survive the round trip, and an empty key stays empty, not null.
 """
