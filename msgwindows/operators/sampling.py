@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import fresh_salt, is_sampled
+from ..functions.text import utc_date
 
 # Prefix of every tapped row's log line.
 TAP_PREFIX = "randomly sampled message: "
@@ -35,3 +36,15 @@ def sample_tap(df: DataFrame, threshold: float = 0.1, fresh: bool = False) -> Ta
     """Split off the rows to log (draw >= ``threshold``); ``rows`` is ``df`` itself."""
     salt = fresh_salt() if fresh else "sample"
     return Tapped(df, df.filter(is_sampled(F.col("message_id"), threshold, salt)))
+
+
+def tap_rates(rows: DataFrame, threshold: float = 0.1, by: tuple[str, ...] = ("subscription",)) -> DataFrame:
+    """Messages, tapped messages and the tapped share per ``by`` and UTC publish day.
+
+    ``rows`` holds one row per message; the draw is the tap's own, so the share shows
+    how close the logged fraction comes to ``1 - threshold`` on real traffic.
+    """
+    tapped = F.count_if(is_sampled(F.col("message_id"), threshold)).cast("long")
+    return (rows.groupBy(*by, utc_date(F.col("publish_time")).alias("day"))
+                .agg(F.count(F.lit(1)).alias("messages"), tapped.alias("tapped"))
+                .withColumn("tapped_share", F.col("tapped") / F.col("messages")))

@@ -123,8 +123,10 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
     try:
         if outputs.quarantine:
             bad = batch.filter(~F.col("_valid")).select(*by, "message_id", "payload", F.col("_reason").alias("reason"))
-            target = outputs.quarantine if batch_id is None else f"{outputs.quarantine.rstrip('/')}/batch={batch_id}"
-            bad.write.mode("overwrite").parquet(target)
+            if batch_id is None:
+                bad.write.mode("errorifexists").parquet(outputs.quarantine)
+            else:
+                bad.write.mode("overwrite").parquet(f"{outputs.quarantine.rstrip('/')}/batch={batch_id}")
         if outputs.tap:
             good = batch.filter(F.col("_valid"))
             log_sink.log_batch(tap_lines(good, struct, by, threshold), outputs.tap, batch_id)
@@ -191,7 +193,7 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
         log_sink.log_batch(lines, outputs.result)
         if outputs.quarantine:
             undecodable(source, keep=(*spec.by, "message_id")).dropDuplicates([*spec.by, "message_id"]) \
-                .write.mode("overwrite").parquet(outputs.quarantine)
+                .write.mode("errorifexists").parquet(outputs.quarantine)
         return []
     if not outputs.checkpoint:
         raise ValueError("a streaming run needs a checkpoint location")

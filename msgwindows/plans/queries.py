@@ -22,6 +22,7 @@ from ..operators.batching import accepted_messages, line_of
 from ..operators.counts import daily_counts_by, distinct_people, windowed_count
 from ..operators.dedup import delivery_summary, one_per_message
 from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
+from ..operators.sampling import tap_rates
 from ..operators.sizing import broadcast_if_small
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
@@ -191,6 +192,12 @@ def sample_tap_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_sink.read_durable_log(spark, f"{run}/tap", "subscription string, message_id string, line string")
 
 
+def tap_rate_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of valid event messages the tap logs, per subscription and publish day."""
+    rows = one_per_message(_valid_events(spark, base_dir).select("subscription", "message_id", "publish_time"))
+    return tap_rates(rows)
+
+
 def random_sample_tap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tap with fresh draws per run: each valid message logged with probability 0.9."""
     rows = one_per_message(_valid_events(spark, base_dir))

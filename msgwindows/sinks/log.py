@@ -35,9 +35,16 @@ def emit_info_records(df: DataFrame, column: str = "line", logger_name: str = LO
 
 
 def write_durable_log(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write records as JSON lines; with ``batch_id``, into that batch's own folder."""
-    target = path if batch_id is None else f"{path.rstrip('/')}/batch={int(batch_id)}"
-    df.write.mode("overwrite").json(target)
+    """Write records as JSON lines.
+
+    With ``batch_id`` (a stream's micro-batch) the records go to that batch's own folder,
+    which a replay of the same batch after a restart replaces. Without it the write is
+    one atomic job into a new folder; an existing folder is refused, never cleared.
+    """
+    if batch_id is None:
+        df.write.mode("errorifexists").json(path)
+    else:
+        df.write.mode("overwrite").json(f"{path.rstrip('/')}/batch={int(batch_id)}")
 
 
 def read_durable_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -40,3 +40,11 @@ def test_random_shards_are_uniform(spark, sf001):
     assert set(counts) <= set(range(5))
     for shard in range(5):
         assert abs(counts[shard] - n / 5) <= max(5, 5 * math.sqrt(0.16 * n))
+
+
+def test_tap_rate_matches_tap_log(spark, sf001):
+    rates = q.tap_rate_by_subscription(spark, sf001).collect()
+    tapped = q.sample_tap_log(spark, sf001).count()
+    assert sum(r.tapped for r in rates) == tapped
+    total = sum(r.messages for r in rates)
+    assert abs(tapped - 0.9 * total) <= max(5, 5 * math.sqrt(0.09 * total))
