@@ -4,6 +4,7 @@ Each constant runs over the captures registered as views under their table names
 (``event_messages``, ``text_messages``) and returns the same columns as the query it
 checks. Window starts are epoch-aligned integer arithmetic on microseconds, shards and
 draws the MD5 prefix of ``salt:message_id``, and UTF-8 validity a guarded decode.
+Timestamps come out as UTC wall-clock values without a zone, as Spark returns them.
 """
 
 _WINDOW_60_S = "(epoch_us(publish_time) - ((epoch_us(publish_time) % 60000000) + 60000000) % 60000000) // 1000000"
@@ -11,7 +12,8 @@ _UTC_TEXT = "strftime(publish_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
 _SHARD = "CAST(('0x' || substr(md5('shard:' || message_id), 1, 8))::BIGINT % 5 AS INTEGER)"
 
 ENVELOPE_SQL = """
-SELECT message_id, payload, publish_time FROM event_messages WHERE publish_time IS NOT NULL
+SELECT message_id, payload, publish_time AT TIME ZONE 'UTC' AS publish_time
+FROM event_messages WHERE publish_time IS NOT NULL
 """
 
 # Accepted text messages: decodable, with a publish time, one row per subscription and message.
@@ -31,13 +33,14 @@ SELECT DISTINCT subscription, message_id, {_SHARD} AS shard FROM text_messages
 
 SEVEN_SECOND_WINDOWS_SQL = """
 SELECT subscription, message_id,
-       to_timestamp(s - ((s % 7) + 7) % 7) AS window_start, to_timestamp(s - ((s % 7) + 7) % 7 + 7) AS window_end
+       to_timestamp(s - ((s % 7) + 7) % 7) AT TIME ZONE 'UTC' AS window_start,
+       to_timestamp(s - ((s % 7) + 7) % 7 + 7) AT TIME ZONE 'UTC' AS window_end
 FROM (SELECT DISTINCT subscription, message_id, epoch_us(publish_time) // 1000000 AS s
       FROM text_messages WHERE publish_time IS NOT NULL)
 """
 
 MESSAGE_LOG_LINES_SQL = f"""
-SELECT subscription, message_id, to_timestamp({_WINDOW_60_S}) AS window_start, {_SHARD} AS shard,
+SELECT subscription, message_id, to_timestamp({_WINDOW_60_S}) AT TIME ZONE 'UTC' AS window_start, {_SHARD} AS shard,
        'got ' || {_SHARD} || ' with message received at : ' || {_UTC_TEXT} || ', payload: ' || body AS line
 FROM ({_ACCEPTED_TEXTS})
 """
@@ -48,15 +51,16 @@ LARGEST_BATCHES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY messages DESC, batch_bytes DESC, subscription, window_start, shard)
             AS INTEGER) AS rank,
        subscription, window_start, shard, messages, batch_bytes
-FROM (SELECT subscription, to_timestamp({_WINDOW_60_S}) AS window_start, {_SHARD} AS shard,
+FROM (SELECT subscription, to_timestamp({_WINDOW_60_S}) AT TIME ZONE 'UTC' AS window_start, {_SHARD} AS shard,
              count(*) AS messages, sum(octet_length(payload)) AS batch_bytes
       FROM ({_ACCEPTED_TEXTS}) GROUP BY ALL)
 ORDER BY rank LIMIT 20
 """
 
 DELIVERY_SUMMARY_SQL = """
-SELECT subscription, message_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload,
-       min(received_at) AS first_received_at, count(DISTINCT delivery_attempt) AS deliveries, count(*) AS copies
+SELECT subscription, message_id, any_value(publish_time) AT TIME ZONE 'UTC' AS publish_time,
+       any_value(payload) AS payload, min(received_at) AT TIME ZONE 'UTC' AS first_received_at,
+       count(DISTINCT delivery_attempt) AS deliveries, count(*) AS copies
 FROM event_messages GROUP BY subscription, message_id
 """
 
@@ -80,7 +84,7 @@ GROUP BY ALL
 """
 
 VOLUME_PER_MINUTE_SQL = f"""
-SELECT source, subscription, to_timestamp({_WINDOW_60_S}) AS window_start, sum(rows) AS row_count,
+SELECT source, subscription, to_timestamp({_WINDOW_60_S}) AT TIME ZONE 'UTC' AS window_start, sum(rows) AS row_count,
        count(*) AS messages, sum(bytes) AS payload_bytes
 FROM (SELECT source, subscription, publish_time, message_id, count(*) AS rows, max(octet_length(payload)) AS bytes
       FROM ({_BOTH_CAPTURES}) WHERE publish_time IS NOT NULL GROUP BY ALL)
@@ -88,7 +92,8 @@ GROUP BY ALL
 """
 
 LATE_ARRIVALS_SQL = f"""
-SELECT subscription, message_id, delivery_attempt, publish_time, received_at, watermark,
+SELECT subscription, message_id, delivery_attempt, publish_time AT TIME ZONE 'UTC' AS publish_time,
+       received_at AT TIME ZONE 'UTC' AS received_at, watermark AT TIME ZONE 'UTC' AS watermark,
        coalesce(to_timestamp({_WINDOW_60_S} + 60) <= watermark, false) AS late
 FROM (SELECT DISTINCT subscription, message_id, delivery_attempt, publish_time, received_at,
              max(publish_time) OVER (PARTITION BY subscription ORDER BY received_at

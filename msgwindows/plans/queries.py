@@ -113,7 +113,7 @@ def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, rest
     else:
         stage_replay(capture, stage, slice_seconds)
     run_once()
-    return csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60)
+    return csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60, streamed=True)
 
 
 def windowed_counts_backfill(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ zero-width characters survive the round trip, and an empty key stays empty, not
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +93,41 @@ def write_window_csv(counts: DataFrame, path: str, key: str, value: str, per_key
          .options(**WRITE_OPTIONS).partitionBy(*folders).csv(path))
 
 
+@contextmanager
+def listing_parallelism(spark: SparkSession):
+    """List many folders with at most two listing tasks per core.
+
+    Spark lists more than a few dozen folders with a parallel job of up to 10,000 tasks
+    (one per folder); on a small cluster the task overhead then exceeds the listing
+    itself. The cap equals or exceeds the default on large clusters.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_window_csv(spark: SparkSession, path: str, key: str, value: str, per_key: bool = False,
-                    by: tuple[str, ...] = ("subscription",), window_seconds: int | None = None) -> DataFrame:
-    """Read the files back with subscription and window start taken from the layout."""
-    # Only the file's own columns are declared; folder columns come from partition
-    # discovery, which both batch output and the streaming sink's log support.
-    df = spark.read.schema(f"`{key}` string, `{value}` bigint").options(**READ_OPTIONS).csv(path)
+                    by: tuple[str, ...] = ("subscription",), window_seconds: int | None = None,
+                    streamed: bool = False) -> DataFrame:
+    """Read the files back with subscription and window start taken from the layout.
+
+    Only the files' own columns are declared; folder columns come from partition
+    discovery. Output of the streaming file sink (``streamed``) is read from its root,
+    whose log lists the committed files. Batch output is read through a glob over the
+    folder levels, so the many window folders are listed by a parallel job instead of
+    one by one.
+    """
+    reader = spark.read.schema(f"`{key}` string, `{value}` bigint").options(**READ_OPTIONS)
+    if streamed:
+        df = reader.csv(path)
+    else:
+        levels = len(partition_columns(by, per_key))
+        with listing_parallelism(spark):
+            df = reader.option("basePath", path).csv(path.rstrip("/") + "/*" * levels)
     start = F.timestamp_seconds(F.col(WINDOW_FOLDER).cast("long"))
     cols = [*[from_hex_folder(F.col(b + HEX_SUFFIX)).alias(b) for b in by], start.alias("window_start")]
     if window_seconds:

@@ -42,7 +42,8 @@ def test_windowed_counts_stream_equals_batch_after_restart(spark, odd, scratch):
     stage = f"{scratch}/stage"
     replay_in_two_runs(msgs, stage, lambda: jobs.await_all(
         jobs.run_windowed_counts(spark, read_capture_stream(spark, stage), struct, outputs)))
-    streamed = csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60)
+    streamed = csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60,
+                                        streamed=True)
     batch = jobs.windowed_counts_frame(msgs, struct)
     assert Counter(streamed.collect()) == Counter(batch.collect())
     tapped = spark.read.schema("subscription string, message_id string, line string") \
@@ -88,5 +89,5 @@ def test_late_rows_drop_one_batch_behind_the_watermark(spark, scratch):
     jobs.await_all(jobs.run_windowed_counts(spark, read_capture_stream(spark, stage), SMALL_SCHEMA, outputs,
                                             watermark="0 seconds"))
     got = {r.window_start.second + 60 * r.window_start.minute: r.isActive for r in
-           csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive").collect()}
+           csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", streamed=True).collect()}
     assert got == {0: 3, 60: 1, 120: 2}
