@@ -16,6 +16,7 @@ are emitted once, after they close.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,19 @@ def side_outputs(source: DataFrame, schema: str | StructType, by: tuple[str, ...
     return out.withColumn("_reason", reason).withColumn("_valid", F.col("_valid") & F.col("publish_time").isNotNull())
 
 
+def write_quarantine(rejected: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Keep rejected messages with their reason, as an audit record of each run.
+
+    A stream's micro-batch writes its own ``batch=<id>`` folder, which a replay of that
+    batch replaces; a batch run writes a new ``run=<id>`` folder, so reruns add a record
+    and nothing earlier is removed. Read all of them with ``recursiveFileLookup``.
+    """
+    if batch_id is None:
+        rejected.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/run={uuid.uuid4().hex}")
+    else:
+        rejected.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
+
+
 def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outputs: Outputs,
                 batch_id: int | None, threshold: float) -> None:
     """Write the quarantine and the tap of one micro-batch (cached) or of a whole backfill.
@@ -123,10 +137,7 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
     try:
         if outputs.quarantine:
             bad = batch.filter(~F.col("_valid")).select(*by, "message_id", "payload", F.col("_reason").alias("reason"))
-            if batch_id is None:
-                bad.write.mode("errorifexists").parquet(outputs.quarantine)
-            else:
-                bad.write.mode("overwrite").parquet(f"{outputs.quarantine.rstrip('/')}/batch={batch_id}")
+            write_quarantine(bad, outputs.quarantine, batch_id)
         if outputs.tap:
             good = batch.filter(F.col("_valid"))
             log_sink.log_batch(tap_lines(good, struct, by, threshold), outputs.tap, batch_id)
@@ -192,8 +203,7 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
     if not source.isStreaming:
         log_sink.log_batch(lines, outputs.result)
         if outputs.quarantine:
-            undecodable(source, keep=(*spec.by, "message_id")).dropDuplicates([*spec.by, "message_id"]) \
-                .write.mode("errorifexists").parquet(outputs.quarantine)
+            write_quarantine(undecodable(source, keep=(*spec.by, "message_id")).dropDuplicates(), outputs.quarantine)
         return []
     if not outputs.checkpoint:
         raise ValueError("a streaming run needs a checkpoint location")

@@ -31,3 +31,18 @@ def test_typed_table_rerun_replaces(spark, odd, scratch):
     write_typed_table(rows, f"{scratch}/table")
     table = read_typed_table(spark, f"{scratch}/table", struct)
     assert table.count() == once == table.dropDuplicates(["subscription", "message_id"]).count() > 0
+
+
+def test_backfill_rerun_replaces_counts_and_keeps_quarantine_per_run(spark, odd, scratch):
+    from msgwindows.sinks import csv as csv_sink
+
+    struct = avro_to_struct(registered_schema_text(read_table(spark, odd, "avro_schemas"), 101))
+    msgs = read_table(spark, odd, "event_messages")
+    outputs = jobs.Outputs(result=f"{scratch}/counts", quarantine=f"{scratch}/quarantine")
+    for _ in range(2):
+        jobs.run_windowed_counts(spark, msgs, struct, outputs, jobs.CountSpec(window_seconds=86_400))
+    back = csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=86_400)
+    expected = jobs.windowed_counts_frame(msgs, struct, jobs.CountSpec(window_seconds=86_400))
+    assert Counter(back.collect()) == Counter(expected.collect())
+    rejected = spark.read.option("recursiveFileLookup", "true").parquet(outputs.quarantine)
+    assert rejected.count() == 2 * rejected.distinct().count() > 0
