@@ -27,11 +27,20 @@ def table_layout(rows: DataFrame, fields: list[str]) -> DataFrame:
                        utc_date(F.col("publish_time")).alias(PARTITION), *fields)
 
 
-def write_typed_table(rows: DataFrame, path: str) -> None:
-    """Batch write of deduplicated typed rows; a rerun replaces the dates it writes."""
+def write_typed_table(rows: DataFrame, path: str, files_per_date: int | None = None) -> None:
+    """Batch write of deduplicated typed rows; a rerun replaces the dates it writes.
+
+    Each date's rows are spread over ``files_per_date`` write tasks (default: the
+    cluster's parallelism) by a hash of the message key, so a busy day is written in
+    parallel rather than by one task, and every date folder gets a bounded file count.
+    """
+    spark = rows.sparkSession
+    spread = files_per_date or spark.sparkContext.defaultParallelism
     fields = [c for c in rows.columns if c not in ("subscription", "message_id", "publish_time")]
-    (table_layout(rows, fields).repartition(PARTITION).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+    bucket = F.pmod(F.xxhash64("subscription", "message_id"), F.lit(spread))
+    laid = table_layout(rows, fields).repartition(PARTITION, bucket)
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
 
 
 def read_typed_table(spark: SparkSession, path: str, struct: StructType) -> DataFrame:
