@@ -53,3 +53,16 @@ def test_distinct_people_exact_and_approx(spark):
     want = len({f"p{i % 7}" for i in range(200) if i % 3 != 0})
     assert exact.people == want
     assert abs(approx.people - want) <= max(2, 0.05 * want)
+
+
+def test_tap_changes_nothing(spark, sf001):
+    from collections import Counter
+
+    from msgwindows.operators.sampling import sample_tap
+    from msgwindows.plans import queries as q
+
+    rows = q._valid_events(spark, sf001)
+    tapped = sample_tap(rows)
+    assert tapped.rows is rows
+    assert Counter(windowed_count(tapped.rows).collect()) == Counter(windowed_count(rows).collect())
+    assert 0 < tapped.tapped.count() < rows.count()
