@@ -51,9 +51,14 @@ def windowed(df: DataFrame, window_seconds: int = 60) -> DataFrame:
 def accepted_messages(df: DataFrame, window_seconds: int = 60, num_shards: int = 5,
                       by: tuple[str, ...] = ("subscription",), dedup: bool = True,
                       shard: F.Column | None = None) -> DataFrame:
-    """Decoded, deduplicated, stamped, windowed and sharded messages (one row each)."""
+    """Decoded, deduplicated, stamped, windowed and sharded messages (one row each).
+
+    The decoded ``body`` replaces the payload bytes, of which only ``payload_bytes`` is
+    kept, so deduplication does not shuffle each payload twice.
+    """
     rows = decoded(df.filter(F.col("publish_time").isNotNull()))
-    rows = rows.select(*by, "message_id", "publish_time", "body", "payload")
+    rows = rows.select(*by, "message_id", "publish_time", "body",
+                       F.octet_length("payload").cast("long").alias("payload_bytes"))
     if dedup:
         rows = one_per_message(rows, keys=(*by, "message_id"))
     return sharded(windowed(stamped(rows), window_seconds), num_shards, shard)
