@@ -45,7 +45,9 @@ from .text import is_utf8, raw_text
 _END_TOKEN = "end-" + secrets.token_hex(12)
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+# Largest finite float and double: numbers beyond them (JSON like 1e400) are rejected.
 _FLOAT_MAX = 3.4028234663852886e38
+_DOUBLE_MAX = 1.7976931348623157e308
 
 
 def _kind(v: Column) -> Column:
@@ -69,12 +71,9 @@ def _value_ok(v: Column, dtype: DataType) -> Column:
         as_long = F.try_variant_get(v, "$", "bigint")
         return (kind == "BIGINT") & as_long.between(_INT_MIN, _INT_MAX)
     if isinstance(dtype, (DoubleType, FloatType)):
-        as_double = F.try_variant_get(v, "$", "double")
-        limit = _FLOAT_MAX if isinstance(dtype, FloatType) else float("inf")
-        finite = (F.abs(as_double) < F.lit(limit)) if limit != float("inf") else (
-            ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
-        )
-        return _is_number(kind) & finite
+        magnitude = F.abs(F.try_variant_get(v, "$", "double"))
+        limit = _FLOAT_MAX if isinstance(dtype, FloatType) else _DOUBLE_MAX
+        return _is_number(kind) & (magnitude <= F.lit(limit))
     if isinstance(dtype, ArrayType):
         elems = F.try_variant_get(v, "$", "array<variant>")
         return kind.startswith("ARRAY") & F.forall(
