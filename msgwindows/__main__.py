@@ -1,4 +1,4 @@
-"""Command-line entry points: ``spark-submit -m msgwindows <job> [flags]``.
+"""Command-line entry points: ``python -m msgwindows <job> [flags]``.
 
 ``windowed_counts`` (job A) reads captured event messages of one subscription, counts
 non-null isActive per 60-second window and eyeColor, and writes CSV per window.
