@@ -60,3 +60,28 @@ def test_invalid_messages_by_day(spark, odd):
     got = {(r.subscription, r.day): (r.messages, r.invalid, r.invalid_share)
            for r in q.invalid_messages_by_day(spark, odd).collect()}
     assert got == {k: (n, bad, bad / n) for k, (n, bad) in totals.items()}
+
+
+def test_sample_tap_log_lines(spark, odd):
+    import hashlib
+
+    from msgwindows.operators.sampling import TAP_PREFIX
+
+    names = [n for n, _ in brute.EVENT_FIELDS]
+    expected = {}
+    for r in _events(spark, odd):
+        payload = bytes(r.payload)
+        if r.publish_time is None or not brute.payload_ok(payload, brute.EVENT_FIELDS):
+            continue
+        draw = int(hashlib.md5(f"sample:{r.message_id}".encode()).hexdigest()[:8], 16) / 2**32
+        if draw >= 0.1:
+            doc = json.loads(payload.decode("utf-8"))
+            expected[(r.subscription, r.message_id)] = {n: doc[n] for n in names}
+    got = {}
+    for r in q.sample_tap_log(spark, odd).collect():
+        assert r.line.startswith(TAP_PREFIX)
+        got[(r.subscription, r.message_id)] = json.loads(r.line[len(TAP_PREFIX):])
+    assert got.keys() == expected.keys() and got
+    for k, fields in expected.items():
+        assert list(got[k]) == names
+        assert got[k] == fields, k
