@@ -74,3 +74,23 @@ def test_shards_do_not_depend_on_partitioning(spark, sf001):
     b = q.shard_assignment(spark, sf001)
     b = {(r.subscription, r.message_id): r.shard for r in b.repartition(13).collect()}
     assert a == b and set(a.values()) <= set(range(5))
+
+
+def test_printf_truncates_to_utf16_units(spark, sf001):
+    from msgwindows.plans import queries as q
+    from msgwindows.sources.tables import read_table
+
+    lines = {(r.subscription, r.message_id): r.line
+             for r in jobs.message_log_frame(read_table(spark, sf001, "text_messages")).collect()}
+    got = {(r.subscription, r.message_id): r.formatted for r in q.printf_log_lines(spark, sf001).collect()}
+    assert got.keys() == lines.keys()
+    longer = 0
+    for key, line in lines.items():
+        units = line.encode("utf-16-le")
+        head = units[:400]
+        if len(units) > 400:
+            longer += 1
+        if 0xD800 <= int.from_bytes(head[-2:], "little") <= 0xDBFF and len(units) > 400:
+            continue  # a cut inside a surrogate pair has no exact text form
+        assert got[key] == head.decode("utf-16-le"), key
+    assert longer > 0
