@@ -100,3 +100,9 @@ FROM (SELECT DISTINCT subscription, message_id, delivery_attempt, publish_time,
                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS watermark
       FROM event_messages WHERE publish_time IS NOT NULL)
 """
+
+DAILY_BATCH_SIZES_SQL = f"""
+SELECT subscription, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day, {_SHARD} AS shard,
+       count(*) AS messages, sum(octet_length(payload)) AS batch_bytes
+FROM ({_ACCEPTED_TEXTS}) GROUP BY ALL
+"""

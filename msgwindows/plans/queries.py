@@ -388,6 +388,17 @@ def largest_window_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.largest_batches(accepted_messages(read_table(spark, base_dir, TEXTS)))
 
 
+def daily_batch_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job B's batch sizes if it ran with one-day windows: messages and bytes per day and shard.
+
+    Sizing long windows before choosing them: a batch is held whole in a stream's state,
+    so its size bounds the memory one window and shard needs.
+    """
+    sizes = monitoring.batch_sizes(accepted_messages(read_table(spark, base_dir, TEXTS), window_seconds=86_400))
+    return sizes.select("subscription", utc_date(F.col("window_start")).alias("day"), "shard", "messages",
+                        "batch_bytes")
+
+
 def random_shard_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job B's sharding with fresh uniform draws per run (stable within the run)."""
     salt = fresh_salt()
