@@ -4,7 +4,8 @@
 non-null isActive per 60-second window and eyeColor, and writes CSV per window.
 ``message_log`` (job B) batches text messages per window and shard and writes one log
 line per message. Captures are parquet folders of the broker envelope; ``--stream``
-reads them as a stream (new files are picked up as they land) with a checkpoint.
+reads them as a stream (new files are picked up as they land) with a checkpoint;
+``--available_now`` processes what has landed and stops, for scheduled incremental runs.
 Flags a job does not know are passed to Spark as ``--conf key=value`` pairs.
 """
 
@@ -39,10 +40,17 @@ def _session(extra: list[str]) -> SparkSession:
 
 
 def _source(spark: SparkSession, path: str, subscription: str, stream: bool):
+    """The subscription's rows; in a stream a replay's end-of-input heartbeat passes too.
+
+    A streaming job drops the heartbeat itself, right after its watermark has seen it.
+    """
     from .sources.envelope import read_capture_stream
+    from .streaming.replay import is_heartbeat
 
-    df = read_capture_stream(spark, path, max_files_per_trigger=None) if stream else spark.read.parquet(path)
-    return df.filter(F.col("subscription") == F.lit(subscription))
+    if not stream:
+        return spark.read.parquet(path).filter(F.col("subscription") == F.lit(subscription))
+    df = read_capture_stream(spark, path, max_files_per_trigger=None)
+    return df.filter((F.col("subscription") == F.lit(subscription)) | F.coalesce(is_heartbeat(), F.lit(False)))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -64,8 +72,13 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--checkpoint_location", help="checkpoint folder; required with --stream")
         p.add_argument("--quarantine_location", help="folder for rejected messages")
         p.add_argument("--stream", action="store_true", help="process as a continuous stream")
+        p.add_argument("--available_now", action="store_true",
+                       help="with --stream: process the files that have landed, then stop (resume next run)")
     args, extra = parser.parse_known_args(argv)
     spark = _session(extra)
+    trigger = None
+    if args.stream:
+        trigger = {"availableNow": True} if args.available_now else {"processingTime": "1 minute"}
 
     if args.job == "windowed_counts":
         with open(args.avro_schema_file, encoding="utf-8") as fh:
@@ -73,14 +86,13 @@ def main(argv: list[str] | None = None) -> int:
         outputs = jobs.Outputs(result=args.csv_output_location, checkpoint=args.checkpoint_location,
                                quarantine=args.quarantine_location)
         started = jobs.run_windowed_counts(spark, _source(spark, args.source_path, args.origin, args.stream),
-                                           schema_text, outputs,
-                                           trigger={"processingTime": "1 minute"} if args.stream else None)
+                                           schema_text, outputs, trigger=trigger)
     else:
         spec = jobs.LogSpec(window_seconds=window_seconds_from_minutes(args.window_size))
         outputs = jobs.Outputs(result=args.log_output_location, checkpoint=args.checkpoint_location,
                                quarantine=args.quarantine_location)
         started = jobs.run_message_log(spark, _source(spark, args.source_path, args.input_subscription, args.stream),
-                                       outputs, spec, trigger={"processingTime": "1 minute"} if args.stream else None)
+                                       outputs, spec, trigger=trigger)
     jobs.await_all(started)
     return 0
 
