@@ -133,7 +133,7 @@ def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, in
 
 
 def _verified(hits: DataFrame, width: int, enough: int, least: float) -> DataFrame:
-    """The stretches of each pair of documents that enough functions point to and that are alike word by word."""
+    """The passages of each pair of documents whose windows of enough functions overlap, found by comparing the texts."""
 
     def verify(batches: Iterator) -> Iterator:
         import numpy as np
@@ -153,12 +153,9 @@ def _verified(hits: DataFrame, width: int, enough: int, least: float) -> DataFra
                         if w["function"] == function:
                             covered[w["left"]:w["right"] + 1] = True
                     votes += covered
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], votes >= enough, [False]]).astype(np.int8)))
-                for start, end in edges.reshape(-1, 2).tolist():
-                    near = [w for w in windows if w["left"] < end and w["right"] >= start]
-                    low, high = min(w["first_left"] for w in near), max(w["first_right"] for w in near)
-                    for a, b in shared_stretches(one[start:end], other[low:high + 1], width, least):
-                        rows.append((batch.column("doc_id")[row].as_py(), start + a, b - a + SHINGLE, batch.column("first_id")[row].as_py()))
+                if votes.max() >= enough:
+                    rows += [(batch.column("doc_id")[row].as_py(), start, end - start + SHINGLE, batch.column("first_id")[row].as_py())
+                             for start, end in shared_stretches(one, other, width, least)]
             columns = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start_word", "n_words", "first_id"])
 
@@ -189,10 +186,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least: float = 0.8
     copies = stored(copies, "passages")
     own = docs.join(copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text")
     windows = stored(_windows(own, functions, width), "passages")
-    first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "left", "right")).alias("first"), F.max("doc_id").alias("last"))
-    hits = (windows.join(first.where("last > first.doc_id"), "key").where("doc_id > first.doc_id")
-            .groupBy("doc_id", F.col("first.doc_id").alias("first_id"))
-            .agg(F.collect_list(F.struct("function", "left", "right", F.col("first.left").alias("first_left"), F.col("first.right").alias("first_right")))
+    first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    hits = (windows.join(first.where("last_id > first_id"), "key").where("doc_id > first_id")
+            .groupBy("doc_id", "first_id")
+            .agg(F.collect_list(F.struct("function", "left", "right"))
                  .alias("windows"), F.count_distinct("function").alias("functions"))
             .where(F.col("functions") >= enough).drop("functions"))
     hits = stored(hits, "passages")
