@@ -203,10 +203,11 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     The text around a passage stays as it is. A document of which no word is left is dropped.
     """
-    @F.udf("string")
     def cut(text, spans):
         import re
 
+        if text is None:
+            return None
         words = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
         kept, done = [], 0
         for start, size in sorted((s["start_word"], s["n_words"]) for s in spans):
@@ -219,5 +220,6 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "n_words")).alias("_spans"))
     found = docs.join(spans, "doc_id", "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))
-    return found.withColumn("_cut", text).where("_spans IS NULL OR _cut IS NOT NULL").select(*(F.col("_cut").alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    rest = F.udf(cut, "string").asNondeterministic()(F.when(F.col("_spans").isNotNull(), F.col("text")), "_spans")  # called once per row
+    found = found.withColumn("_rest", rest).where("_spans IS NULL OR _rest IS NOT NULL")
+    return found.select(*(F.coalesce("_rest", "text").alias(c) if c == "text" else F.col(c) for c in docs.columns))

@@ -64,12 +64,12 @@ def lowest_linked(links, size: int):
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node reachable) of every node in ``links`` (``a``, ``b``: longs).
+    """``node`` and ``component`` (the smallest node reachable) of the nodes in ``links`` (``a``, ``b``: longs).
 
     Alternates two rewirings until nothing changes: every node first hangs its larger
     neighbours, then its smaller ones, below the smallest neighbour. Each is an aggregate and a
-    join, so a node with very many links is never gathered in one task. Nodes linked only to
-    themselves are left out; no links give no rows.
+    join, so a node with very many links is never gathered in one task. Nodes that are
+    the smallest of their component have no row.
     """
     stars = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
                    .where("node <> root").distinct(), "links")
