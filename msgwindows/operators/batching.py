@@ -26,9 +26,10 @@ def decoded(df: DataFrame) -> DataFrame:
     return df.filter(is_utf8(F.col("payload"))).withColumn("body", raw_text(F.col("payload")))
 
 
-def undecodable(df: DataFrame, keep: tuple[str, ...] = ("subscription", "message_id")) -> DataFrame:
-    """Quarantine of payloads that are not well-formed UTF-8."""
-    return df.filter(~is_utf8(F.col("payload"))).select(*keep, "payload", F.lit("not_utf8").alias("reason"))
+def rejected(df: DataFrame, keep: tuple[str, ...] = ("subscription", "message_id")) -> DataFrame:
+    """Quarantine of messages that get no line: no publish time, or a payload that is not well-formed UTF-8."""
+    reason = F.when(F.col("publish_time").isNull(), "null_publish_time").when(~is_utf8(F.col("payload")), "not_utf8")
+    return df.select(*keep, "payload", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def stamped(df: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.text import printf
-from ..operators.batching import accepted_messages, grouped_lines, undecodable
+from ..operators.batching import accepted_messages, grouped_lines, rejected
 from ..operators.counts import windowed_count
 from ..operators.dedup import one_per_message
 from ..operators.sampling import render_rows, sample_tap
@@ -196,14 +196,14 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
                     watermark: str = DEFAULT_WATERMARK, trigger: dict | None = None) -> list[StreamingQuery]:
     """Run job B into the log sink (INFO records plus the durable log).
 
-    Undecodable payloads go to the quarantine. A stream writes each micro-batch under
+    Undecodable payloads and messages without a publish time go to the quarantine. A stream writes each micro-batch under
     its batch id, so a batch replayed after a restart replaces its own output.
     """
     lines = message_log_frame(source, spec, watermark)
     if not source.isStreaming:
         log_sink.log_batch(lines, outputs.result)
         if outputs.quarantine:
-            write_quarantine(undecodable(source, keep=(*spec.by, "message_id")).dropDuplicates(), outputs.quarantine)
+            write_quarantine(rejected(source, keep=(*spec.by, "message_id")).dropDuplicates(), outputs.quarantine)
         return []
     if not outputs.checkpoint:
         raise ValueError("a streaming run needs a checkpoint location")
@@ -212,7 +212,7 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
                .foreachBatch(lambda b, i: log_sink.log_batch(b, outputs.result, i))
                .option("checkpointLocation", f"{outputs.checkpoint}/lines").trigger(**trig).start()]
     if outputs.quarantine:
-        bad = undecodable(_prepared(source, watermark), keep=(*spec.by, "message_id"))
+        bad = rejected(_prepared(source, watermark), keep=(*spec.by, "message_id"))
         started.append(bad.writeStream.format("parquet")
                        .option("checkpointLocation", f"{outputs.checkpoint}/quarantine")
                        .trigger(**trig).start(outputs.quarantine))

@@ -18,7 +18,7 @@ from ..functions.keys import fresh_salt, salted_hash32, shard_of
 from ..functions.text import lenient_text, utc_date
 from ..functions.windows import window_seconds_from_minutes, window_start_for
 from ..operators import batching, lateness, monitoring
-from ..operators.batching import accepted_messages, line_of
+from ..operators.batching import accepted_messages, line_of, rejected
 from ..operators.counts import daily_counts_by, distinct_people, windowed_count
 from ..operators.dedup import delivery_summary, one_per_message
 from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
@@ -31,7 +31,7 @@ from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, r
 from ..sources.tables import read_table, registered_schema_text
 from ..sources.registry import schema_checks, schema_fields, typed_by_registered_schema
 from ..sources.typed import checked, failfast_outcome, typed_source
-from ..streaming.replay import replay_parallelism, stage_replay
+from ..streaming.replay import files_per_slice, stage_replay
 from . import jobs
 
 EVENT_SCHEMA_ID = 101
@@ -82,10 +82,11 @@ def watermark_dropping_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     Spark drops a row when the watermark of the previous micro-batch (latest publish
     time seen before it, minus one minute) has passed the end of its window, so a
     delivery is dropped once it arrives more than one micro-batch after its window
-    closed. The replay runs in twelve-hour slices of receipt time.
+    closed. The replay runs in three-hour slices of receipt time, so deliveries that are
+    more than about three hours late are dropped.
     """
     return _windowed_counts_stream(spark, base_dir, "watermark_dropping_counts", restart=False,
-                                   watermark="1 minute", side=False, slice_seconds=12 * 3600)
+                                   watermark="1 minute", side=False, slice_seconds=3 * 3600)
 
 
 def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, restart: bool,
@@ -99,9 +100,8 @@ def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, rest
     stage = f"{run}/stage"
 
     def run_once():
-        with replay_parallelism(spark):
-            started = jobs.run_windowed_counts(spark, read_capture_stream(spark, stage), struct, outputs,
-                                               watermark=watermark)
+        started = jobs.run_windowed_counts(spark, read_capture_stream(spark, stage, files_per_slice(capture)), struct, outputs,
+                                           watermark=watermark)
         jobs.await_all(started)
 
     if restart:
@@ -243,9 +243,8 @@ def typed_event_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     for first in (None, total // 2 + 1):
         if first is not None:
             stage_replay(capture, stage, REPLAY_SLICE_SECONDS, first_slice=first)
-        with replay_parallelism(spark):
-            started = start_typed_ingest(read_capture_stream(spark, stage), struct, f"{run}/table",
-                                         f"{run}/checkpoint", f"{run}/quarantine")
+        started = start_typed_ingest(read_capture_stream(spark, stage, files_per_slice(capture)), struct, f"{run}/table",
+                                     f"{run}/checkpoint", f"{run}/quarantine")
         jobs.await_all(started)
     return read_typed_table(spark, f"{run}/table", struct)
 
@@ -320,8 +319,7 @@ def _message_log_stream(spark: SparkSession, base_dir: str, label: str, restart:
     stage = f"{run}/stage"
 
     def run_once():
-        with replay_parallelism(spark):
-            started = jobs.run_message_log(spark, read_capture_stream(spark, stage), outputs)
+        started = jobs.run_message_log(spark, read_capture_stream(spark, stage, files_per_slice(capture)), outputs)
         jobs.await_all(started)
 
     if restart:
@@ -349,9 +347,10 @@ def payload_text_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_time_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Strictly decoded bodies beside their publish time as UTC text."""
-    msgs = accepted_messages(read_table(spark, base_dir, TEXTS))
-    return msgs.select("subscription", "message_id", "body", "publish_time_text")
+    """Strictly decoded bodies beside their publish time as UTC text; rejected messages go to a quarantine."""
+    texts = read_table(spark, base_dir, TEXTS)
+    jobs.write_quarantine(rejected(texts).dropDuplicates(), f"{workspace.run_dir(spark, 'publish_time_stamp')}/quarantine")
+    return accepted_messages(texts).select("subscription", "message_id", "body", "publish_time_text")
 
 
 def shard_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,13 +410,15 @@ def message_log_per_launch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job B once per valid message_log launch, with its subscription and window size.
 
     Valid launches are broadcast to the messages of their subscriptions when their count
-    is proven small; each launch's windows use its own length.
+    is proven small; each launch's windows use its own length. Messages of other subscriptions
+    are left out before anything is shuffled; rejected ones go to a quarantine.
     """
     launches = parse_launches(read_table(spark, base_dir, "job_launches"))
     runs = launches.filter((F.col("job") == MESSAGE_LOG) & F.col("valid")) \
                    .select("launch_id", F.col("source").alias("subscription"), "window_seconds")
-    msgs = accepted_messages(read_table(spark, base_dir, TEXTS))
-    joined = msgs.join(broadcast_if_small(runs), "subscription")
+    texts = read_table(spark, base_dir, TEXTS).join(runs.select("subscription").distinct(), "subscription", "left_semi")
+    jobs.write_quarantine(rejected(texts).dropDuplicates(), f"{workspace.run_dir(spark, 'message_log_per_launch')}/quarantine")
+    joined = accepted_messages(texts).join(broadcast_if_small(runs), "subscription")
     start = window_start_for(F.col("publish_time"), F.col("window_seconds"))
     return joined.select("launch_id", "message_id", start.alias("window_start"), "shard",
                          line_of(F.col("shard"), F.col("publish_time_text"), F.col("body")).alias("line"))

@@ -78,7 +78,10 @@ FAILFAST_MARKER = "payload does not match the schema"
 
 
 def failfast_outcome(df: DataFrame, schema: str | StructType) -> DataFrame:
-    """Run :func:`failfast_rows` to the end and report ``stopped, rows, error`` as one row."""
+    """Run :func:`failfast_rows` to the end and report ``stopped, rows, error`` as one row.
+
+    Errors that have nothing to do with payloads are raised.
+    """
     import re
 
     from pyspark.errors import PySparkException
@@ -89,5 +92,7 @@ def failfast_outcome(df: DataFrame, schema: str | StructType) -> DataFrame:
         outcome = (False, rows.count(), None)
     except (PySparkException, Py4JJavaError) as err:
         found = re.search(FAILFAST_MARKER + r"[^\n]*?\)", str(err))
-        outcome = (True, None, found.group(0) if found else str(err).splitlines()[0])
+        if not found:
+            raise
+        outcome = (True, None, found.group(0))
     return df.sparkSession.createDataFrame([outcome], "stopped boolean, rows bigint, error string")

@@ -1,8 +1,8 @@
 """Replay a stored capture through a streaming job in arrival order.
 
-A capture is staged as parquet files, one group per slice of receipt time, written one
-after another so that a file stream (oldest files first, ``maxFilesPerTrigger``) reads
-them in arrival order. Rows within a slice may come in any order, as rows with equal
+A capture is staged as parquet files, one group per slice of receipt time. Many tasks write
+a slice; slices follow one another, so that a file stream (oldest files first,
+``maxFilesPerTrigger``) reads them in arrival order. Rows within a slice may come in any order, as rows with equal
 receipt times may in the live stream.
 
 Spark only advances a watermark when newer data arrives, so the last windows of a
@@ -16,9 +16,8 @@ heartbeat moves the watermark and never reaches an output.
 from __future__ import annotations
 
 import datetime as dt
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import MICROS_PER_SECOND
@@ -44,9 +43,16 @@ def _slice_bounds(df: DataFrame, order_col: str) -> tuple[int, int] | None:
     return int(row["lo"]), int(row["hi"])
 
 
+def files_per_slice(df: DataFrame) -> int:
+    """How many tasks write, and how many files hold, one slice of ``df``: as many as Spark reads it with.
+
+    Pass it to ``read_capture_stream`` too, so that a micro-batch takes about one slice.
+    """
+    return max(1, df.rdd.getNumPartitions())
+
+
 def stage_replay(df: DataFrame, stage_dir: str, slice_seconds: int = 86_400, order_col: str = "received_at",
-                 first_slice: int = 0, last_slice: int | None = None, heartbeat: bool = True,
-                 files_per_slice: int = 1) -> int:
+                 first_slice: int = 0, last_slice: int | None = None, heartbeat: bool = True) -> int:
     """Append arrival slices ``first_slice .. last_slice`` of ``df`` to ``stage_dir``.
 
     Returns the number of slices of the whole capture. Staging can be split over calls
@@ -61,11 +67,13 @@ def stage_replay(df: DataFrame, stage_dir: str, slice_seconds: int = 86_400, ord
     width = slice_seconds * MICROS_PER_SECOND
     count = (hi - lo) // width + 1
     end = count - 1 if last_slice is None else min(last_slice, count - 1)
+    files = files_per_slice(df)
     for i in range(first_slice, end + 1):
         start = dt.datetime.fromtimestamp((lo + i * width) / MICROS_PER_SECOND, tz=dt.timezone.utc)
         stop = dt.datetime.fromtimestamp((lo + (i + 1) * width) / MICROS_PER_SECOND, tz=dt.timezone.utc)
         part = df.filter((F.col(order_col) >= F.lit(start)) & (F.col(order_col) < F.lit(stop)))
-        part.coalesce(files_per_slice).write.mode("append").parquet(stage_dir)
+        part = part.repartition(files) if files > 1 else part
+        part.write.mode("append").parquet(stage_dir)
     if heartbeat and end == count - 1:
         spark = df.sparkSession
         last = dt.datetime.fromtimestamp(hi / MICROS_PER_SECOND, tz=dt.timezone.utc)
@@ -80,23 +88,3 @@ def stage_replay(df: DataFrame, stage_dir: str, slice_seconds: int = 86_400, ord
                              else F.col(f.name) for f in df.schema.fields])
         beat.coalesce(1).write.mode("append").parquet(stage_dir)
     return count
-
-
-@contextmanager
-def replay_parallelism(spark: SparkSession):
-    """Start replay streams with at most two state partitions per core.
-
-    A streaming query fixes its state partitioning from ``spark.sql.shuffle.partitions``
-    when it starts; a finite replay gains nothing from more partitions than cores, each
-    of which costs a state-store commit per micro-batch. The session setting is restored
-    on exit (running queries keep the count they started with).
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    cap = 2 * spark.sparkContext.defaultParallelism
-    if int(before) > cap:
-        spark.conf.set(key, str(cap))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
