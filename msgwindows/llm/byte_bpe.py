@@ -67,7 +67,7 @@ def encoded(text: Column, ranks) -> Column:
         return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()),
                                         pa.array(np.concatenate(found or [np.empty(0, np.int32)])))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # so that Spark never runs it once more for each use of the ids
 
 
 def decoded(ids: Column, ranks) -> Column:
