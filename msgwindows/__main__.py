@@ -6,7 +6,7 @@ non-null isActive per 60-second window and eyeColor, and writes CSV per window.
 line per message. Captures are parquet folders of the broker envelope; ``--stream``
 reads them as a stream (new files are picked up as they land) with a checkpoint;
 ``--available_now`` processes what has landed and stops, for scheduled incremental runs.
-Flags a job does not know are passed to Spark as ``--conf key=value`` pairs.
+Of other flags, ``--conf key=value`` and ``--conf=key=value`` become Spark settings.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ def _session(extra: list[str]) -> SparkSession:
     builder = SparkSession.builder.appName("msgwindows")
     for key, value in STREAMING_DEFAULTS.items():
         builder = builder.config(key, value)
-    for item in extra:
+    joined = [f"--conf={value}" if flag == "--conf" else value for flag, value in zip(["", *extra], extra)]
+    for item in joined:
         if item.startswith("--conf=") and "=" in item[7:]:
             key, value = item[7:].split("=", 1)
             builder = builder.config(key, value)
@@ -63,9 +64,12 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--origin", required=True, help="subscription whose messages are counted")
     a.add_argument("--avro_schema_file", required=True, help="Avro schema of the JSON payloads")
     a.add_argument("--csv_output_location", required=True, help="folder of per-window CSV files")
+    a.add_argument("--tap_output_location", help="folder of the sampled rows' log; default: the CSV location with '_tap'")
     b = sub.add_parser("message_log")
     b.add_argument("--input_subscription", required=True, help="subscription whose messages are logged")
     b.add_argument("--window_size", type=float, default=1.0, help="window size in minutes")
+    b.add_argument("--num_shards", type=int, default=5, help="batches that each window is split into")
+    b.add_argument("--template", default=jobs.DEFAULT_TEMPLATE, help="printf template of each line")
     b.add_argument("--log_output_location", required=True, help="folder of the durable log")
     for p in (a, b):
         p.add_argument("--source_path", required=True, help="parquet folder of captured messages")
@@ -84,11 +88,13 @@ def main(argv: list[str] | None = None) -> int:
         with open(args.avro_schema_file, encoding="utf-8") as fh:
             schema_text = fh.read()
         outputs = jobs.Outputs(result=args.csv_output_location, checkpoint=args.checkpoint_location,
-                               quarantine=args.quarantine_location)
+                               quarantine=args.quarantine_location,
+                               tap=args.tap_output_location or f"{args.csv_output_location.rstrip('/')}_tap")
         started = jobs.run_windowed_counts(spark, _source(spark, args.source_path, args.origin, args.stream),
                                            schema_text, outputs, trigger=trigger)
     else:
-        spec = jobs.LogSpec(window_seconds=window_seconds_from_minutes(args.window_size))
+        spec = jobs.LogSpec(window_seconds=window_seconds_from_minutes(args.window_size),
+                            num_shards=args.num_shards, template=args.template)
         outputs = jobs.Outputs(result=args.log_output_location, checkpoint=args.checkpoint_location,
                                quarantine=args.quarantine_location)
         started = jobs.run_message_log(spark, _source(spark, args.source_path, args.input_subscription, args.stream),

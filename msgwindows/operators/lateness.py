@@ -57,3 +57,18 @@ def late_arrivals(df: DataFrame, window_seconds: int = 60, allowed_delay_seconds
     return (rows.join(marks, ["subscription", "r_us"])
                 .select("subscription", "message_id", "delivery_attempt", "publish_time", "received_at", "watermark",
                         F.coalesce(window_end <= limit, F.lit(False)).alias("late")))
+
+
+def losses_by_delay(df: DataFrame, delays: tuple[int, ...], window_seconds: int = 60) -> DataFrame:
+    """Messages per subscription that a stream would lose under each allowed delay in seconds.
+
+    A message is lost if every delivery of it arrives once its window has been closed for the
+    delay, so the least overdue delivery decides; one without a watermark always counts.
+    """
+    overdue = F.unix_micros("watermark") - F.unix_micros(tumbling(F.col("publish_time"), window_seconds).end)
+    messages = (late_arrivals(df, window_seconds).select("subscription", "message_id", F.coalesce(overdue, F.lit(-1)).alias("overdue"))
+                .groupBy("subscription", "message_id").agg(F.min("overdue").alias("overdue")))
+    lost = [F.struct(F.lit(d).alias("delay_seconds"), F.count_if(F.col("overdue") >= d * MICROS_PER_SECOND).alias("lost")) for d in delays]
+    found = messages.groupBy("subscription").agg(F.count("*").alias("messages"), F.array(*lost).alias("delays"))
+    return (found.select("subscription", "messages", F.inline("delays"))
+            .select("subscription", "delay_seconds", "messages", "lost", (F.col("lost") / F.col("messages")).alias("lost_share")))

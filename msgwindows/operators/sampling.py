@@ -20,8 +20,8 @@ TAP_PREFIX = "randomly sampled message: "
 
 
 def render_rows(df: DataFrame, fields: list[str], prefix: str = TAP_PREFIX) -> F.Column:
-    """A log line holding one JSON object of ``fields`` behind ``prefix``."""
-    return F.concat(F.lit(prefix), F.to_json(F.struct(*[F.col(f) for f in fields])))
+    """A log line holding one JSON object of ``fields``, null ones included, behind ``prefix``."""
+    return F.concat(F.lit(prefix), F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}))
 
 
 @dataclass

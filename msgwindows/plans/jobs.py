@@ -17,7 +17,9 @@ are emitted once, after they close.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from concurrent.futures import Future
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +104,16 @@ def tap_lines(rows: DataFrame, struct: StructType, by: tuple[str, ...] = ("subsc
 
 def side_outputs(source: DataFrame, schema: str | StructType, by: tuple[str, ...] = ("subscription",),
                  watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """One checked row per message with its quarantine reason (invalid or no publish time)."""
+    """Checked rows with their quarantine reason (invalid or no publish time).
+
+    A stream yields one row per message. A batch keeps copies: each output drops its own
+    after filtering, so payloads are shuffled for the few rejected messages only.
+    """
     struct = as_struct(schema)
     keep = (*by, "message_id", "publish_time", "payload")
-    rows = one_per_message(_prepared(source, watermark).select(*keep), keys=(*by, "message_id"))
+    rows = _prepared(source, watermark).select(*keep)
+    if rows.isStreaming:
+        rows = one_per_message(rows, keys=(*by, "message_id"))
     out = checked(rows, struct, keep=keep)
     reason = F.when(F.col("publish_time").isNull(), F.lit("null_publish_time")).otherwise(F.col("_reason"))
     return out.withColumn("_reason", reason).withColumn("_valid", F.col("_valid") & F.col("publish_time").isNotNull())
@@ -137,15 +145,33 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
     try:
         if outputs.quarantine:
             bad = batch.filter(~F.col("_valid")).select(*by, "message_id", "payload", F.col("_reason").alias("reason"))
-            write_quarantine(bad, outputs.quarantine, batch_id)
+            write_quarantine(bad if cache else bad.dropDuplicates(), outputs.quarantine, batch_id)
         if outputs.tap:
-            good = batch.filter(F.col("_valid"))
-            log_sink.log_batch(tap_lines(good, struct, by, threshold), outputs.tap, batch_id)
+            lines = tap_lines(batch.filter(F.col("_valid")), struct, by, threshold)
+            if cache:
+                log_sink.log_batch(lines, outputs.tap, batch_id)
+            else:
+                log_sink.log_batch(lines.dropDuplicates(), f"{outputs.tap.rstrip('/')}/run={uuid.uuid4().hex}")
     finally:
         if cache:
             batch.unpersist()
 
 
+def _start_batches(stream: DataFrame, write: Callable[[DataFrame, int, str], None], checkpoint: str,
+                   trigger: dict) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write`` with its id and the stream's folder name.
+
+    Batch ids restart at 0 with a new checkpoint. The folder is named for the query's id, which
+    lives in the checkpoint, so a restarted stream replaces its own batches and a new one none.
+    """
+    name: Future[str] = Future()
+    started = (stream.writeStream.outputMode("append")
+               .foreachBatch(lambda batch, i: write(batch, i, name.result()))
+               .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    name.set_result(f"stream={started.id}")
+    return started
+
+
 def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | StructType, outputs: Outputs,
                         spec: CountSpec = CountSpec(), per_key: bool = False, watermark: str = DEFAULT_WATERMARK,
                         tap_threshold: float = 0.1, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -175,9 +201,13 @@ def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | St
     started = [counting]
     if outputs.quarantine or outputs.tap:
         side = side_outputs(source, struct, spec.by, watermark)
-        started.append(side.writeStream
-                       .foreachBatch(lambda b, i: _write_side(b, struct, spec.by, outputs, i, tap_threshold))
-                       .option("checkpointLocation", f"{outputs.checkpoint}/side").trigger(**trig).start())
+
+        def write_side(batch: DataFrame, batch_id: int, name: str) -> None:
+            own = replace(outputs, quarantine=outputs.quarantine and f"{outputs.quarantine.rstrip('/')}/{name}",
+                          tap=outputs.tap and f"{outputs.tap.rstrip('/')}/{name}")
+            _write_side(batch, struct, spec.by, own, batch_id, tap_threshold)
+
+        started.append(_start_batches(side, write_side, f"{outputs.checkpoint}/side", trig))
     return started
 
 
@@ -192,6 +222,16 @@ def message_log_frame(source: DataFrame, spec: LogSpec = LogSpec(), watermark: s
     return lines
 
 
+def check_log_spec(spark: SparkSession, spec: LogSpec) -> None:
+    """Refuse a shard count below 1 and a template that cannot format a text, before any message is read."""
+    if spec.num_shards < 1:
+        raise ValueError(f"the shard count must be at least 1, not {spec.num_shards}")
+    try:
+        spark.range(1).select(printf(spec.template, F.concat(F.lit("line "), F.col("id").cast("string")))).first()
+    except Exception as err:
+        raise ValueError(f"the template cannot format a text: {spec.template!r}") from err
+
+
 def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, spec: LogSpec = LogSpec(),
                     watermark: str = DEFAULT_WATERMARK, trigger: dict | None = None) -> list[StreamingQuery]:
     """Run job B into the log sink (INFO records plus the durable log).
@@ -199,6 +239,7 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
     Undecodable payloads and messages without a publish time go to the quarantine. A stream writes each micro-batch under
     its batch id, so a batch replayed after a restart replaces its own output.
     """
+    check_log_spec(spark, spec)
     lines = message_log_frame(source, spec, watermark)
     if not source.isStreaming:
         log_sink.log_batch(lines, outputs.result)
@@ -208,9 +249,8 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
     if not outputs.checkpoint:
         raise ValueError("a streaming run needs a checkpoint location")
     trig = trigger or {"availableNow": True}
-    started = [lines.writeStream.outputMode("append")
-               .foreachBatch(lambda b, i: log_sink.log_batch(b, outputs.result, i))
-               .option("checkpointLocation", f"{outputs.checkpoint}/lines").trigger(**trig).start()]
+    started = [_start_batches(lines, lambda batch, i, name: log_sink.log_batch(batch, f"{outputs.result.rstrip('/')}/{name}", i),
+                              f"{outputs.checkpoint}/lines", trig)]
     if outputs.quarantine:
         bad = rejected(_prepared(source, watermark), keep=(*spec.by, "message_id"))
         started.append(bad.writeStream.format("parquet")

@@ -22,7 +22,8 @@ from ..operators.batching import accepted_messages, line_of, rejected
 from ..operators.counts import daily_counts_by, distinct_people, windowed_count
 from ..operators.dedup import delivery_summary, one_per_message
 from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
-from ..operators.sampling import tap_rates
+from ..operators.people import people_at_day_end
+from ..operators.sampling import sample_tap, tap_rates
 from ..operators.sizing import broadcast_if_small
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
@@ -183,6 +184,11 @@ def approx_distinct_active_people_daily(spark: SparkSession, base_dir: str) -> D
     return out.select("subscription", utc_date(F.col("window_start")).alias("day"), "eyeColor", "people")
 
 
+def active_people_at_day_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People known and active per eye colour at each day's end, those who were silent that day included."""
+    return people_at_day_end(_valid_events(spark, base_dir))
+
+
 def sample_tap_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job A's tap: about nine in ten valid messages logged as JSON lines, read back."""
     run = workspace.run_dir(spark, "sample_tap_log")
@@ -200,8 +206,7 @@ def tap_rate_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def random_sample_tap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tap with fresh draws per run: each valid message logged with probability 0.9."""
-    rows = one_per_message(_valid_events(spark, base_dir))
-    return jobs.tap_lines(rows, _schema(spark, base_dir), fresh=True).select("subscription", "message_id")
+    return sample_tap(_valid_events(spark, base_dir).select("subscription", "message_id").distinct(), fresh=True).tapped
 
 
 # ------------------------------------------------------------- typed source and tables
@@ -382,6 +387,14 @@ def printf_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select("subscription", "message_id", F.col("line").alias("formatted"))
 
 
+def message_log_custom_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job B with ten-minute windows, 64 shards and a template with a literal percent sign."""
+    run = workspace.run_dir(spark, "message_log_custom_settings")
+    spec = jobs.LogSpec(window_seconds=600, num_shards=64, template="job-b 100%% | %s")
+    jobs.run_message_log(spark, read_table(spark, base_dir, TEXTS), jobs.Outputs(f"{run}/log", quarantine=f"{run}/quarantine"), spec)
+    return jobs.read_message_log(spark, f"{run}/log")
+
+
 def largest_window_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 window-and-shard batches with most messages (capacity check)."""
     return monitoring.largest_batches(accepted_messages(read_table(spark, base_dir, TEXTS)))
@@ -436,6 +449,11 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return lateness.late_arrivals(read_table(spark, base_dir, EVENTS))
 
 
+def watermark_delay_tradeoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that a stream would lose under watermark delays from zero to seven hours."""
+    return lateness.losses_by_delay(read_table(spark, base_dir, EVENTS), (0, 60, 600, 3_600, 10_800, 25_200))
+
+
 def dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per event message with first receipt, deliveries and stored copies."""
     return delivery_summary(read_table(spark, base_dir, EVENTS))
