@@ -55,11 +55,11 @@ def _kind(v: Column) -> Column:
 
 
 def _is_number(kind: Column) -> Column:
-    return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return F.substring(kind, 1, 3).isin("BIG", "DOU", "DEC")  # BIGINT, DOUBLE or DECIMAL(..)
 
 
 def _value_ok(v: Column, dtype: DataType) -> Column:
-    """Check a non-null variant value against a Spark type (no null handling)."""
+    """Check a variant value against a Spark type; false or null for a missing value and for JSON null."""
     kind = _kind(v)
     if isinstance(dtype, StringType):
         return kind == "STRING"
@@ -89,10 +89,9 @@ def _value_ok(v: Column, dtype: DataType) -> Column:
 
 def _nullable_ok(v: Column, dtype: DataType, nullable: bool) -> Column:
     """Check a possibly missing (SQL null) or JSON-null variant value."""
-    present = v.isNotNull() & (_kind(v) != "VOID")
     if nullable:
-        return ~present | _value_ok(v, dtype)
-    return present & _value_ok(v, dtype)
+        return v.isNull() | (_kind(v) == "VOID") | _value_ok(v, dtype)
+    return _value_ok(v, dtype)
 
 
 def _all(cols: list[Column]) -> Column:
@@ -153,7 +152,8 @@ def record_check(doc: Column, payload: Column, schema: StructType) -> tuple[Colu
         if not f.nullable:
             steps.append((f"missing:{f.name}", v.isNotNull() & (_kind(v) != "VOID")))
         steps.append((f"type:{f.name}", _nullable_ok(v, f.dataType, f.nullable)))
-    valid = F.coalesce(_all([c for _, c in steps]), F.lit(False))
+    # A missing field fails its type check too, so validity needs no check of its own for that.
+    valid = F.coalesce(_all([c for code, c in steps if not code.startswith("missing:")]), F.lit(False))
     reason = F.coalesce(*[F.when(~F.coalesce(c, F.lit(False)), F.lit(code)) for code, c in steps])
     return valid, F.when(~valid, reason)
 

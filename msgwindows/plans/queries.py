@@ -24,7 +24,6 @@ from ..operators.dedup import delivery_summary, one_per_message
 from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
 from ..operators.people import people_at_day_end
 from ..operators.sampling import sample_tap, tap_rates
-from ..operators.sizing import broadcast_if_small
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
 from ..sinks.tables import read_typed_table, start_typed_ingest, write_typed_table
@@ -422,16 +421,15 @@ def random_shard_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def message_log_per_launch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job B once per valid message_log launch, with its subscription and window size.
 
-    Valid launches are broadcast to the messages of their subscriptions when their count
-    is proven small; each launch's windows use its own length. Messages of other subscriptions
-    are left out before anything is shuffled; rejected ones go to a quarantine.
+    Each launch's windows use its own length. Messages of other subscriptions are left out
+    before anything is shuffled; rejected ones go to a quarantine.
     """
     launches = parse_launches(read_table(spark, base_dir, "job_launches"))
     runs = launches.filter((F.col("job") == MESSAGE_LOG) & F.col("valid")) \
                    .select("launch_id", F.col("source").alias("subscription"), "window_seconds")
     texts = read_table(spark, base_dir, TEXTS).join(runs.select("subscription").distinct(), "subscription", "left_semi")
     jobs.write_quarantine(rejected(texts).dropDuplicates(), f"{workspace.run_dir(spark, 'message_log_per_launch')}/quarantine")
-    joined = accepted_messages(texts).join(broadcast_if_small(runs), "subscription")
+    joined = accepted_messages(texts).join(runs, "subscription")
     start = window_start_for(F.col("publish_time"), F.col("window_seconds"))
     return joined.select("launch_id", "message_id", start.alias("window_start"), "shard",
                          line_of(F.col("shard"), F.col("publish_time_text"), F.col("body")).alias("line"))

@@ -5,11 +5,14 @@ record as one JSON object per text line, so records holding newlines, carriage
 returns, tabs, quotes, percent signs or any Unicode text read back unchanged, one row
 per record. In a stream, each micro-batch is written under its own batch folder, so a
 batch replayed after a restart replaces its own earlier output instead of adding to it.
+Only folders that Spark has marked complete are read, so what a stopped write left
+behind never shows, and writing again completes the log.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,23 +37,36 @@ def emit_info_records(df: DataFrame, column: str = "line", logger_name: str = LO
     df.select(column).foreachPartition(lambda rows: _emit(rows, column, logger_name))
 
 
-def write_durable_log(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write records as JSON lines.
+def _complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders at ``path`` and up to two levels below it whose write has finished."""
+    jvm = spark._jvm
+    patterns = [jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}{level}/_SUCCESS") for level in ("", "/*", "/*/*")]
+    system = patterns[0].getFileSystem(spark._jsc.hadoopConfiguration())
+    return [str(mark.getPath().getParent()) for pattern in patterns for mark in system.globStatus(pattern) or []]
+
+
+def write_durable_log(df: DataFrame, path: str, batch_id: int | None = None) -> str:
+    """Write records as JSON lines and return the folder that holds them.
 
     With ``batch_id`` (a stream's micro-batch) the records go to that batch's own folder,
-    which a replay of the same batch after a restart replaces. Without it the write is
-    one atomic job into a new folder; an existing folder is refused, never cleared.
+    which a replay of the same batch after a restart replaces. Without it the records are
+    the whole log: each attempt has a new folder, and a log that is already complete is refused.
     """
-    if batch_id is None:
-        df.write.mode("errorifexists").json(path)
-    else:
-        df.write.mode("overwrite").json(f"{path.rstrip('/')}/batch={int(batch_id)}")
+    if batch_id is not None:
+        folder = f"{path.rstrip('/')}/batch={int(batch_id)}"
+        df.write.mode("overwrite").json(folder)
+        return folder
+    if _complete_folders(df.sparkSession, path):
+        raise FileExistsError(f"the log is already complete: {path}")
+    folder = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+    df.write.json(folder)
+    return folder
 
 
 def read_durable_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the durable log back, one row per record."""
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
-    return df
+    folders = _complete_folders(spark, path)
+    return spark.read.schema(schema).json(folders) if folders else spark.createDataFrame([], schema)
 
 
 def log_batch(df: DataFrame, path: str, batch_id: int | None = None, column: str = "line",
@@ -60,7 +76,6 @@ def log_batch(df: DataFrame, path: str, batch_id: int | None = None, column: str
     Reading the durable output back (instead of caching or recomputing the input)
     keeps a large backfill from holding all its lines, and logs exactly what was kept.
     """
-    write_durable_log(df, path, batch_id)
-    target = path if batch_id is None else f"{path.rstrip('/')}/batch={int(batch_id)}"
-    written = df.sparkSession.read.schema(df.select(column).schema).json(target)
+    folder = write_durable_log(df, path, batch_id)
+    written = df.sparkSession.read.schema(df.select(column).schema).json(folder)
     emit_info_records(written, column, logger_name)

@@ -38,6 +38,18 @@ ATTRIBUTES_FIELD = StructField(
 )
 
 
+def as_capture(df: DataFrame, message_id: str, subscription: str = "topic", payload: str = "value",
+               publish_time: str = "timestamp") -> DataFrame:
+    """Rows of another source, batch or stream, with the columns that the jobs read.
+
+    Each argument is a SQL expression over the source's columns. The defaults fit a broker
+    connector with the columns topic, value and timestamp; where it has no message id, one can be
+    built from what identifies a message, such as ``concat_ws('-', topic, partition, offset)``.
+    """
+    return df.select(F.expr(subscription).cast("string").alias("subscription"), F.expr(message_id).cast("string").alias("message_id"),
+                     F.expr(publish_time).cast("timestamp").alias("publish_time"), F.expr(payload).cast("binary").alias("payload"))
+
+
 def envelope(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project rows to the envelope, keeping ``keep`` columns in front.
 

@@ -15,7 +15,6 @@ from pyspark.sql.types import (
 )
 
 from ..functions import jsoncheck
-from ..operators.sizing import broadcast_if_small
 from ..functions.avro import UnsupportedSchema, avro_to_struct, check_schema_text, spark_type_name
 from ..shipping import ship_with_tasks
 
@@ -27,9 +26,6 @@ _FIELDS_TYPE = ArrayType(StructType([
     StructField("spark_type", StringType()), StructField("nullable", BooleanType()),
 ]))
 
-# A registry is a small dimension table; a larger one means a wrong input.
-MAX_REGISTRY_ROWS = 10_000
-
 
 @F.pandas_udf(_CHECK_TYPE)
 def _check_texts(texts: pd.Series) -> pd.DataFrame:
@@ -61,19 +57,16 @@ def schema_fields(registry: DataFrame) -> DataFrame:
                    .select("schema_id", "f.position", "f.name", "f.spark_type", "f.nullable")
 
 
-def _registered_structs(subscriptions: DataFrame, registry: DataFrame) -> dict[int, StructType]:
-    """Row types of the schemas that subscriptions use (unsupported ones are skipped).
+def _registered_structs(subscriptions: DataFrame, registry: DataFrame) -> dict[StructType, list[int]]:
+    """The different row types that subscriptions use, each with its schema ids (unsupported ones are skipped).
 
-    Only the few schema texts in use reach the driver, where each is converted once.
+    Only the schema texts in use reach the driver, where each is converted once.
     """
     used = registry.join(subscriptions.select("schema_id").distinct(), "schema_id", "left_semi")
-    rows = used.select("schema_id", "schema_text").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry is larger than expected")
-    structs = {}
-    for r in rows:
+    structs: dict[StructType, list[int]] = {}
+    for r in used.select("schema_id", "schema_text").collect():
         try:
-            structs[int(r["schema_id"])] = avro_to_struct(r["schema_text"])
+            structs.setdefault(avro_to_struct(r["schema_text"]), []).append(int(r["schema_id"]))
         except UnsupportedSchema:
             continue
     return structs
@@ -83,23 +76,23 @@ def typed_by_registered_schema(messages: DataFrame, subscriptions: DataFrame, re
                                fields: tuple[str, ...]) -> DataFrame:
     """Messages parsed with their subscription's schema, one row per valid message.
 
-    The subscription registry is broadcast when its size is proven small. All schemas
-    are checked in one pass: the payload is parsed once and each row's check is chosen
-    by its schema id. ``fields`` missing from a schema come out null.
+    All schemas are checked in one pass: the payload is parsed once and each row's check is
+    chosen by its schema id; versions with the same row type share one check. ``fields``
+    missing from a schema come out null.
     """
     structs = _registered_structs(subscriptions, registry)
-    subs = subscriptions.filter(F.col("schema_id").isin(list(structs) or [-1])).select("subscription", "schema_id")
+    subs = subscriptions.filter(F.col("schema_id").isin([i for ids in structs.values() for i in ids])).select("subscription", "schema_id")
     rows = (messages.filter(F.col("publish_time").isNotNull())
                     .select("subscription", "message_id", "publish_time", "payload")
-                    .join(broadcast_if_small(subs), "subscription"))
+                    .join(subs, "subscription"))
     parsed = jsoncheck.parse_payloads(rows)
     doc = F.col("_doc")
     valid = F.lit(False)
     values = {f: F.lit(None) for f in fields}
     out_types = {}
-    for sid, struct in structs.items():
+    for struct, ids in structs.items():
         ok, _ = jsoncheck.record_check(doc, F.col("payload"), struct)
-        mine = F.col("schema_id") == F.lit(sid)
+        mine = F.col("schema_id").isin(ids)
         valid = F.when(mine, ok).otherwise(valid)
         extracted = dict(zip(struct.fieldNames(), jsoncheck.record_values(doc, struct)))
         for f in fields:

@@ -51,10 +51,10 @@ def typed_source(df: DataFrame, schema: str | StructType, keep: tuple[str, ...]
                  quarantine_keep: tuple[str, ...] = ("message_id",)) -> TypedSource:
     """Split an envelope frame into typed rows (``keep`` columns + fields) and a quarantine."""
     struct = as_struct(schema)
-    carry = tuple(dict.fromkeys(keep + quarantine_keep + ("payload",)))
-    both = checked(df, struct, keep=carry)
-    rows = both.filter(F.col("_valid")).select(*keep, *struct.fieldNames())
-    quarantine = both.filter(~F.col("_valid")).select(*quarantine_keep, "payload", F.col("_reason").alias("reason"))
+    parsed = jsoncheck.parse_payloads(df)
+    valid, reason = jsoncheck.record_check(F.col("_doc"), F.col("payload"), struct)
+    rows = parsed.filter(valid).select(*keep, *jsoncheck.record_values(F.col("_doc"), struct))
+    quarantine = parsed.filter(~valid).select(*quarantine_keep, "payload", reason.alias("reason"))
     return TypedSource(rows, quarantine, struct)
 
 

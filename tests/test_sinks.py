@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from msgwindows.sinks import csv as csv_sink
@@ -50,3 +51,15 @@ def test_durable_log_reads_back_whole(spark, scratch):
     log_sink.log_batch(df.filter(F.col("line") == "plain"), path, batch_id=1)
     back = [r.line for r in log_sink.read_durable_log(spark, path, "line string").collect()]
     assert sorted(back) == sorted(lines + ["plain"])
+
+
+def test_a_log_is_completed_after_a_stopped_write(spark, scratch):
+    df = spark.createDataFrame([("one",), ("two",)], "line string")
+    path = f"{scratch}/stopped"
+    # What a stopped write leaves behind, made up for the test: some lines, and no mark that the folder is complete.
+    df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").json(f"{path}/run=stopped")
+    assert log_sink.read_durable_log(spark, path, "line string").isEmpty()
+    log_sink.log_batch(df, path)
+    with pytest.raises(FileExistsError):
+        log_sink.log_batch(df, path)
+    assert sorted(r.line for r in log_sink.read_durable_log(spark, path, "line string").collect()) == ["one", "two"]

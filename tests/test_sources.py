@@ -3,7 +3,7 @@ from collections import Counter
 from msgwindows.plans import jobs
 from msgwindows.operators.dedup import one_per_message
 from msgwindows.sinks.tables import read_typed_table, write_typed_table
-from msgwindows.sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, read_capture_stream
+from msgwindows.sources.envelope import CAPTURE_SCHEMA, as_capture, envelope, null_time_quarantine, read_capture_stream
 from msgwindows.sources.tables import read_table, registered_schema_text
 from msgwindows.functions.avro import avro_to_struct
 from msgwindows.streaming.replay import stage_replay
@@ -46,3 +46,10 @@ def test_backfill_rerun_replaces_counts_and_keeps_quarantine_per_run(spark, odd,
     assert Counter(back.collect()) == Counter(expected.collect())
     rejected = spark.read.option("recursiveFileLookup", "true").parquet(outputs.quarantine)
     assert rejected.count() == 2 * rejected.distinct().count() > 0
+
+
+def test_columns_of_another_source_fit_the_jobs(spark, odd):
+    texts = read_table(spark, odd, "text_messages")
+    other = texts.selectExpr("subscription AS topic", "message_id AS key", "payload AS value", "publish_time AS timestamp")
+    lines = jobs.message_log_frame(as_capture(other, message_id="key"))
+    assert Counter(lines.collect()) == Counter(jobs.message_log_frame(texts).collect())
