@@ -110,7 +110,8 @@ def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, in
 
     A stretch counts if its set of hashes and that of some stretch of ``other`` have a Jaccard
     similarity of ``least``. It may hold gaps of up to two changed words; where it is too
-    different with them, its parts without gaps are tried.
+    different as a whole, its longest parts that are similar enough count. So does everything
+    that ``other`` holds unchanged, also where repetition hides it from a comparison of sets.
     """
     import numpy as np
 
@@ -123,13 +124,59 @@ def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, in
         both = len(np.intersect1d(part, like, assume_unique=True))
         return both >= least * (len(part) + len(like) - both)
 
-    shared, result = np.flatnonzero(np.isin(one, other)), []
-    for gap in (2 * SHINGLE + 1, 1):
-        breaks = np.flatnonzero(np.diff(shared) > gap)
-        for start, end in zip(shared[np.append(0, breaks + 1)].tolist() if len(shared) else [], shared[np.append(breaks, -1)].tolist() if len(shared) else []):
-            if end - start + 1 >= width and not any(a <= start and end <= b for a, b in result) and similar(start, end):
-                result.append((start, end))
-    return sorted(result)
+    def parts(starts, ends) -> Iterator[tuple[int, int]]:
+        """Parts from the start of one run to the end of another, none within the one before."""
+        first, last, reached = starts[0], ends[-1], -1
+        span = one[first:last + 1]
+        order = np.argsort(span, kind="stable")
+        before = np.full(len(span), -1)  # where the same hash was last
+        same = span[order[1:]] == span[order[:-1]]
+        before[order[1:][same]] = order[:-1][same]
+        for start in starts[starts + width - 1 <= last]:
+            new = before[start - first:] < start - first
+            hashes, known = np.cumsum(new), np.cumsum(new & is_shared[start:last + 1])
+            to = ends[ends >= max(start + width - 1, reached + 1)]
+            for end in to[known[to - start] >= least * hashes[to - start]][::-1].tolist():
+                if similar(start, end):
+                    yield int(start), end
+                    reached = end
+                    break
+
+    is_shared = np.isin(one, other)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], is_shared, [False]])))
+    starts, ends = edges[::2], edges[1::2] - 1
+    result: list[tuple[int, int]] = []
+    for runs in np.split(np.arange(len(starts)), np.flatnonzero(starts[1:] - ends[:-1] > 2 * SHINGLE + 1) + 1):
+        if len(runs) and ends[runs[-1]] - starts[runs[0]] + 1 >= width:
+            whole = int(starts[runs[0]]), int(ends[runs[-1]])
+            result += [whole] if similar(*whole) else parts(starts[runs], ends[runs])
+    return sorted(result + [s for s in _unchanged(one, other, width) if not any(a <= s[0] and s[1] <= b for a, b in result)])
+
+
+def _unchanged(one, other, width: int) -> Iterator[tuple[int, int]]:
+    """First and last index of the stretches of at least ``width`` hashes that ``other`` holds in the same order."""
+    import numpy as np
+
+    def joined(hashes):
+        span = 1
+        while span < width and len(hashes):  # one hash for each stretch, by doubling its length
+            step = min(span, width - span)
+            hashes, span = mixed(hashes[:-step], 0) + hashes[step:], span + step
+        return hashes
+
+    here, there = joined(one), joined(other)
+    held = np.flatnonzero(np.diff(np.concatenate([[False], np.isin(here, there), [False]])))
+    for start, stop in zip(held[::2].tolist(), held[1::2].tolist()):
+        while start < stop:
+            places, end = np.flatnonzero(there == here[start]), start + 1
+            while end < stop:
+                following = places[places + 1 < len(there)] + 1
+                following = following[there[following] == here[end]]
+                if not len(following):
+                    break
+                places, end = following, end + 1
+            yield start, end + width - 2
+            start = end
 
 
 def _verified(hits: DataFrame, width: int, enough: int, least: float) -> DataFrame:

@@ -113,3 +113,27 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[1].text.split() == texts[1].split()[:10] + texts[1].split()[70:]
     assert all(left[i].text == texts[i] and left[i].first_id == "x" for i in (0, 3, 4, 6, 7, 8, 9))
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_similar_parts_of_edited_stretches_are_found():
+    draw = np.random.default_rng(4)
+    some = lambda n: draw.integers(1, 1 << 62, n, np.uint64)
+    # hashes of a passage with one changed word, beside text in which every sixth to tenth shingle is left
+    passage, edited = some(110), some(120)
+    other = np.concatenate([some(40), passage, edited, some(40)])
+    changed = passage.copy()
+    changed[40:45] = some(5)
+    changed[80:85] = some(5)
+    rewritten = np.where(np.arange(120) % 8 == 7, edited, some(120))
+    one = np.concatenate([some(30), changed, rewritten, some(30)])
+    (start, end), = passages.shared_stretches(one, other, 46, 0.8)
+    assert start == 30 and 139 <= end < 175
+
+
+def test_unchanged_runs_in_repetitive_texts_are_found():
+    draw = np.random.default_rng(9)
+    few = draw.integers(1, 1 << 62, 60, np.uint64)
+    run = few[draw.integers(0, 60, 100)]
+    one = np.concatenate([few[draw.integers(0, 60, 300)], run, few[draw.integers(0, 60, 300)]])
+    other = np.concatenate([few[:5], run, draw.integers(1, 1 << 62, 900, np.uint64), few])
+    assert any(a <= 300 and b >= 399 for a, b in passages.shared_stretches(one, other, 46, 0.8))
