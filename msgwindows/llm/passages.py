@@ -91,18 +91,18 @@ def _windows(docs: DataFrame, functions: int, width: int) -> DataFrame:
             for at in range(0, batch.num_rows, 1_000):
                 part = batch.slice(at, 1_000)
                 hashes, ends = shingle_hashes(part.column("text"))
-                rows, ids, start = [[np.empty(0, np.int64)] * 5], part.column("doc_id").to_numpy(zero_copy_only=False), 0
+                rows, ids, start = [[np.empty(0, np.int64)] * 6], part.column("doc_id").to_numpy(zero_copy_only=False), 0
                 orders = [mixed(hashes, f) for f in range(functions)]
                 for doc_id, end in zip(ids, ends):
                     for function, order in enumerate(orders):
                         if found := compact_windows(order[start:end], width):
                             left, low, right = np.array(found).T
-                            rows.append([order[start + low].view(np.int64), np.full(len(low), doc_id), np.full(len(low), function), left, right])
+                            rows.append([order[start + low].view(np.int64), np.full(len(low), doc_id), np.full(len(low), function), left, low, right])
                     start = end
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*rows), ("i8", "i8", "i1", "i4", "i4"))],
-                                                 ["key", "doc_id", "function", "left", "right"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*rows), ("i8", "i8", "i1", "i4", "i4", "i4"))],
+                                                 ["key", "doc_id", "function", "left", "low", "right"])
 
-    return docs.select("doc_id", "text").mapInArrow(windows, "key long, doc_id long, function byte, left int, right int")
+    return docs.select("doc_id", "text").mapInArrow(windows, "key long, doc_id long, function byte, left int, low int, right int")
 
 
 def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, int]]:
@@ -115,14 +115,16 @@ def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, in
     """
     import numpy as np
 
-    def similar(start: int, end: int) -> bool:
-        part = np.unique(one[start:end + 1])
-        there = np.flatnonzero(np.isin(other, part))
+    def likeness(start: int, end: int) -> tuple[bool, int]:
+        """Whether the stretch is similar enough, and how many hashes it shares with its like."""
+        part, like = np.zeros((2, codes.max() + 1), bool)
+        part[codes[start:end + 1]] = True
+        there = np.flatnonzero(part[codes[len(one):]])
         reach = np.searchsorted(there, there + int((end - start + 1) * 1.1) + 1)
         best = int(np.argmax(reach - np.arange(len(there))))
-        like = np.unique(other[there[best]:there[reach[best] - 1] + 1])
-        both = len(np.intersect1d(part, like, assume_unique=True))
-        return both >= least * (len(part) + len(like) - both)
+        like[codes[len(one) + there[best]:len(one) + there[reach[best] - 1] + 1]] = True
+        both = int(np.count_nonzero(part & like))
+        return both >= least * np.count_nonzero(part | like), both
 
     def parts(starts, ends) -> Iterator[tuple[int, int]]:
         """Parts from the start of one run to the end of another, none within the one before."""
@@ -132,16 +134,24 @@ def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, in
         before = np.full(len(span), -1)  # where the same hash was last
         same = span[order[1:]] == span[order[:-1]]
         before[order[1:][same]] = order[:-1][same]
+        most = np.full(len(ends), np.inf)  # no part shares more than a longer one, which bounds its size
         for start in starts[starts + width - 1 <= last]:
             new = before[start - first:] < start - first
             hashes, known = np.cumsum(new), np.cumsum(new & is_shared[start:last + 1])
-            to = ends[ends >= max(start + width - 1, reached + 1)]
-            for end in to[known[to - start] >= least * hashes[to - start]][::-1].tolist():
-                if similar(start, end):
+            long = ends >= max(start + width - 1, reached + 1)
+            sizes = hashes[ends[long] - start]
+            left = np.flatnonzero(long)[known[ends[long] - start] >= least * sizes]
+            while len(left := left[hashes[ends[left] - start] <= most[left]]):
+                end = int(ends[left[-1]])
+                enough, both = likeness(int(start), end)
+                if enough:
                     yield int(start), end
                     reached = end
                     break
+                most[:left[-1] + 1] = np.minimum(most[:left[-1] + 1], both / least)
+                left = left[:-1]
 
+    codes = np.unique(np.concatenate([one, other]), return_inverse=True)[1]  # small numbers make sets into masks
     is_shared = np.isin(one, other)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], is_shared, [False]])))
     starts, ends = edges[::2], edges[1::2] - 1
@@ -149,7 +159,7 @@ def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, in
     for runs in np.split(np.arange(len(starts)), np.flatnonzero(starts[1:] - ends[:-1] > 2 * SHINGLE + 1) + 1):
         if len(runs) and ends[runs[-1]] - starts[runs[0]] + 1 >= width:
             whole = int(starts[runs[0]]), int(ends[runs[-1]])
-            result += [whole] if similar(*whole) else parts(starts[runs], ends[runs])
+            result += [whole] if likeness(*whole)[0] else parts(starts[runs], ends[runs])
     return sorted(result + [s for s in _unchanged(one, other, width) if not any(a <= s[0] and s[1] <= b for a, b in result)])
 
 
@@ -219,9 +229,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least: float = 0.8
     document does not count.
 
     Documents with equal texts collapse to their smallest id, and each copy is one passage. For
-    the others, each min-hash function turns a text into a few compact windows. A window meets the
-    first document with the same lowest shingle, so a passage in very many documents gives one
-    row for each, never all pairs. Where the windows of ``enough`` functions overlap, the texts are compared.
+    the others, each min-hash function turns a text into a few compact windows. A window first
+    meets the first document with the same lowest shingle, so a passage in very many documents
+    gives one row for each, never all pairs. Windows whose lowest shingle lies in no passage yet
+    then meet a sample of its other holders, sixteen times as many in each round, until none is
+    left to try. Where the windows of ``enough`` functions overlap, the texts are compared.
     """
     width = least_words - SHINGLE + 1
     texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.crc32(F.col("text").cast("binary")).alias("check"),
@@ -233,16 +245,45 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least: float = 0.8
     copies = stored(copies, "passages")
     own = docs.join(copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text")
     windows = stored(_windows(own, functions, width), "passages")
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    hits = (windows.join(first.where("last_id > first_id"), "key").where("doc_id > first_id")
-            .groupBy("doc_id", "first_id")
-            .agg(F.collect_list(F.struct("function", "left", "right"))
-                 .alias("windows"), F.count_distinct("function").alias("functions"))
-            .where(F.col("functions") >= enough).drop("functions"))
-    hits = stored(hits, "passages")
+    holders = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("holders"))
+    shared = stored(windows.join(holders.where("last_id > first_id").drop("last_id"), "key"), "passages")
     text = docs.select("doc_id", "text")
-    both = hits.join(text, "doc_id").join(text.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
-    return _verified(both, width, enough, least).unionByName(copies)
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(text, "doc_id").join(text.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
+        spread = both.repartition(pairs.count() // 100 + 1, "doc_id", "first_id")  # few rows, but each takes long
+        return stored(_verified(spread, width, enough, least), "passages")
+
+    waiting = shared.where("doc_id > first_id")
+    pairs = stored(_pairs(waiting, enough), "passages")
+    found, tried, tries = compared(pairs), pairs.select("doc_id", "first_id", "n_windows"), 1
+    while True:
+        waiting = stored(_outside(waiting, found), "passages")
+        most = waiting.agg(F.max("holders")).first()[0] or 0
+        if most <= max(2, tries):  # of two holders, one is the window's own document
+            return found.unionByName(copies)
+        tries *= 16
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)  # the same documents come first for every shingle
+        others = shared.where(place * F.col("holders") < tries).select("key", F.col("doc_id").alias("first_id")).distinct()
+        met = waiting.drop("first_id").join(others, "key").where("doc_id > first_id")
+        pairs = _pairs(met, enough).join(found.select("doc_id", "first_id"), ["doc_id", "first_id"], "left_anti")
+        pairs = stored(pairs.join(tried, ["doc_id", "first_id", "n_windows"], "left_anti"), "passages")
+        tried = tried.union(pairs.select(*tried.columns))
+        found = found.union(compared(pairs))
+
+
+def _pairs(met: DataFrame, enough: int) -> DataFrame:
+    """The pairs of documents in ``met`` that windows of ``enough`` functions name, with these windows."""
+    pairs = met.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("function", "left", "right")).alias("windows"),
+                                                  F.count("*").alias("n_windows"), F.count_distinct("function").alias("functions"))
+    return pairs.where(F.col("functions") >= enough).drop("functions")
+
+
+def _outside(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``windows`` whose lowest shingle lies in none of ``passages``."""
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("spans"))
+    inside = F.exists("spans", lambda s: F.col("low").between(s["start_word"], s["start_word"] + s["n_words"] - SHINGLE))
+    return windows.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).drop("spans")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

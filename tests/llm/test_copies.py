@@ -137,3 +137,14 @@ def test_unchanged_runs_in_repetitive_texts_are_found():
     one = np.concatenate([few[draw.integers(0, 60, 300)], run, few[draw.integers(0, 60, 300)]])
     other = np.concatenate([few[:5], run, draw.integers(1, 1 << 62, 900, np.uint64), few])
     assert any(a <= 300 and b >= 399 for a, b in passages.shared_stretches(one, other, 46, 0.8))
+
+
+def test_passages_are_found_behind_earlier_holders_of_their_shingles(spark):
+    draw = random.Random(12)
+    some = lambda n: ["".join(draw.choice("abcdefghij") for _ in range(6)) for _ in range(n)]
+    passage = some(120)
+    parts = [some(60) + passage[at:at + 30] + some(60) for at in range(0, 120, 15) for _ in range(3)]  # too short to be passages
+    texts = [*parts, some(40) + passage + some(40), some(70) + passage + some(10)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.start_word, r.n_words, r.first_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(25, 70, 120, 24)}
