@@ -65,8 +65,7 @@ def _links(least: float):
         ends = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
         found = []
         for start, end in zip(ends[:-1], ends[1:]):
-            sizes = [len(v) for v in rows["embedding"].iloc[start:end]]
-            if end - start < 2 or min(sizes) != max(sizes):
+            if end - start < 2:
                 continue
             values = np.stack(rows["embedding"].iloc[start:end].to_list()).astype(np.float64)
             values /= np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
@@ -112,13 +111,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = 40, proj
     copies = hashed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     copies = stored(copies, "vectors")
     distinct = hashed.join(copies.select("id", "copies"), F.col("vec_id") == F.col("id")).select("id", "copies", "embedding", "buckets")
-    entries = distinct.select("id", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = entries.groupBy("table", "bucket").count().where("count > 1")
+    entries = distinct.select("id", F.size("embedding").alias("length"), F.posexplode("buckets").alias("table", "bucket"))
+    sizes = entries.groupBy("length", "table", "bucket").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block).cast("int")
-    cells = (entries.join(sizes, ["table", "bucket"]).withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+    cells = (entries.join(sizes, ["length", "table", "bucket"]).withColumn("own", F.pmod(F.xxhash64("id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("id", "table", "own", (F.col("own") != F.col("other")).alias("apart"),
-                     F.xxhash64("table", "bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+                     F.xxhash64("length", "table", "bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
     cells = stored(cells, "vectors")
     found = stored(with_units(cells, "cell", 20_000).join(distinct, "id").groupBy("unit")
                    .applyInPandas(_links(least), "id long, linked long, root long"), "vectors")

@@ -148,3 +148,10 @@ def test_passages_are_found_behind_earlier_holders_of_their_shingles(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.start_word, r.n_words, r.first_id) for r in passages.repeated_passages(docs).collect()}
     assert found == {(25, 70, 120, 24)}
+
+
+def test_vectors_of_other_lengths_do_not_hide_links(spark):
+    vectors = [[1.0, 2.0, 3.0, 4.0], [1.0, 2.0], [1.0, 2.0, 3.0, 4.1], [1.0, 2.1], [1.0, 0.0, 0.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(rows, width=1e9).collect()}  # one bucket for all
+    assert found == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (0, 4)}
