@@ -14,7 +14,7 @@ _TITLES = {  # titles before a name, by the gender they state
 #: What counts as personal data. Every pattern starts at a boundary and repeats without backtracking, so long runs cost no more.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "secret": r"(?<![A-Za-z0-9])(?:[a-f0-9]{32,128}+|AKIA[A-Z0-9]{16})(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?:[A-Fa-f0-9]{32,128}+|AKIA[A-Z0-9]{16})(?![A-Za-z0-9])",
     "card": r"(?<![\p{L}\p{N}.+-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19}+)(?![\p{L}\p{N}])",
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?[\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\p{N})",

@@ -102,3 +102,11 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(found[i].kept == (i % 4 != 0) for i in range(400, 800)) > 390
     nothing = judged_toxicity(docs, labels.limit(0), ["toxic", "rude"], reject="rude")
     assert nothing.where("kept").count() == 802
+
+
+def test_secrets_in_capitals_are_replaced(spark):
+    secret = "9233A8EC" * 4  # made up for the test
+    docs = spark.createDataFrame([(1, f'TOKEN = "{secret}"'), (2, secret.lower())], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in with_surrogates(docs, "key").collect()}
+    new = re.fullmatch(r'TOKEN = "([0-9A-F]{32})"', found[1])[1]
+    assert new != secret and new.lower() == found[2]
