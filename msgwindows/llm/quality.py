@@ -112,24 +112,28 @@ def judged(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, m
 
     The base rules reject texts of under ``least_words`` words or with over ``most_repeated`` of
     their words in repeated windows. The others are compared with the robust centre and spread
-    of their language and source, or of their language where the source has under
-    ``least_members`` such texts; a squared distance over ``most_distance`` (about one in 70,000
-    for normal data) rejects. In a language with too few texts the base rules alone decide. A
+    of their language and source, of their language where the source has under
+    ``least_members`` such texts, or of all languages where the language has; a squared distance over ``most_distance`` (about one in 70,000
+    for normal data) rejects. In a table with too few texts the base rules alone decide. A
     null language or source is a group of its own. One row for each input row.
     """
     counted = stored(text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text"), "quality")
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     vectors = counted.where(~failed).select("*", *(F.expr(e).alias(x) for x, (e, _) in VECTOR.items()))
-    levels = F.array(F.struct(F.lit(False).alias("whole"), "source"), F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("source")))
-    level_rows = vectors.select("lang", F.inline(levels), *VECTOR)
-    estimates = covariance_estimates(level_rows, ["lang", "whole", "source"]).where(F.col("members") >= least_members)
+    every = F.lit(None).cast("string")
+    levels = F.array(*(F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source")) for level, lang, source in (
+        ("source", F.col("lang"), F.col("source")), ("lang", F.col("lang"), every), ("all", every, every))))
+    level_rows = vectors.select(F.inline(levels), *VECTOR)
+    estimates = covariance_estimates(level_rows, ["level", "lang", "source"]).where(F.col("members") >= least_members)
     of = [F.struct("members", *(c for c in estimates.columns if c[0] in "mc" and c[1:].isdigit())).alias("estimate")]
-    narrow = estimates.where("NOT whole").select("lang", "source", *of).alias("n")
-    wide = estimates.where("whole").select("lang", *of).alias("w")
+    narrow = estimates.where("level = 'source'").select("lang", "source", *of).alias("n")
+    wide = estimates.where("level = 'lang'").select("lang", *of).alias("w")
+    widest = estimates.where("level = 'all'").select(*of).alias("a")
     found = (vectors.alias("r").join(narrow, F.col("r.lang").eqNullSafe(F.col("n.lang")) & F.col("r.source").eqNullSafe(F.col("n.source")), "left")
              .join(wide, F.col("r.lang").eqNullSafe(F.col("w.lang")), "left")
-             .select("r.*", F.coalesce("n.estimate", "w.estimate").alias("estimate")))
+             .join(F.broadcast(widest), F.lit(True), "left")
+             .select("r.*", F.coalesce("n.estimate", "w.estimate", "a.estimate").alias("estimate")))
     far = found.select(*counted.columns, *VECTOR, "estimate.*").withColumn("distance", _distance()).select(*counted.columns, "distance")
     every = far.unionByName(counted.where(failed).withColumn("distance", F.lit(None).cast("double")))
     return every.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= most_distance))

@@ -110,3 +110,12 @@ def test_secrets_in_capitals_are_replaced(spark):
     found = {r.doc_id: r.text for r in with_surrogates(docs, "key").collect()}
     new = re.fullmatch(r'TOKEN = "([0-9A-F]{32})"', found[1])[1]
     assert new != secret and new.lower() == found[2]
+
+
+def test_outliers_of_rare_languages_are_rejected(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 9)))
+    usual = [(i, " ".join(word() for _ in range(100)), f"l{i % 10}", "a") for i in range(400)]
+    odd = [(1_000 + i, " ".join(word() + "$$$" for _ in range(100)), f"l{i}", "a") for i in range(5)]
+    rows = quality.judged(spark.createDataFrame(usual + odd, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(400))
