@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import workspace
 from ..sources.tables import read_table
-from . import byte_bpe, near_vectors, packing, passages, quality, simhash, surrogates, token_rollup, toxicity, url_filter
+from . import byte_bpe, near_vectors, packing, passages, quality, shuffling, simhash, surrogates, token_rollup, toxicity, url_filter
 from .shared import share_file
 
 #: (verdict, host, path): organisations are allowed but for two parts of one site, and one language of the .com hosts each way.
@@ -91,3 +91,11 @@ def toxic_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every passage of 50 words or more that an earlier document holds as well."""
     return passages.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where a uniform shuffle of all documents into eight shards puts each one, with its size and checksum."""
+    found = shuffling.shuffled(read_table(spark, base_dir, "documents"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return found.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
