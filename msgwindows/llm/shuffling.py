@@ -61,7 +61,7 @@ def rows_sent(part: int, ends, room, seed: int, most: int = 10**9):
     return room
 
 
-def shuffled(docs: DataFrame, shards: int = 8, seed: int = 0, rows_per_block: int = 250_000) -> DataFrame:
+def shuffled(docs: DataFrame, shards: int = 8, seed: int = 0, rows_per_block: int = 50_000) -> DataFrame:
     """Every row of ``docs`` with a ``shard`` (from 0) and its ``slot`` there (long, gapless from 0), in uniformly random order.
 
     Shard sizes differ by at most one row. Every order of the rows is equally likely; the same
