@@ -13,6 +13,10 @@ when it is one record whose fields all have supported types, at any depth:
 ``enum``, ``bytes``, ``fixed``, any ``logicalType``, other unions, text that is not
 complete JSON and top-level fields named like the envelope columns are rejected.
 
+Spark does not tell columns apart by case, and typed rows carry columns of their own. A field whose
+name is taken gets a number behind it (``Id`` beside ``id`` becomes ``Id_2``); its metadata keep the
+name that payloads use, which :func:`payload_name` returns.
+
 The conversion runs once per schema text: on the driver for a job's declared schema,
 or inside a task for each row of a schema registry.
 """
@@ -50,6 +54,9 @@ PRIMITIVES: dict[str, DataType] = {
 
 # Columns that every typed row carries beside its fields; a schema may not reuse them.
 RESERVED_FIELD_NAMES = ("message_id", "publish_time", "window")
+# Other columns that may stand beside the fields; a field of that name is renamed.
+TAKEN_COLUMN_NAMES = ("subscription", "payload", "publish_date", "received_at", "delivery_attempt", "ordering_key", "reason", "schema_id", "stream", "batch")
+_NAME = "payload_name"
 
 
 class UnsupportedSchema(ValueError):
@@ -105,6 +112,45 @@ def _record(node: dict, where: str) -> StructType:
     return StructType(out)
 
 
+def payload_name(field: StructField) -> str:
+    """The field's exact name in payloads and in the Avro schema."""
+    return field.metadata.get(_NAME, field.name)
+
+
+def _with_column_names(dtype: DataType, taken: tuple[str, ...] = ()) -> DataType:
+    """The type with field names that differ in more than case, at any depth."""
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_with_column_names(dtype.elementType), dtype.containsNull)
+    if not isinstance(dtype, StructType):
+        return dtype
+    used, fields = set(taken), []
+    exact = {f.name.lower() for f in dtype.fields}
+    for f in dtype.fields:
+        name, number = f.name, 2
+        while name.lower() in used or (name != f.name and name.lower() in exact):
+            name, number = f"{f.name}_{number}", number + 1
+        used.add(name.lower())
+        fields.append(StructField(name, _with_column_names(f.dataType), f.nullable, {} if name == f.name else {_NAME: f.name}))
+    return StructType(fields)
+
+
+def with_payload_names(dtype: DataType) -> DataType:
+    """The type with the fields' names in payloads, for casting values back before they are rendered."""
+    if isinstance(dtype, ArrayType):
+        return ArrayType(with_payload_names(dtype.elementType))
+    if isinstance(dtype, StructType):
+        return StructType([StructField(payload_name(f), with_payload_names(f.dataType)) for f in dtype.fields])
+    return dtype
+
+
+def column_of(struct: StructType, name: str) -> str:
+    """The column that holds the field which payloads call ``name``."""
+    found = [f.name for f in struct.fields if payload_name(f) == name]
+    if not found:
+        raise UnsupportedSchema(f"the schema has no field {name!r}")
+    return found[0]
+
+
 def avro_to_struct(schema_text: str) -> StructType:
     """Parse Avro schema text (white space around it allowed) into a ``StructType``.
 
@@ -122,7 +168,7 @@ def avro_to_struct(schema_text: str) -> StructType:
     for name in RESERVED_FIELD_NAMES:
         if name in struct.fieldNames():
             raise UnsupportedSchema(f"field {name!r} collides with an envelope column")
-    return struct
+    return _with_column_names(struct, TAKEN_COLUMN_NAMES)
 
 
 def check_schema_text(schema_text: str) -> tuple[bool, str | None]:
@@ -136,4 +182,4 @@ def check_schema_text(schema_text: str) -> tuple[bool, str | None]:
 
 def spark_type_name(dtype: DataType) -> str:
     """Spark SQL type notation without spaces, e.g. ``struct<a:bigint,b:array<string>>``."""
-    return dtype.simpleString()
+    return with_payload_names(dtype).simpleString()

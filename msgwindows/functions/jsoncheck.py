@@ -39,6 +39,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from .avro import payload_name
 from .text import is_utf8, raw_text
 
 # Closing element appended after the payload; trailing content cannot reproduce it.
@@ -82,7 +83,7 @@ def _value_ok(v: Column, dtype: DataType) -> Column:
     if isinstance(dtype, StructType):
         checks = [kind.startswith("OBJECT")]
         for f in dtype.fields:
-            checks.append(_nullable_ok(F.try_variant_get(v, _path(f.name), "variant"), f.dataType, f.nullable))
+            checks.append(_nullable_ok(F.try_variant_get(v, _path(payload_name(f)), "variant"), f.dataType, f.nullable))
         return _all(checks)
     raise TypeError(f"unsupported type {dtype.simpleString()}")
 
@@ -111,7 +112,7 @@ def _extract(v: Column, dtype: DataType) -> Column:
     if isinstance(dtype, StructType):
         return F.when(
             v.isNotNull() & (_kind(v) != "VOID"),
-            F.struct(*[_extract(F.try_variant_get(v, _path(f.name), "variant"), f.dataType).alias(f.name)
+            F.struct(*[_extract(F.try_variant_get(v, _path(payload_name(f)), "variant"), f.dataType).alias(f.name)
                        for f in dtype.fields]),
         )
     if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
@@ -148,10 +149,10 @@ def record_check(doc: Column, payload: Column, schema: StructType) -> tuple[Colu
         ("not_object", raw_text(payload).rlike(r"^[ \t\r\n]*\{")),
     ]
     for f in schema.fields:
-        v = F.try_variant_get(obj, _path(f.name), "variant")
+        v = F.try_variant_get(obj, _path(payload_name(f)), "variant")
         if not f.nullable:
-            steps.append((f"missing:{f.name}", v.isNotNull() & (_kind(v) != "VOID")))
-        steps.append((f"type:{f.name}", _nullable_ok(v, f.dataType, f.nullable)))
+            steps.append((f"missing:{payload_name(f)}", v.isNotNull() & (_kind(v) != "VOID")))
+        steps.append((f"type:{payload_name(f)}", _nullable_ok(v, f.dataType, f.nullable)))
     # A missing field fails its type check too, so validity needs no check of its own for that.
     valid = F.coalesce(_all([c for code, c in steps if not code.startswith("missing:")]), F.lit(False))
     reason = F.coalesce(*[F.when(~F.coalesce(c, F.lit(False)), F.lit(code)) for code, c in steps])
@@ -161,5 +162,5 @@ def record_check(doc: Column, payload: Column, schema: StructType) -> tuple[Colu
 def record_values(doc: Column, schema: StructType) -> list[Column]:
     """One typed column per schema field, in schema order, read from a parsed ``_doc``."""
     obj = F.try_variant_get(doc, "$[0]", "variant")
-    return [_extract(F.try_variant_get(obj, _path(f.name), "variant"), f.dataType).alias(f.name)
+    return [_extract(F.try_variant_get(obj, _path(payload_name(f)), "variant"), f.dataType).alias(f.name)
             for f in schema.fields]

@@ -43,10 +43,9 @@ def sharded(df: DataFrame, num_shards: int = 5, shard: F.Column | None = None) -
 
 
 def windowed(df: DataFrame, window_seconds: int = 60) -> DataFrame:
-    """Add ``window`` (struct, kept for streaming aggregation), ``window_start`` and ``window_end``."""
-    return (df.withColumn("window", tumbling(F.col("publish_time"), window_seconds))
-              .withColumn("window_start", F.col("window.start"))
-              .withColumn("window_end", F.col("window.end")))
+    """Add ``window``, which takes over a stream's watermark from ``publish_time``: a stream has one event-time column."""
+    rows = df.withColumn("window", tumbling(F.col("publish_time"), window_seconds))
+    return rows.withColumn("publish_time", F.timestamp_micros(F.unix_micros("publish_time"))) if rows.isStreaming else rows
 
 
 def accepted_messages(df: DataFrame, window_seconds: int = 60, num_shards: int = 5,
@@ -60,9 +59,11 @@ def accepted_messages(df: DataFrame, window_seconds: int = 60, num_shards: int =
     rows = decoded(df.filter(F.col("publish_time").isNotNull()))
     rows = rows.select(*by, "message_id", "publish_time", "body",
                        F.octet_length("payload").cast("long").alias("payload_bytes"))
+    rows = windowed(rows, window_seconds)
     if dedup:
-        rows = one_per_message(rows, keys=(*by, "message_id"))
-    return sharded(windowed(stamped(rows), window_seconds), num_shards, shard)
+        rows = one_per_message(rows, keys=(*by, "message_id"), event_time="window")
+    rows = rows.withColumn("window_start", F.col("window.start")).withColumn("window_end", F.col("window.end"))
+    return sharded(stamped(rows), num_shards, shard)
 
 
 def line_of(shard: F.Column, time_text: F.Column, body: F.Column) -> F.Column:

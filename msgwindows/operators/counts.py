@@ -25,13 +25,13 @@ def windowed_count(rows: DataFrame, key: str = "eyeColor", value: str = "isActiv
     stream that carries a watermark on ``publish_time``.
     """
     out = output or ("active" if only_true else value)
-    sel = rows.select(*by, "message_id", "publish_time", key, value)
+    sel = rows.select(*by, "message_id", tumbling(F.col("publish_time"), window_seconds).alias("window"), key, value)
     if drop_null_key:
         sel = sel.filter(F.col(key).isNotNull())
     if dedup:
-        sel = one_per_message(sel, keys=(*by, "message_id"))
+        sel = one_per_message(sel, keys=(*by, "message_id"), event_time="window")
     measure = F.count_if(F.col(value)) if only_true else F.count(F.col(value))
-    counted = (sel.groupBy(*by, tumbling(F.col("publish_time"), window_seconds).alias("window"), key)
+    counted = (sel.groupBy(*by, "window", key)
                   .agg(measure.cast("long").alias(out)))
     return counted.select(*by, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                           key, out)

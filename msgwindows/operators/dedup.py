@@ -4,8 +4,9 @@ Redeliveries and stored copies of a message carry its payload and publish time,
 after projecting away the delivery columns they are equal rows. In batch they collapse
 in a hash aggregate over all projected columns (no sort, and map-side first, so even a
 message with very many copies sends one row per task into the shuffle). In a stream
-the deduplication keys on the message identity plus its publish time, which lets the
-watermark evict the deduplication state.
+the deduplication keys on the message identity plus its window (or its publish time), which lets the
+watermark evict the deduplication state. Where a job counts by window the key must be the window: a late
+message is then dropped once its window has closed, not as soon as it is older than the watermark.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def one_per_message(df: DataFrame, keys: tuple[str, ...] = ("subscription", "mes
     """Keep one row per message (``keys``), whatever its redeliveries and copies.
 
     ``df`` must hold only columns that are equal across a message's rows (no receipt
-    time or delivery attempt).
+    time or delivery attempt). ``event_time`` is the column with the watermark.
     """
     if not df.isStreaming:
         return df.dropDuplicates()

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..functions.avro import payload_name, with_payload_names
 from ..functions.keys import fresh_salt, is_sampled
 from ..functions.text import utc_date
 
@@ -19,9 +21,10 @@ from ..functions.text import utc_date
 TAP_PREFIX = "randomly sampled message: "
 
 
-def render_rows(df: DataFrame, fields: list[str], prefix: str = TAP_PREFIX) -> F.Column:
-    """A log line holding one JSON object of ``fields``, null ones included, behind ``prefix``."""
-    return F.concat(F.lit(prefix), F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}))
+def render_rows(struct: StructType, prefix: str = TAP_PREFIX) -> F.Column:
+    """A log line holding one JSON object of the typed row's fields under their names in payloads, null ones included."""
+    fields = [F.col(f.name).cast(with_payload_names(f.dataType)).alias(payload_name(f)) for f in struct.fields]
+    return F.concat(F.lit(prefix), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
 
 
 @dataclass

@@ -17,8 +17,6 @@ are emitted once, after they close.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..functions.avro import column_of
 from ..functions.text import printf
 from ..operators.batching import accepted_messages, grouped_lines, rejected
 from ..operators.counts import windowed_count
@@ -33,6 +32,8 @@ from ..operators.dedup import one_per_message
 from ..operators.sampling import render_rows, sample_tap
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
+from ..sinks.batches import start_batches, write_quarantine
+from ..sinks.latest import update_latest
 from ..sources.envelope import envelope
 from ..sources.typed import TypedSource, as_struct, checked, typed_source
 from ..streaming.replay import drop_heartbeat
@@ -90,7 +91,9 @@ def typed_events(source: DataFrame, schema: str | StructType, by: tuple[str, ...
 def windowed_counts_frame(source: DataFrame, schema: str | StructType, spec: CountSpec = CountSpec(),
                           watermark: str = DEFAULT_WATERMARK) -> DataFrame:
     """Job A's counts: ``by``, window_start, window_end, key and count."""
-    rows = typed_events(_prepared(source, watermark), schema, spec.by).rows
+    typed = typed_events(_prepared(source, watermark), schema, spec.by)
+    columns = {column_of(typed.schema, name): name for name in (spec.key, spec.value)}
+    rows = typed.rows.select(*spec.by, "message_id", "publish_time", *(F.col(c).alias(name) for c, name in columns.items()))
     return windowed_count(rows, key=spec.key, value=spec.value, window_seconds=spec.window_seconds, by=spec.by,
                           only_true=spec.only_true, drop_null_key=spec.drop_null_key, output=spec.output)
 
@@ -99,7 +102,7 @@ def tap_lines(rows: DataFrame, struct: StructType, by: tuple[str, ...] = ("subsc
               threshold: float = 0.1, fresh: bool = False) -> DataFrame:
     """Log lines of the sampled typed rows (one per message)."""
     tapped = sample_tap(rows, threshold, fresh).tapped
-    return tapped.select(*by, "message_id", render_rows(tapped, struct.fieldNames()).alias("line"))
+    return tapped.select(*by, "message_id", render_rows(struct).alias("line"))
 
 
 def side_outputs(source: DataFrame, schema: str | StructType, by: tuple[str, ...] = ("subscription",),
@@ -109,27 +112,17 @@ def side_outputs(source: DataFrame, schema: str | StructType, by: tuple[str, ...
     A stream yields one row per message. A batch keeps copies: each output drops its own
     after filtering, so payloads are shuffled for the few rejected messages only.
     """
-    struct = as_struct(schema)
-    keep = (*by, "message_id", "publish_time", "payload")
-    rows = _prepared(source, watermark).select(*keep)
+    rows = _prepared(source, watermark).select(*by, "message_id", "publish_time", "payload")
     if rows.isStreaming:
         rows = one_per_message(rows, keys=(*by, "message_id"))
-    out = checked(rows, struct, keep=keep)
-    reason = F.when(F.col("publish_time").isNull(), F.lit("null_publish_time")).otherwise(F.col("_reason"))
-    return out.withColumn("_reason", reason).withColumn("_valid", F.col("_valid") & F.col("publish_time").isNotNull())
+    return judged_events(rows, schema, by)
 
 
-def write_quarantine(rejected: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Keep rejected messages with their reason, as an audit record of each run.
-
-    A stream's micro-batch writes its own ``batch=<id>`` folder, which a replay of that
-    batch replaces; a batch run writes a new ``run=<id>`` folder, so reruns add a record
-    and nothing earlier is removed. Read all of them with ``recursiveFileLookup``.
-    """
-    if batch_id is None:
-        rejected.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/run={uuid.uuid4().hex}")
-    else:
-        rejected.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
+def judged_events(rows: DataFrame, schema: str | StructType, by: tuple[str, ...] = ("subscription",)) -> DataFrame:
+    """Typed rows with ``payload``, ``_valid`` and ``_reason``; a message without a publish time is not valid."""
+    out = checked(rows, schema, keep=(*by, "message_id", "publish_time", "payload"))
+    reason = F.when(F.col("publish_time").isNull(), F.lit("null_publish_time")).otherwise(F.col("_reason"))
+    return out.withColumn("_reason", reason).withColumn("_valid", F.col("_valid") & F.col("publish_time").isNotNull())
 
 
 def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outputs: Outputs,
@@ -144,7 +137,7 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
         batch.persist()
     try:
         if outputs.quarantine:
-            bad = batch.filter(~F.col("_valid")).select(*by, "message_id", "payload", F.col("_reason").alias("reason"))
+            bad = batch.filter(~F.col("_valid")).select(*by, "message_id", "publish_time", "payload", F.col("_reason").alias("reason"))
             write_quarantine(bad if cache else bad.dropDuplicates(), outputs.quarantine, batch_id)
         if outputs.tap:
             lines = tap_lines(batch.filter(F.col("_valid")), struct, by, threshold)
@@ -157,30 +150,15 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
             batch.unpersist()
 
 
-def _start_batches(stream: DataFrame, write: Callable[[DataFrame, int, str], None], checkpoint: str,
-                   trigger: dict) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``write`` with its id and the stream's folder name.
-
-    Batch ids restart at 0 with a new checkpoint. The folder is named for the query's id, which
-    lives in the checkpoint, so a restarted stream replaces its own batches and a new one none.
-    """
-    name: Future[str] = Future()
-    started = (stream.writeStream.outputMode("append")
-               .foreachBatch(lambda batch, i: write(batch, i, name.result()))
-               .option("checkpointLocation", checkpoint).trigger(**trigger).start())
-    name.set_result(f"stream={started.id}")
-    return started
-
-
 def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | StructType, outputs: Outputs,
                         spec: CountSpec = CountSpec(), per_key: bool = False, watermark: str = DEFAULT_WATERMARK,
                         tap_threshold: float = 0.1, trigger: dict | None = None) -> list[StreamingQuery]:
     """Run job A: CSV counts per window, plus quarantine and tap side outputs.
 
-    A batch source is processed at once (reruns replace the windows they write). A
-    streaming source starts two checkpointed queries: the counts into an exactly-once
-    CSV file sink, and a side query whose micro-batches write the quarantine and the
-    tap log. The started queries are returned.
+    A batch source is processed at once. A
+    streaming source starts two checkpointed queries: one writes the windows that have closed, and a
+    side query's micro-batches write the quarantine and the
+    tap log. The started queries are returned. Both ways replace the windows they write.
     """
     struct = as_struct(schema)
     counts = windowed_counts_frame(source, struct, spec, watermark)
@@ -193,12 +171,8 @@ def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | St
     if not outputs.checkpoint:
         raise ValueError("a streaming run needs a checkpoint location")
     trig = trigger or {"availableNow": True}
-    folders = csv_sink.partition_columns(spec.by, per_key)
-    counting = (csv_sink.clustered_layout(counts, spec.key, value, per_key, spec.by).writeStream
-                .format("csv").options(**csv_sink.WRITE_OPTIONS).partitionBy(*folders)
-                .option("checkpointLocation", f"{outputs.checkpoint}/counts").outputMode("append")
-                .trigger(**trig).start(outputs.result))
-    started = [counting]
+    started = [start_batches(counts, lambda batch, i, name: csv_sink.write_window_csv(batch, outputs.result, spec.key, value, per_key, spec.by),
+                             f"{outputs.checkpoint}/counts", trig)]
     if outputs.quarantine or outputs.tap:
         side = side_outputs(source, struct, spec.by, watermark)
 
@@ -207,7 +181,7 @@ def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | St
                           tap=outputs.tap and f"{outputs.tap.rstrip('/')}/{name}")
             _write_side(batch, struct, spec.by, own, batch_id, tap_threshold)
 
-        started.append(_start_batches(side, write_side, f"{outputs.checkpoint}/side", trig))
+        started.append(start_batches(side, write_side, f"{outputs.checkpoint}/side", trig))
     return started
 
 
@@ -249,16 +223,45 @@ def run_message_log(spark: SparkSession, source: DataFrame, outputs: Outputs, sp
     if not outputs.checkpoint:
         raise ValueError("a streaming run needs a checkpoint location")
     trig = trigger or {"availableNow": True}
-    started = [_start_batches(lines, lambda batch, i, name: log_sink.log_batch(batch, f"{outputs.result.rstrip('/')}/{name}", i),
+    started = [start_batches(lines, lambda batch, i, name: log_sink.log_batch(batch, f"{outputs.result.rstrip('/')}/{name}", i),
                               f"{outputs.checkpoint}/lines", trig)]
     if outputs.quarantine:
-        bad = rejected(_prepared(source, watermark), keep=(*spec.by, "message_id"))
-        started.append(bad.writeStream.format("parquet")
-                       .option("checkpointLocation", f"{outputs.checkpoint}/quarantine")
-                       .trigger(**trig).start(outputs.quarantine))
+        rows = _prepared(source, watermark).select(*spec.by, "message_id", "publish_time", "payload")
+        bad = rejected(one_per_message(rows, keys=(*spec.by, "message_id")), keep=(*spec.by, "message_id"))
+        started.append(start_batches(bad, lambda batch, i, name: write_quarantine(batch, f"{outputs.quarantine.rstrip('/')}/{name}", i),
+                                     f"{outputs.checkpoint}/quarantine", trig))
     return started
 
 
+def run_latest_records(source: DataFrame, schema: str | StructType, outputs: Outputs, keys: tuple[str, ...] = ("subscription", "id"),
+                       merge_every: int = 50, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the newest valid record of each key in a stored table (:mod:`msgwindows.sinks.latest`), from a stream.
+
+    Rejected messages go to the quarantine. The stream needs no watermark and no state: a message
+    counts however late it comes.
+    """
+    struct = as_struct(schema)
+
+    def write(batch: DataFrame, batch_id: int, name: str) -> None:
+        batch = batch.persist()
+        try:
+            valid = batch.where("_valid").select("subscription", "message_id", "publish_time", *struct.fieldNames())
+            update_latest(valid, outputs.result, keys, batch_id, name, merge_every)
+            if outputs.quarantine:
+                bad = batch.where("NOT _valid").select("subscription", "message_id", "publish_time", "payload", F.col("_reason").alias("reason"))
+                write_quarantine(bad.distinct(), f"{outputs.quarantine.rstrip('/')}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+
+    return [start_batches(judged_events(source, struct), write, outputs.checkpoint, trigger or {"availableNow": True})]
+
+
+def latest_schema(struct: StructType) -> StructType:
+    """The columns of a table that :func:`run_latest_records` keeps."""
+    columns = StructType().add("subscription", "string").add("message_id", "string").add("publish_time", "timestamp")
+    return StructType([*columns.fields, *struct.fields])
+
+
 LOG_RECORD_SCHEMA = "subscription string, message_id string, window_start timestamp, shard int, line string"
 
 

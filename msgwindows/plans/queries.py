@@ -22,17 +22,18 @@ from ..operators.batching import accepted_messages, line_of, rejected
 from ..operators.counts import daily_counts_by, distinct_people, windowed_count
 from ..operators.dedup import delivery_summary, one_per_message
 from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
-from ..operators.people import people_at_day_end
+from ..operators.people import people_at_day_end, status_periods
 from ..operators.sampling import sample_tap, tap_rates
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
+from ..sinks.latest import read_latest
 from ..sinks.tables import read_typed_table, start_typed_ingest, write_typed_table
 from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, read_capture_stream
 from ..sources.tables import read_table, registered_schema_text
 from ..sources.registry import schema_checks, schema_fields, typed_by_registered_schema
 from ..sources.typed import checked, failfast_outcome, typed_source
 from ..streaming.replay import files_per_slice, stage_replay
-from . import jobs
+from . import jobs, repairs
 
 EVENT_SCHEMA_ID = 101
 NULLABLE_EVENT_SCHEMA_ID = 102
@@ -113,7 +114,7 @@ def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, rest
     else:
         stage_replay(capture, stage, slice_seconds)
     run_once()
-    return csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60, streamed=True)
+    return csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60)
 
 
 def windowed_counts_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,8 +209,47 @@ def random_sample_tap(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample_tap(_valid_events(spark, base_dir).select("subscription", "message_id").distinct(), fresh=True).tapped
 
 
+def late_window_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups that a stream without allowed delay counted too low, with both counts; their windows are rewritten.
+
+    The stream's counts are those of messages with a delivery that was on time.
+    """
+    path = f"{workspace.run_dir(spark, 'late_window_repair')}/counts"
+    events, struct = read_table(spark, base_dir, EVENTS), _schema(spark, base_dir)
+    on_time = lateness.late_arrivals(events).where("NOT late").select("subscription", "message_id").distinct()
+    jobs.run_windowed_counts(spark, events.join(on_time, ["subscription", "message_id"], "left_semi"), struct, jobs.Outputs(path))
+    return repairs.repair_short_windows(spark, path, jobs.windowed_counts_frame(events, struct))
+
+
+def quarantine_replay_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of job A corrected by quarantined messages that fit the nullable schema."""
+    run = workspace.run_dir(spark, "quarantine_replay_counts")
+    outputs = jobs.Outputs(result=f"{run}/counts", quarantine=f"{run}/quarantine")
+    jobs.run_windowed_counts(spark, read_table(spark, base_dir, EVENTS), _schema(spark, base_dir), outputs)
+    return repairs.replay_quarantine(spark, outputs.result, outputs.quarantine, _schema(spark, base_dir, NULLABLE_EVENT_SCHEMA_ID))
+
+
+def person_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row for each period in which a person's active flag and eye colour stayed the same."""
+    return status_periods(_valid_events(spark, base_dir))
+
+
 # ------------------------------------------------------------- typed source and tables
 
+def latest_people_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each person's newest record, kept by a stream that is stopped halfway and restarted."""
+    run = workspace.run_dir(spark, "latest_people_table")
+    struct, stage = _schema(spark, base_dir), f"{run}/stage"
+    capture = _capture_columns(read_table(spark, base_dir, EVENTS))
+    outputs = jobs.Outputs(result=f"{run}/people", checkpoint=f"{run}/checkpoint", quarantine=f"{run}/quarantine")
+    half = stage_replay(capture, stage, REPLAY_SLICE_SECONDS, heartbeat=False, last_slice=0) // 2
+    for part in ({"first_slice": 1, "last_slice": half}, {"first_slice": half + 1}):
+        stage_replay(capture, stage, REPLAY_SLICE_SECONDS, heartbeat=False, **part)
+        jobs.await_all(jobs.run_latest_records(read_capture_stream(spark, stage, files_per_slice(capture)), struct, outputs, merge_every=5))
+    people = read_latest(spark, outputs.result, jobs.latest_schema(struct), ("subscription", "id"))
+    return people.select("subscription", "id", "message_id", "publish_time", *(c for c in struct.fieldNames() if c != "id"))
+
+
 def message_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw event messages projected to the envelope; null publish times are quarantined."""
     run = workspace.run_dir(spark, "message_envelope")

@@ -3,8 +3,12 @@
 Files carry a header of the key and count columns; the layout holds the subscription
 and the window start (epoch seconds), one folder per window, optionally also one per
 key. Text in folder names (the subscription, a key) is written as the hex of its UTF-8
-bytes: every exact text gets its own folder, names need no escaping on any file
-system, and the streaming file sink's log records them verbatim.
+bytes: every exact text gets its own folder and names need no escaping on any file
+system. A long text is named by its hash, and itself kept in a small table beside the data.
+
+Every write replaces whole windows, in batch runs and in a stream's micro-batches alike. So a
+rerun, a replayed micro-batch and a new stream over old messages all leave the same rows. A new
+stream must read its windows from their start: what it counts takes the place of what was there.
 
 Fields are always quoted with doubled quotes, white space is never trimmed and the
 empty string is written as ``""``, so keys with spaces, commas, quotes, newlines or
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.windows import epoch_seconds
+from .folders import keep_long_texts, matching, text_folder, with_texts
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -45,26 +50,16 @@ KEY_FOLDER = "key_hex"
 HEX_SUFFIX = "_hex"
 
 
-def hex_folder(c: F.Column) -> F.Column:
-    """Folder value for a text: ``k`` followed by the hex of its UTF-8 bytes."""
-    return F.concat(F.lit("k"), F.hex(F.encode(c, "UTF-8")))
-
-
-def from_hex_folder(c: F.Column) -> F.Column:
-    return F.decode(F.unhex(F.substring(c, 2, 1 << 30)), "UTF-8")
-
-
 def csv_layout(counts: DataFrame, key: str, value: str, per_key: bool = False,
                by: tuple[str, ...] = ("subscription",)) -> DataFrame:
     """Columns in file order (key, value) followed by the folder columns.
 
-    A per-key folder is named by the hex UTF-8 bytes of the key, so every exact key text
-    (including the empty string) gets its own folder while the key itself stays in the file.
+    Every exact key text (including the empty string) gets its own per-key folder while the key itself stays in the file.
     """
-    folders = [hex_folder(F.col(b)).alias(b + HEX_SUFFIX) for b in by]
+    folders = [text_folder(F.col(b)).alias(b + HEX_SUFFIX) for b in by]
     folders.append(epoch_seconds(F.col("window_start")).alias(WINDOW_FOLDER))
     if per_key:
-        folders.append(hex_folder(F.col(key)).alias(KEY_FOLDER))
+        folders.append(text_folder(F.col(key)).alias(KEY_FOLDER))
     return counts.select(key, value, *folders)
 
 
@@ -86,11 +81,15 @@ def clustered_layout(counts: DataFrame, key: str, value: str, per_key: bool = Fa
 
 def write_window_csv(counts: DataFrame, path: str, key: str, value: str, per_key: bool = False,
                      by: tuple[str, ...] = ("subscription",)) -> None:
-    """Batch write; rerunning replaces the windows written, leaving others untouched."""
-    folders = partition_columns(by, per_key)
-    laid = clustered_layout(counts, key, value, per_key, by)
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .options(**WRITE_OPTIONS).partitionBy(*folders).csv(path))
+    """Write whole windows in place of those with the same start; other windows stay untouched."""
+    counts = counts.persist()
+    try:
+        keep_long_texts(counts, path, by)
+        laid = clustered_layout(counts, key, value, per_key, by)
+        (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .options(**WRITE_OPTIONS).partitionBy(*partition_columns(by, per_key)).csv(path))
+    finally:
+        counts.unpersist()
 
 
 @contextmanager
@@ -111,25 +110,25 @@ def listing_parallelism(spark: SparkSession):
 
 
 def read_window_csv(spark: SparkSession, path: str, key: str, value: str, per_key: bool = False,
-                    by: tuple[str, ...] = ("subscription",), window_seconds: int | None = None,
-                    streamed: bool = False) -> DataFrame:
+                    by: tuple[str, ...] = ("subscription",), window_seconds: int | None = None) -> DataFrame:
     """Read the files back with subscription and window start taken from the layout.
 
     Only the files' own columns are declared; folder columns come from partition
-    discovery. Output of the streaming file sink (``streamed``) is read from its root,
-    whose log lists the committed files. Batch output is read through a glob over the
+    discovery. The files are read through a glob over the
     folder levels, so the many window folders are listed by a parallel job instead of
-    one by one.
+    one by one. A folder without any window gives no rows.
     """
-    reader = spark.read.schema(f"`{key}` string, `{value}` bigint").options(**READ_OPTIONS)
-    if streamed:
-        df = reader.csv(path)
+    folders = partition_columns(by, per_key)
+    schema = f"`{key}` string, `{value}` bigint"
+    if not matching(spark, path, (f"/{folders[0]}=*",)):
+        df = spark.createDataFrame([], f"{schema}, {', '.join(f'{c} string' for c in folders)}")
     else:
-        levels = len(partition_columns(by, per_key))
+        reader = spark.read.schema(schema).options(**READ_OPTIONS).option("basePath", path)
         with listing_parallelism(spark):
-            df = reader.option("basePath", path).csv(path.rstrip("/") + "/*" * levels)
+            df = reader.csv("/".join([path.rstrip("/"), *(f"{c}=*" for c in folders)]))
+    df = with_texts(df, path, {b: b + HEX_SUFFIX for b in by})
     start = F.timestamp_seconds(F.col(WINDOW_FOLDER).cast("long"))
-    cols = [*[from_hex_folder(F.col(b + HEX_SUFFIX)).alias(b) for b in by], start.alias("window_start")]
+    cols = [*by, start.alias("window_start")]
     if window_seconds:
         cols.append(F.timestamp_seconds(F.col(WINDOW_FOLDER).cast("long") + F.lit(window_seconds)).alias("window_end"))
     return df.select(*cols, key, value)

@@ -16,7 +16,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+
 from ..shipping import ship_with_tasks
+from .folders import complete_folders
 
 ship_with_tasks(__name__)
 
@@ -37,14 +39,6 @@ def emit_info_records(df: DataFrame, column: str = "line", logger_name: str = LO
     df.select(column).foreachPartition(lambda rows: _emit(rows, column, logger_name))
 
 
-def _complete_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders at ``path`` and up to two levels below it whose write has finished."""
-    jvm = spark._jvm
-    patterns = [jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}{level}/_SUCCESS") for level in ("", "/*", "/*/*")]
-    system = patterns[0].getFileSystem(spark._jsc.hadoopConfiguration())
-    return [str(mark.getPath().getParent()) for pattern in patterns for mark in system.globStatus(pattern) or []]
-
-
 def write_durable_log(df: DataFrame, path: str, batch_id: int | None = None) -> str:
     """Write records as JSON lines and return the folder that holds them.
 
@@ -56,7 +50,7 @@ def write_durable_log(df: DataFrame, path: str, batch_id: int | None = None) ->
         folder = f"{path.rstrip('/')}/batch={int(batch_id)}"
         df.write.mode("overwrite").json(folder)
         return folder
-    if _complete_folders(df.sparkSession, path):
+    if complete_folders(df.sparkSession, path):
         raise FileExistsError(f"the log is already complete: {path}")
     folder = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
     df.write.json(folder)
@@ -65,7 +59,7 @@ def write_durable_log(df: DataFrame, path: str, batch_id: int | None = None) ->
 
 def read_durable_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the durable log back, one row per record."""
-    folders = _complete_folders(spark, path)
+    folders = complete_folders(spark, path)
     return spark.read.schema(schema).json(folders) if folders else spark.createDataFrame([], schema)
 
 

@@ -1,10 +1,11 @@
 """The typed event table: one row per valid message, partitioned by publish date.
 
 Batch backfills overwrite only the dates they write, so rerunning over the same input
-leaves the same rows. Continuous ingest appends through Spark's exactly-once file sink;
-redeliveries and stored copies arriving within the watermark are dropped by streaming
-deduplication, and later ones fall behind the watermark and are dropped as late, so no
-message is written twice.
+leaves the same rows. Continuous ingest gives each micro-batch a folder of its own in every date, which
+a replay replaces. Redeliveries and stored copies arriving within the watermark are dropped by
+streaming deduplication, and later ones fall behind the watermark and are dropped as late. A stream
+with a new checkpoint, which may read old messages again, leaves out those that other streams
+have written. So no message is written twice or lost.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql.types import DateType, StructType
 
 from ..functions.text import utc_date
 from ..streaming.replay import drop_heartbeat
+from .batches import start_batches, write_quarantine
+from .folders import matching
 
 TYPED_TABLE_KEYS = ("subscription", "message_id")
 PARTITION = "publish_date"
@@ -50,6 +53,8 @@ def read_typed_table(spark: SparkSession, path: str, struct: StructType) -> Data
     for f in struct.fields:
         schema = schema.add(f.name, f.dataType, f.nullable)
     schema = schema.add(PARTITION, DateType())
+    if not matching(spark, path, (f"/{PARTITION}=*",)):
+        return spark.createDataFrame([], schema).select("subscription", "message_id", "publish_time", PARTITION, *struct.fieldNames())
     df = spark.read.schema(schema).parquet(path)
     return df.select("subscription", "message_id", "publish_time", PARTITION, *struct.fieldNames())
 
@@ -64,10 +69,26 @@ def start_typed_ingest(stream: DataFrame, struct: StructType, path: str, checkpo
     prepared = drop_heartbeat(stream.withWatermark("publish_time", watermark))
     unique = prepared.dropDuplicates(["subscription", "message_id", "publish_time"])
     src = typed_events(unique, struct)
-    started = [table_layout(src.rows, struct.fieldNames()).writeStream.format("parquet")
-               .partitionBy(PARTITION).option("checkpointLocation", f"{checkpoint}/table")
-               .outputMode("append").trigger(**trig).start(path)]
+    started = [start_batches(table_layout(src.rows, struct.fieldNames()), lambda batch, i, name: _append(batch, path, i, name),
+                             f"{checkpoint}/table", trig)]
     if quarantine:
-        started.append(src.quarantine.writeStream.format("parquet")
-                       .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trig).start(quarantine))
+        started.append(start_batches(src.quarantine, lambda batch, i, name: write_quarantine(batch, f"{quarantine.rstrip('/')}/{name}", i),
+                                     f"{checkpoint}/quarantine", trig))
     return started
+
+
+def _append(batch: DataFrame, path: str, batch_id: int, name: str) -> None:
+    """Write one micro-batch to its own folders, without the messages that other streams have written."""
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        dates = [r[0] for r in batch.select(F.col(PARTITION).cast("string")).distinct().collect()]
+        others = [f for f in matching(spark, path, tuple(f"/{PARTITION}={d}/stream=*" for d in dates)) if not f.endswith(f"/{name}")] if dates else []
+        new = batch
+        if others:
+            written = spark.read.schema("subscription string, message_id string").option("basePath", path).parquet(*others)
+            new = batch.join(written.select("subscription", "message_id"), ["subscription", "message_id"], "left_anti").select(batch.columns)
+        (new.withColumn("stream", F.lit(name.removeprefix("stream="))).withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION, "stream", "batch").parquet(path))
+    finally:
+        batch.unpersist()

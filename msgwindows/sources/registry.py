@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from ..functions import jsoncheck
-from ..functions.avro import UnsupportedSchema, avro_to_struct, check_schema_text, spark_type_name
+from ..functions.avro import UnsupportedSchema, avro_to_struct, check_schema_text, payload_name, spark_type_name
 from ..shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,7 +40,7 @@ def _field_lists(texts: pd.Series) -> pd.Series:
             struct = avro_to_struct(text)
         except UnsupportedSchema:
             return []
-        return [{"position": i + 1, "name": f.name, "spark_type": spark_type_name(f.dataType),
+        return [{"position": i + 1, "name": payload_name(f), "spark_type": spark_type_name(f.dataType),
                  "nullable": f.nullable} for i, f in enumerate(struct.fields)]
     return pd.Series([fields(t) for t in texts])
 

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from msgwindows.functions.avro import UnsupportedSchema, avro_to_struct, check_schema_text, spark_type_name
+from msgwindows.functions.avro import UnsupportedSchema, avro_to_struct, check_schema_text, payload_name, spark_type_name
 
 
 def record(*fields, **extra):
@@ -48,5 +48,6 @@ def test_rejected_schemas(text):
 
 def test_case_distinct_names_are_kept():
     struct = avro_to_struct(record(("id", "string"), ("Id", "string")))
-    assert struct.fieldNames() == ["id", "Id"]
+    assert [payload_name(f) for f in struct.fields] == ["id", "Id"]
+    assert struct.fieldNames() == ["id", "Id_2"]  # Spark does not tell columns apart by case
     assert check_schema_text(record(("id", "string"))) == (True, None)

@@ -42,8 +42,7 @@ def test_windowed_counts_stream_equals_batch_after_restart(spark, odd, scratch):
     stage = f"{scratch}/stage"
     replay_in_two_runs(msgs, stage, lambda: jobs.await_all(
         jobs.run_windowed_counts(spark, read_capture_stream(spark, stage), struct, outputs)))
-    streamed = csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60,
-                                        streamed=True)
+    streamed = csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", window_seconds=60)
     batch = jobs.windowed_counts_frame(msgs, struct)
     assert Counter(streamed.collect()) == Counter(batch.collect())
     tapped = spark.read.schema("subscription string, message_id string, line string") \
@@ -89,5 +88,42 @@ def test_late_rows_drop_one_batch_behind_the_watermark(spark, scratch):
     jobs.await_all(jobs.run_windowed_counts(spark, read_capture_stream(spark, stage), SMALL_SCHEMA, outputs,
                                             watermark="0 seconds"))
     got = {r.window_start.second + 60 * r.window_start.minute: r.isActive for r in
-           csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive", streamed=True).collect()}
+           csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive").collect()}
     assert got == {0: 3, 60: 1, 120: 2}
+
+
+def staged(spark, stage, batches):
+    """One file for each batch of made-up messages, given as (id, publish second), all with the same valid payload."""
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    for i, messages in enumerate(batches):
+        rows = [(name, "s" * 300, base + dt.timedelta(seconds=s), base + dt.timedelta(days=i), 1, None,
+                 json.dumps({"eyeColor": "blue", "isActive": True}).encode()) for name, s in messages]
+        spark.createDataFrame(rows, CAPTURE_SCHEMA).coalesce(1).write.mode("append").parquet(stage)
+
+
+def test_messages_count_until_their_window_has_closed(spark, scratch):
+    staged(spark, f"{scratch}/stage", [[("a", 600), ("b", 3000)], [("c", 3500)], [("d", 30)], [("e", 3590), ("a", 600)], [("f", 20_000)], [("g", 40_000)]])
+    outputs = jobs.Outputs(result=f"{scratch}/counts", checkpoint=f"{scratch}/ckpt")
+    jobs.await_all(jobs.run_windowed_counts(spark, read_capture_stream(spark, f"{scratch}/stage"), SMALL_SCHEMA, outputs,
+                                            jobs.CountSpec(window_seconds=3600), watermark="0 seconds"))
+    found = csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive").collect()
+    assert {r.window_start.hour: r.isActive for r in found} == {0: 5, 5: 1}
+    assert {r.subscription for r in found} == {"s" * 300}
+
+
+def test_a_new_checkpoint_on_old_folders_loses_and_repeats_nothing(spark, scratch):
+    struct = avro_to_struct(SMALL_SCHEMA)
+    staged(spark, f"{scratch}/stage", [[("a", 10), ("b", 70)], [("c", 50_000)], [("d", 100_000)]])
+    bad = [("x", "s", dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 1, 9, tzinfo=UTC), n, None, b"\xff") for n in (1, 2)]  # made up: not UTF-8, delivered twice
+    spark.createDataFrame(bad, CAPTURE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/texts")
+    for checkpoint in ("first", "second"):
+        outputs = jobs.Outputs(result=f"{scratch}/counts", checkpoint=f"{scratch}/{checkpoint}/counts")
+        jobs.await_all(jobs.run_windowed_counts(spark, read_capture_stream(spark, f"{scratch}/stage"), SMALL_SCHEMA, outputs))
+        jobs.await_all(start_typed_ingest(read_capture_stream(spark, f"{scratch}/stage"), struct, f"{scratch}/table", f"{scratch}/{checkpoint}/table"))
+        logged = jobs.Outputs(result=f"{scratch}/log", checkpoint=f"{scratch}/{checkpoint}/log", quarantine=f"{scratch}/quarantine")
+        jobs.await_all(jobs.run_message_log(spark, read_capture_stream(spark, f"{scratch}/texts"), logged))
+        assert csv_sink.read_window_csv(spark, outputs.result, "eyeColor", "isActive").count() == 3
+        assert sorted(r.message_id for r in read_typed_table(spark, f"{scratch}/table", struct).collect()) == ["a", "b", "c", "d"]
+        kept = spark.read.option("recursiveFileLookup", "true").parquet(logged.quarantine)
+        assert kept.count() == {"first": 1, "second": 2}[checkpoint]  # one record for each stream
+        staged(spark, f"{scratch}/stage", [[]])
