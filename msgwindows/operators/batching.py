@@ -97,16 +97,16 @@ def flatten_batches(batches: DataFrame, by: tuple[str, ...] = ("subscription",))
                        line_of(F.col("shard"), F.col("publish_time_text"), F.col("message_body")).alias("line"))
 
 
-def grouped_lines(messages: DataFrame, by: tuple[str, ...] = ("subscription",)) -> DataFrame:
+def grouped_lines(messages: DataFrame, by: tuple[str, ...] = ("subscription",), gather: bool = False) -> DataFrame:
     """One line per message, formatted from the message's window-and-shard batch.
 
     In a stream the batches are windowed state: each batch is collected per window and
     shard and emitted once, after its window closes, then flattened into lines. In a
     batch run every window is already closed and a line depends only on its own
     message, so lines are formatted directly: no shuffle gathers a batch into one task,
-    and a hot window or shard cannot become a straggler.
+    and a hot window or shard cannot become a straggler. ``gather`` builds the batches there too.
     """
-    if messages.isStreaming:
+    if messages.isStreaming or gather:
         return flatten_batches(window_shard_batches(messages, by, with_ids=True), by)
     return messages.select(*by, "message_id", "window_start", "shard",
                            line_of(F.col("shard"), F.col("publish_time_text"), F.col("body")).alias("line"))

@@ -35,6 +35,7 @@ from ..sinks import log as log_sink
 from ..sinks.batches import start_batches, write_quarantine
 from ..sinks.latest import update_latest
 from ..sources.envelope import envelope
+from ..sources.json_feed import PUSH_REQUEST, feed_capture
 from ..sources.typed import TypedSource, as_struct, checked, typed_source
 from ..streaming.replay import drop_heartbeat
 
@@ -57,12 +58,16 @@ class CountSpec:
 
 @dataclass
 class LogSpec:
-    """How job B batches and formats: window length, shard count and printf template."""
+    """How job B batches and formats: window length, shard count and printf template.
+
+    ``gather`` makes a batch run collect each window and shard before formatting, as a stream does.
+    """
 
     window_seconds: int = 60
     num_shards: int = 5
     template: str = DEFAULT_TEMPLATE
     by: tuple[str, ...] = ("subscription",)
+    gather: bool = False
 
 
 @dataclass
@@ -190,7 +195,7 @@ def message_log_frame(source: DataFrame, spec: LogSpec = LogSpec(), watermark: s
     """Job B's lines: ``by``, message_id, window_start, shard, line."""
     messages = accepted_messages(_prepared(source, watermark), spec.window_seconds, spec.num_shards, spec.by,
                                  shard=shard)
-    lines = grouped_lines(messages, spec.by)
+    lines = grouped_lines(messages, spec.by, spec.gather)
     if spec.template != DEFAULT_TEMPLATE:
         lines = lines.withColumn("line", printf(spec.template, F.col("line")))
     return lines
@@ -274,3 +279,18 @@ def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for started queries (e.g. ``availableNow`` runs) and surface their errors."""
     for q in queries:
         q.awaitTermination()
+
+
+def run_feed_log(spark: SparkSession, requests: DataFrame, outputs: Outputs, spec: LogSpec = LogSpec(), fields: dict[str, str] = PUSH_REQUEST,
+                 watermark: str = DEFAULT_WATERMARK, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Run job B on a stream of JSON requests, whose ``fields`` say where each column is.
+
+    Requests that cannot be mapped go to the quarantine as they are, beside the messages that job B rejects.
+    """
+    capture, trig = feed_capture(requests, fields), trigger or {"availableNow": True}
+    started = run_message_log(spark, capture.where("request IS NULL").drop("request"), outputs, spec, watermark, trig)
+    if outputs.quarantine:
+        unread = capture.where("request IS NOT NULL").select("subscription", "message_id", F.encode("request", "UTF-8").alias("payload"), F.lit("unmapped").alias("reason"))
+        started.append(start_batches(unread, lambda batch, i, name: write_quarantine(batch, f"{outputs.quarantine.rstrip('/')}/{name}", i),
+                                     f"{outputs.checkpoint}/unmapped", trig))
+    return started

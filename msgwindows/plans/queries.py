@@ -21,22 +21,24 @@ from ..operators import batching, lateness, monitoring
 from ..operators.batching import accepted_messages, line_of, rejected
 from ..operators.counts import daily_counts_by, distinct_people, windowed_count
 from ..operators.dedup import delivery_summary, one_per_message
-from ..operators.launches import MESSAGE_LOG, launch_options as parse_launches
+from ..operators.launches import MESSAGE_LOG, WINDOWED_COUNTS, launch_options as parse_launches
 from ..operators.people import people_at_day_end, status_periods
 from ..operators.sampling import sample_tap, tap_rates
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
 from ..sinks.latest import read_latest
 from ..sinks.tables import read_typed_table, start_typed_ingest, write_typed_table
+from ..sources.by_schema import schema_fit
 from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, read_capture_stream
 from ..sources.tables import read_table, registered_schema_text
 from ..sources.registry import schema_checks, schema_fields, typed_by_registered_schema
 from ..sources.typed import checked, failfast_outcome, typed_source
 from ..streaming.replay import files_per_slice, stage_replay
-from . import jobs, repairs
+from . import jobs, launches, repairs
 
 EVENT_SCHEMA_ID = 101
 NULLABLE_EVENT_SCHEMA_ID = 102
+EVENT_SUBJECT = "people-events-value"
 EVENTS = "event_messages"
 TEXTS = "text_messages"
 # Replays deliver the capture in two-day slices of receipt time, one micro-batch each.
@@ -234,6 +236,41 @@ def person_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_periods(_valid_events(spark, base_dir))
 
 
+def _counting_launches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid windowed_counts launches with the registered schema that their schema file stands for.
+
+    ``schemas/event-v2.avsc`` is version 2 of the subject of the event schemas.
+    """
+    requests = parse_launches(read_table(spark, base_dir, "job_launches")).where((F.col("job") == WINDOWED_COUNTS) & F.col("valid"))
+    version = F.regexp_extract("avro_schema_file", r"^schemas/event-v(\d+)\.avsc$", 1).try_cast("int").alias("version")
+    registry = read_table(spark, base_dir, "avro_schemas").where(F.col("subject") == EVENT_SUBJECT)
+    schemas = registry.groupBy("version").agg(F.max("schema_id").alias("schema_id"))
+    runs = requests.select("launch_id", F.col("source").alias("subscription"), "csv_output_location", version)
+    return runs.join(schemas, "version").drop("version")
+
+
+def windowed_counts_per_launch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job A once per valid windowed_counts launch, with its subscription, schema and CSV location."""
+    counts = launches.run_launches(spark, read_table(spark, base_dir, EVENTS), _counting_launches(spark, base_dir),
+                                   read_table(spark, base_dir, "avro_schemas"), workspace.run_dir(spark, "windowed_counts_per_launch"))
+    columns = "launch_id bigint, window_start timestamp, window_end timestamp, eyeColor string, isActive bigint"
+    return spark.createDataFrame([], columns) if counts is None else counts.drop("subscription")
+
+
+def tap_log_per_launch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log lines that job A's tap writes for each valid windowed_counts launch, read back."""
+    runs, path = _counting_launches(spark, base_dir), f"{workspace.run_dir(spark, 'tap_log_per_launch')}/tap"
+    rows = launches.launched_rows(read_table(spark, base_dir, EVENTS), runs, read_table(spark, base_dir, "avro_schemas"))
+    if rows is not None:
+        log_sink.log_batch(launches.launch_tap(rows, runs), path)
+    return log_sink.read_durable_log(spark, path, "launch_id bigint, message_id string, line string")
+
+
+def schema_fit_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each subscription's messages are valid under each registered schema."""
+    return schema_fit(read_table(spark, base_dir, EVENTS), read_table(spark, base_dir, "avro_schemas"))
+
+
 # ------------------------------------------------------------- typed source and tables
 
 def latest_people_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -429,7 +466,7 @@ def printf_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def message_log_custom_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job B with ten-minute windows, 64 shards and a template with a literal percent sign."""
     run = workspace.run_dir(spark, "message_log_custom_settings")
-    spec = jobs.LogSpec(window_seconds=600, num_shards=64, template="job-b 100%% | %s")
+    spec = jobs.LogSpec(window_seconds=600, num_shards=64, template="job-b 100%% | %s", gather=True)
     jobs.run_message_log(spark, read_table(spark, base_dir, TEXTS), jobs.Outputs(f"{run}/log", quarantine=f"{run}/quarantine"), spec)
     return jobs.read_message_log(spark, f"{run}/log")
 
@@ -464,8 +501,8 @@ def message_log_per_launch(spark: SparkSession, base_dir: str) -> DataFrame:
     Each launch's windows use its own length. Messages of other subscriptions are left out
     before anything is shuffled; rejected ones go to a quarantine.
     """
-    launches = parse_launches(read_table(spark, base_dir, "job_launches"))
-    runs = launches.filter((F.col("job") == MESSAGE_LOG) & F.col("valid")) \
+    requests = parse_launches(read_table(spark, base_dir, "job_launches"))
+    runs = requests.filter((F.col("job") == MESSAGE_LOG) & F.col("valid")) \
                    .select("launch_id", F.col("source").alias("subscription"), "window_seconds")
     texts = read_table(spark, base_dir, TEXTS).join(runs.select("subscription").distinct(), "subscription", "left_semi")
     jobs.write_quarantine(rejected(texts).dropDuplicates(), f"{workspace.run_dir(spark, 'message_log_per_launch')}/quarantine")
