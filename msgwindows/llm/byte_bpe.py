@@ -19,15 +19,19 @@ PIECE = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WS}\p{{L}}\p{{N}}
 _CHUNK = re.compile(rf" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 
 
+def tokens_by_rank(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id in a rank file; all that decoding needs."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 class ByteBpe:
-    """Encoder and decoder for a rank file: one base64 token and its rank (which is its id) on each line."""
+    """Encoder for a rank file: one base64 token and its rank (which is its id) on each line."""
 
     def __init__(self, rank_file: bytes):
         import numpy as np
         import regex
 
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        ranks = {token: rank for rank, token in tokens_by_rank(rank_file).items()}
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self._pairs = PairTable((a, b, rank) for token, rank in ranks.items() for cut in range(1, len(token))
                                 if (a := ranks.get(token[:cut])) is not None and (b := ranks.get(token[cut:])) is not None)
@@ -77,7 +81,10 @@ def decoded(ids: Column, ranks) -> Column:
     def decode(rows):
         import pyarrow as pa
 
-        tokens = on_worker(ranks, ByteBpe).tokens
+        held = ranks.value
+        if "tokens" not in held:
+            held["tokens"] = tokens_by_rank(held["content"])
+        tokens = held["tokens"]
         return pa.array([b"".join([tokens[i] for i in row]) for row in _lists(rows)], pa.binary())
 
     return decode(ids)

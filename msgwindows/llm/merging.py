@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable
 MATRIX_CELLS = 1 << 20
 #: Distinct chunks whose ids a Python worker remembers; beyond that it starts afresh, so memory stays bounded.
 REMEMBERED_CHUNKS = 400_000
+#: Pieces of more bytes than this are merged one by one.
+LONG_PIECE = 1_000
 _NONE = (1 << 31) - 1
 
 
@@ -64,7 +66,11 @@ class PairTable:
         order, at = sorted(range(len(pieces)), key=lambda i: len(pieces[i])), 0
         while at < len(order):
             shortest, end = len(pieces[order[at]]), at
-            while end < len(order) and (end == at or (size := len(pieces[order[end]])) <= shortest + shortest // 4
+            if shortest > LONG_PIECE:
+                result[order[at]] = self._merge_long(pieces[order[at]], first_ids)
+                at += 1
+                continue
+            while end < len(order) and (end == at or (size := len(pieces[order[end]])) <= min(LONG_PIECE, shortest + shortest // 4)
                                         and (end - at) * size < MATRIX_CELLS):
                 end += 1
             self._merge_bucket([pieces[i] for i in order[at:end]], order[at:end], first_ids, result)
@@ -96,6 +102,33 @@ class PairTable:
             ranks[rows, at] = self.merged(ids[rows, at], ids[rows, at + 1])
             sizes = sizes - 1
 
+    def _merge_long(self, piece: bytes, first_ids: Callable) -> bytes:
+        """The ids of one long piece; each round merges every pair of the lowest rank, from left to right.
+
+        Where a merge gives rise to a pair of still lower rank, that pair comes before the merges to the right of it.
+        """
+        import numpy as np
+
+        ids = first_ids(np.frombuffer(piece, np.uint8)[None], np.array([len(piece)]))[0].astype(np.int32)
+        ranks = self.merged(ids[:-1], ids[1:])
+        while len(ranks) and (best := ranks.min()) != _NONE:
+            at = np.flatnonzero(ranks == best)
+            each = np.arange(len(at))
+            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, each, 0))
+            at = at[(each - run) % 2 == 0]  # of overlapping pairs the left one merges
+            new = np.full(len(at), best, np.int32)
+            left = np.where(np.diff(at, prepend=-2) == 2, new, ids[np.maximum(at - 1, 0)])
+            right = ids[np.minimum(at + 2, len(ids) - 1)]
+            lower = (self.merged(left, new) < best) & (at > 0) | (self.merged(new, right) < best) & (at + 2 < len(ids))
+            if lower.any():
+                at = at[:lower.argmax() + 1]
+            ids[at] = best
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at)
+            at = at - np.arange(len(at))
+            for pair in at[at > 0] - 1, at[at < len(ranks)]:
+                ranks[pair] = self.merged(ids[pair], ids[pair + 1])
+        return ids.tobytes()
+
 
 def _without(matrix, rows, columns):
     """The matrix without one cell of each row."""

@@ -80,29 +80,100 @@ def compact_windows(values, width: int) -> list[tuple[int, int, int]]:
     return [w for w in result if w[2] - w[0] + 1 >= width]
 
 
-def _windows(docs: DataFrame, functions: int, width: int) -> DataFrame:
-    """Every document's compact windows under each min-hash function; ``key`` is the function and the lowest shingle."""
+def _slices(parts: int, rows: int = 1_000):
+    """A function over batches of documents that deals their shingle hashes out to ``parts`` parts.
 
-    def windows(batches: Iterator) -> Iterator:
+    One row for each part and slice of ``rows`` documents: the hashes, their places in the slice, and (in one
+    row of each slice) the documents' ids and ends. Blocks of numbers travel much cheaper than a row for each shingle.
+    """
+
+    def dealt(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                part = batch.slice(at, 1_000)
-                hashes, ends = shingle_hashes(part.column("text"))
-                rows, ids, start = [[np.empty(0, np.int64)] * 6], part.column("doc_id").to_numpy(zero_copy_only=False), 0
-                orders = [mixed(hashes, f) for f in range(functions)]
-                for doc_id, end in zip(ids, ends):
-                    for function, order in enumerate(orders):
-                        if found := compact_windows(order[start:end], width):
-                            left, low, right = np.array(found).T
-                            rows.append([order[start + low].view(np.int64), np.full(len(low), doc_id), np.full(len(low), function), left, low, right])
-                    start = end
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*rows), ("i8", "i8", "i1", "i4", "i4", "i4"))],
-                                                 ["key", "doc_id", "function", "left", "low", "right"])
-
-    return docs.select("doc_id", "text").mapInArrow(windows, "key long, doc_id long, function byte, left int, low int, right int")
+            for at in range(0, batch.num_rows, rows):
+                some = batch.slice(at, rows)
+                hashes, ends = shingle_hashes(some.column("text"))
+                ids = some.column("doc_id").to_numpy()
+                part = (hashes >> np.uint64(16)) % np.uint64(parts)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(1, parts))
+                places = [p.astype("<u4") for p in np.split(order, cuts)]
+                columns = [[int(ids[0])] * parts, range(parts), [hashes[p].tobytes() for p in places], [p.tobytes() for p in places],
+                           [np.concatenate([ids, ends]).tobytes(), *[None] * (parts - 1)]]
+                types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slice", "part", "hashes", "places", "docs"])
+
+    return dealt
+
+
+def _only_repeated(rows):
+    """The blocks of one part without the hashes that occur nowhere else."""
+    import numpy as np
+
+    hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(len(hashes), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    cuts = np.cumsum([len(h) // 8 for h in rows["hashes"]])[:-1]
+    rows["places"] = [np.frombuffer(p, "<u4")[keep].tobytes() for p, keep in zip(rows["places"], np.split(again, cuts))]
+    rows["hashes"] = [h[keep].tobytes() for h, keep in zip(np.split(hashes, cuts), np.split(again, cuts))]
+    return rows
+
+
+def repeated_regions(again, ends, width: int, least: float) -> Iterator[tuple[int, int, int]]:
+    """(text, first, end) of the regions in which stretches of ``width`` shingles can have their like in another text.
+
+    ``again`` tells which shingles of the texts, one after another, occur elsewhere; a stretch needs a share of ``least``.
+    """
+    import numpy as np
+
+    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    if len(text) < width:
+        return
+    known = np.append(0, np.cumsum(again))
+    starts = np.flatnonzero((known[width:] - known[:-width] >= least * width) & (text[width - 1:] == text[:len(text) - width + 1]))
+    open_ends = np.zeros(len(text) + 1, np.int64)
+    np.add.at(open_ends, starts, 1)
+    np.add.at(open_ends, starts + width, -1)
+    inside = np.where(np.cumsum(open_ends[:-1]) > 0, text, -1)
+    edges = np.append(np.append(0, np.flatnonzero(np.diff(inside)) + 1), len(text))
+    for first, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        if inside[first] >= 0:
+            yield int(inside[first]), first, end
+
+
+def _windows(docs: DataFrame, functions: int, width: int, least: float, words: int) -> DataFrame:
+    """Every document's compact windows under each min-hash function; ``key`` is the function and the lowest shingle.
+
+    Only regions made of shingles that occur more than once are looked at. A text that shares no more than
+    a phrase with others has none, so a phrase that very many texts share brings none of them together.
+    """
+
+    def windows(rows):
+        import numpy as np
+        import pandas as pd
+
+        ids, ends = np.frombuffer(rows["docs"].dropna().iloc[0], np.int64).reshape(2, -1)
+        places, found = np.frombuffer(b"".join(rows["places"]), "<u4"), [np.empty((6, 0), np.int64)]
+        hashes, again = np.zeros(ends[-1], np.uint64), np.zeros(ends[-1], bool)
+        hashes[places], again[places] = np.frombuffer(b"".join(rows["hashes"]), np.uint64), True
+        orders = [np.where(again, mixed(hashes, f), ~np.uint64(0)) for f in range(functions)]
+        begins = np.append(0, ends)
+        for text, first, end in repeated_regions(again, ends, width, least):
+            for function, order in enumerate(orders):
+                if some := compact_windows(order[first:end], width):
+                    left, low, right = np.array(some).T + first
+                    one = np.array([order[low].view(np.int64), np.full(len(low), ids[text]), np.full(len(low), function), *(np.array([left, low, right]) - begins[text])])
+                    found.append(one[:, again[low]])
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["key", "doc_id", "function", "left", "low", "right"])
+
+    parts = max(1, -(-words // 4_000_000))
+    dealt = docs.select("doc_id", "text").mapInArrow(_slices(parts), "slice long, part int, hashes binary, places binary, docs binary")
+    repeated = dealt.groupBy("part").applyInPandas(_only_repeated, dealt.schema)
+    return repeated.groupBy("slice").applyInPandas(windows, "key long, doc_id long, function byte, left int, low int, right int")
 
 
 def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, int]]:
@@ -225,11 +296,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least: float = 0.8
     One row per passage: ``doc_id``, ``start_word`` (from 0), ``n_words`` and ``first_id``, a
     document with a smaller id that has it. Passages have at least ``least_words`` words and a
     Jaccard similarity of ``least`` over five-word shingles; passages of one document may overlap.
-    ``doc_id`` must be unique; null, empty and short texts give no rows, and repetition within a
+    ``doc_id`` must be unique; rows without one and null, empty and short texts give no rows, and repetition within a
     document does not count.
 
-    Documents with equal texts collapse to their smallest id, and each copy is one passage. For
-    the others, each min-hash function turns a text into a few compact windows. A window first
+    Documents with equal texts collapse to their smallest id, and each copy is one passage. In
+    the others, only regions of shingles that occur elsewhere can hold passages; a phrase that
+    very many documents share makes no such region. Each min-hash function turns a region into a few compact windows. A window first
     meets the first document with the same lowest shingle, so a passage in very many documents
     gives one row for each, never all pairs. Windows whose lowest shingle lies in no passage yet
     then meet a sample of its other holders, sixteen times as many in each round, until none is
@@ -238,13 +310,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least: float = 0.8
     width = least_words - SHINGLE + 1
     texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.crc32(F.col("text").cast("binary")).alias("check"),
                         F.size(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")).alias("n_words"))
-    texts = stored(texts.where(F.col("n_words") >= least_words), "passages")
+    texts = stored(texts.where((F.col("n_words") >= least_words) & F.col("doc_id").isNotNull()), "passages")
     firsts = texts.groupBy("hash", "check", "n_words").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     copies = (texts.join(firsts.where("copies > 1"), ["hash", "check", "n_words"]).where("doc_id <> first_id")
               .select("doc_id", F.lit(0).cast("long").alias("start_word"), F.col("n_words").cast("long").alias("n_words"), "first_id"))
     copies = stored(copies, "passages")
-    own = docs.join(copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text")
-    windows = stored(_windows(own, functions, width), "passages")
+    own = docs.where("doc_id IS NOT NULL").join(copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text")
+    words = texts.agg(F.sum("n_words")).first()[0] or 0
+    windows = stored(_windows(own, functions, width, least, words), "passages")
     holders = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("holders"))
     shared = stored(windows.join(holders.where("last_id > first_id").drop("last_id"), "key"), "passages")
     text = docs.select("doc_id", "text")

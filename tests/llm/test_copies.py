@@ -155,3 +155,15 @@ def test_vectors_of_other_lengths_do_not_hide_links(spark):
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(rows, width=1e9).collect()}  # one bucket for all
     assert found == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (0, 4)}
+
+
+def test_a_phrase_of_many_texts_brings_none_together(spark):
+    draw = random.Random(15)
+    some = lambda n: ["".join(draw.choice("abcdefghij") for _ in range(7)) for _ in range(n)]
+    phrase, passage = some(30), some(70)
+    texts = [some(60) + phrase + some(60) for _ in range(300)] + [some(20) + phrase + passage, passage[:30] + ["changed"] + passage[31:] + some(40) + phrase]
+    docs = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(texts)), (None, " ".join(texts[0]))], "doc_id long, text string")
+    sizes = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts[:300])], "doc_id long, text string")
+    assert passages._windows(sizes, 4, 46, 0.8, 45_000).count() == 0
+    found = passages.repeated_passages(docs).collect()
+    assert [(r.doc_id, r.first_id, r.start_word, r.n_words) for r in found] == [(301, 300, 0, 70)]

@@ -103,3 +103,24 @@ def test_rollup_adds_signed_changes_once(spark, scratch, folder):
 def test_crc_of_ids_is_that_of_their_bytes(docs, folder):
     row = packed_windows(docs, f"{folder}/word_bpe_49k.json").select("ids", F.crc32("ids").alias("crc")).first()
     assert row.crc == zlib.crc32(bytes(row.ids)) and Counter([len(row.ids) % 4]) == {0: 1}
+
+
+def test_long_runs_of_letters_match_the_library(folder):
+    import random
+
+    import pyarrow as pa
+    import tiktoken
+
+    from msgwindows.llm.word_bpe import WordBpe
+
+    with open(f"{folder}/byte_bpe_multi_50k.tiktoken", "rb") as file:
+        raw = file.read()
+    library = tiktoken.Encoding("test", pat_str=r"\S+|\s+", mergeable_ranks={t: r for r, t in byte_bpe.tokens_by_rank(raw).items()}, special_tokens={})
+    draw = random.Random(1)
+    texts = ["".join(draw.choice(letters) for _ in range(draw.randint(1_001, 3_000))) for letters in ("ab", "aaab", "the", "etaoinshrdlu", "éàüß") * 8]
+    texts += [("abcab" * 900)[:n] for n in (1_000, 1_001, 4_000)]
+    ids, ends = byte_bpe.ByteBpe(raw).encode(pa.array(texts))
+    assert ids.tolist() == [i for t in texts for i in library.encode_ordinary(t)]
+    with open(f"{folder}/word_bpe_49k.json", "rb") as file:
+        ids, ends = WordBpe(file.read()).encode(pa.array(texts))
+    assert ids.tolist() == [i for some in word_ids(folder, texts) for i in some]
