@@ -60,16 +60,7 @@ def encoded(text: Column, ranks) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts):
-        import numpy as np
-        import pyarrow as pa
-
-        bpe, found, ends = on_worker(ranks, ByteBpe), [], [np.zeros(1, np.int64)]
-        for at in range(0, len(texts), 4_000):
-            ids, stops = bpe.encode(texts.slice(at, 4_000))
-            found.append(ids)
-            ends.append(ends[-1][-1] + stops)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()),
-                                        pa.array(np.concatenate(found or [np.empty(0, np.int32)])))
+        return _id_lists(texts, on_worker(ranks, ByteBpe))
 
     return encode.asNondeterministic()(text)  # so that Spark never runs it once more for each use of the ids
 
@@ -79,19 +70,53 @@ def decoded(ids: Column, ranks) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows):
+        return _bytes_of(rows, _tokens(ranks))
+
+    return decode(ids)
+
+
+def round_trip(text: Column, ranks) -> Column:
+    """``ids`` and ``bytes``: a text's token ids as :func:`encoded` gives them, and what they decode to.
+
+    Both come from one Python worker, which needs half the memory of two.
+    """
+
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def both(texts):
         import pyarrow as pa
 
-        held = ranks.value
-        if "tokens" not in held:
-            held["tokens"] = tokens_by_rank(held["content"])
-        tokens = held["tokens"]
-        return pa.array([b"".join([tokens[i] for i in row]) for row in _lists(rows)], pa.binary())
+        ids = _id_lists(texts, on_worker(ranks, ByteBpe))
+        return pa.StructArray.from_arrays([ids, _bytes_of(ids, _tokens(ranks))], ["ids", "bytes"])
+
+    return both.asNondeterministic()(text)
+
+
+def _id_lists(texts, bpe: ByteBpe, rows: int = 500):
+    """The ids of each text as an Arrow list array, found for ``rows`` texts at a time."""
+    import numpy as np
+    import pyarrow as pa
+
+    found, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for at in range(0, len(texts), rows):
+        ids, stops = bpe.encode(texts.slice(at, rows))
+        found.append(ids)
+        ends.append(ends[-1][-1] + stops)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(found)))
+
+
+def _tokens(ranks) -> dict[int, bytes]:
+    held = ranks.value
+    if "tokens" not in held:
+        held["tokens"] = tokens_by_rank(held["content"])
+    return held["tokens"]
 
-    return decode(ids)
 
+def _bytes_of(rows, tokens: dict[int, bytes]):
+    """The bytes of each row of an Arrow list array of ids."""
+    import pyarrow as pa
 
-def _lists(rows):
-    """The rows of an Arrow list array as Python lists, one at a time."""
+    found = []
     for at in range(len(rows)):
-        row = rows[at].values
-        yield [] if row is None else row.to_numpy(zero_copy_only=False).tolist()
+        ids = rows[at].values
+        found.append(b"" if ids is None else b"".join([tokens[i] for i in ids.to_numpy(zero_copy_only=False).tolist()]))
+    return pa.array(found, pa.binary())

@@ -231,11 +231,14 @@ def shared_stretches(one, other, width: int, least: float) -> list[tuple[int, in
         if len(runs) and ends[runs[-1]] - starts[runs[0]] + 1 >= width:
             whole = int(starts[runs[0]]), int(ends[runs[-1]])
             result += [whole] if likeness(*whole)[0] else parts(starts[runs], ends[runs])
-    return sorted(result + [s for s in _unchanged(one, other, width) if not any(a <= s[0] and s[1] <= b for a, b in result)])
+    return sorted(result + [s for s in _unchanged(one, other, width, result) if not any(a <= s[0] and s[1] <= b for a, b in result)])
 
 
-def _unchanged(one, other, width: int) -> Iterator[tuple[int, int]]:
-    """First and last index of the stretches of at least ``width`` hashes that ``other`` holds in the same order."""
+def _unchanged(one, other, width: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """First and last index of the stretches of at least ``width`` hashes that ``other`` holds in the same order.
+
+    Stretches inside a ``known`` one are left out.
+    """
     import numpy as np
 
     def joined(hashes):
@@ -248,7 +251,7 @@ def _unchanged(one, other, width: int) -> Iterator[tuple[int, int]]:
     here, there = joined(one), joined(other)
     held = np.flatnonzero(np.diff(np.concatenate([[False], np.isin(here, there), [False]])))
     for start, stop in zip(held[::2].tolist(), held[1::2].tolist()):
-        while start < stop:
+        while start < stop and not any(a <= start and stop + width - 2 <= b for a, b in known):
             places, end = np.flatnonzero(there == here[start]), start + 1
             while end < stop:
                 following = places[places + 1 < len(there)] + 1
@@ -261,19 +264,28 @@ def _unchanged(one, other, width: int) -> Iterator[tuple[int, int]]:
 
 
 def _verified(hits: DataFrame, width: int, enough: int, least: float) -> DataFrame:
-    """The passages of each pair of documents whose windows of enough functions overlap, found by comparing the texts."""
+    """The passages of each pair of documents whose windows of enough functions overlap, found by comparing the texts.
+
+    Pairs come sorted by document. Windows whose lowest shingle lies in a passage that an earlier pair has shown need no further pair.
+    """
 
     def verify(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
+        at, spans = None, []
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
+                doc_id = batch.column("doc_id")[row].as_py()
+                if doc_id != at:
+                    at, spans = doc_id, []
+                windows = [w for w in batch.column("windows")[row].as_py() if not any(a <= w["low"] <= b for a, b in spans)]
+                if len({w["function"] for w in windows}) < enough:
+                    continue
                 texts = pa.concat_arrays([batch.column(c).slice(row, 1) for c in ("text", "first_text")])
                 hashes, (middle, _) = shingle_hashes(texts)
                 one, other = hashes[:middle], hashes[middle:]
-                windows = batch.column("windows")[row].as_py()
                 votes = np.zeros(len(one), np.int8)
                 for function in {w["function"] for w in windows}:
                     covered = np.zeros(len(one), bool)
@@ -282,8 +294,9 @@ def _verified(hits: DataFrame, width: int, enough: int, least: float) -> DataFra
                             covered[w["left"]:w["right"] + 1] = True
                     votes += covered
                 if votes.max() >= enough:
-                    rows += [(batch.column("doc_id")[row].as_py(), start, end - start + SHINGLE, batch.column("first_id")[row].as_py())
-                             for start, end in shared_stretches(one, other, width, least)]
+                    found = shared_stretches(one, other, width, least)
+                    spans += found
+                    rows += [(doc_id, start, end - start + SHINGLE, batch.column("first_id")[row].as_py()) for start, end in found]
             columns = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start_word", "n_words", "first_id"])
 
@@ -324,7 +337,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least: float = 0.8
 
     def compared(pairs: DataFrame) -> DataFrame:
         both = pairs.join(text, "doc_id").join(text.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
-        spread = both.repartition(pairs.count() // 100 + 1, "doc_id", "first_id")  # few rows, but each takes long
+        spread = both.repartition(pairs.count() // 100 + 1, "doc_id").sortWithinPartitions("doc_id", "first_id")  # few rows, but each takes long
         return stored(_verified(spread, width, enough, least), "passages")
 
     waiting = shared.where("doc_id > first_id")
@@ -347,7 +360,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least: float = 0.8
 
 def _pairs(met: DataFrame, enough: int) -> DataFrame:
     """The pairs of documents in ``met`` that windows of ``enough`` functions name, with these windows."""
-    pairs = met.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("function", "left", "right")).alias("windows"),
+    pairs = met.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("function", "left", "low", "right")).alias("windows"),
                                                   F.count("*").alias("n_windows"), F.count_distinct("function").alias("functions"))
     return pairs.where(F.col("functions") >= enough).drop("functions")
 

@@ -59,10 +59,10 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes they decode to."""
     ranks = share_file(spark, _vocabulary("byte_bpe_multi_50k.tiktoken"))
-    ids = read_table(spark, base_dir, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    both = read_table(spark, base_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("both"))
+    return both.select("doc_id", "both.*").select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                      F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ _FIRST_NAMES = {
     ("male", "cyrillic"): "Антон Борис Глеб Денис Егор Иван Максим Олег",
 }
 _SYLLABLES = {"latin": "ba be ca da do fe ga ha ka la le lo ma mi na ne no pa ra ri ro sa se ta to va ve wi",
-              "cyrillic": "ба ва га да ди ка ко ла ли ма ми на но па ра ро са та то фе"}
+              "cyrillic": "ба ва га да ди ка ко ла ли ма ми на но па ра ро са та то фе",
+              "greek": "βα γα δα ζα κα κο λα λι μα μι να νο πα ρα ρο σα τα το φα χα"}
 
 
 def _kind(value: Column) -> Column:
@@ -43,10 +44,9 @@ def _kind(value: Column) -> Column:
 
 
 def _canonical(kind: Column, value: Column) -> Column:
-    """What two mentions of the same entity have in common: no separators, no country code, no title, no capitals."""
+    """What two mentions of the same entity have in common: no separators, no country code, no capitals."""
     digits = F.regexp_replace(value, r"\D", "")
-    return (F.when(kind.isin("card", "ssn"), digits).when(kind == "phone", F.right(digits, F.lit(10)))
-            .when(kind == "name", F.lower(F.regexp_replace(value, r"^\S+ ", ""))).otherwise(F.lower(value)))
+    return (F.when(kind.isin("card", "ssn"), digits).when(kind == "phone", F.right(digits, F.lit(10))).otherwise(F.lower(value)))
 
 
 def _pick(seed: Column, at: Column | int, many: int) -> Column:
@@ -69,31 +69,45 @@ def _respelled(value: Column, seed: Column, digits: str, letters: str) -> Column
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
-def _renamed(value: Column, key: str, attempt: Column) -> Column:
-    """A titled name with new names of the title's gender in the same script; equal parts get equal names."""
-    parts = F.split(value, " ")
-    script = F.when(F.element_at(parts, -1).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(value.rlike(f"^(?:{_TITLES['female']})[. ]"), "female").otherwise("male")
+def _name(value: Column, kind: Column, seed: Column, attempt: Column) -> Column:
+    """A new surname or first name in the script of the old one.
 
-    def one(part: Column, at: Column) -> Column:
-        seed = F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), F.lower(part), attempt), 256)
-        result = part
-        for kind in _SYLLABLES:
-            syllables = F.split(F.lit(_SYLLABLES[kind]), " ")
-            last = F.initcap(F.concat(*(F.get(syllables, _pick(seed, i, len(_SYLLABLES[kind].split()))) for i in range(4))))
-            first = F.lit(None).cast("string")
-            for sex in _TITLES:
-                names = _FIRST_NAMES[sex, kind].split()
-                first = F.when(gender == sex, F.get(F.split(F.lit(" ".join(names)), " "), _pick(seed, 9, len(names)))).otherwise(first)
-            result = F.when((at > 0) & (script == kind), F.when(at == F.size(parts) - 1, last).otherwise(first)).otherwise(result)
-        return result
+    First names fit the gender at the first attempts. All others are made of syllables, one more with each attempt, so that names never run out.
+    """
+    result = F.lit(None).cast("string")
+    for script, pattern in (("latin", ""), ("greek", r"\p{IsGreek}"), ("cyrillic", r"\p{IsCyrillic}")):
+        syllables = F.split(F.lit(_SYLLABLES[script]), " ")
+        many = len(_SYLLABLES[script].split())
+        new = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.get(syllables, _pick(seed, i, many))), ""))
+        for gender in _TITLES:
+            if names := _FIRST_NAMES.get((gender, script), "").split():
+                usual = F.get(F.split(F.lit(" ".join(names)), " "), _pick(seed, 9, len(names)))
+                new = F.when((kind == f"{gender} name") & (attempt < 3), usual).otherwise(new)
+        result = F.when(value.rlike(pattern), new).otherwise(result)
+    return result
+
+
+def _parts(value: Column) -> Column:
+    """What of a mention is replaced on its own: ``kind``, ``value`` and the ``lead`` that stays before it.
+
+    A name has its surname and, if there is one, its first name; so a surname is replaced alike whoever bears it.
+    A number whose check digit is wrong is no card and stays (kind ``kept``).
+    """
+    def part(kind, text, lead):
+        return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), text.alias("value"), lead.alias("lead"))
 
-    return F.array_join(F.transform(parts, one), " ")
+    kind, words = _kind(value), F.split(value, " ")
+    gender = F.when(value.rlike(f"^(?:{_TITLES['female']})[. ]"), "female name").otherwise("male name")
+    title = F.concat(F.get(words, F.lit(0)), F.lit(" "))
+    full = F.array(part(gender, F.get(words, F.lit(1)), title), part("surname", F.get(words, F.lit(2)), F.lit(" ")))
+    named = F.when(F.size(words) > 2, full).otherwise(F.array(part("surname", F.get(words, F.lit(1)), title)))
+    number = (kind == "card") & ~F.call_function("luhn_check", F.regexp_replace(value, r"\D", ""))
+    return (F.when(kind == "name", named).when(number, F.array(part("kept", F.lit(""), value)))
+            .otherwise(F.array(part(kind, value, F.lit("")))))
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
+def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     """The replacement of one mention, drawn from the secret ``key``, the entity and the attempt's number."""
-    kind = _kind(value)
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, _canonical(kind, value), attempt), 256)
     ten, letters = "0123456789", "abcdefghijklmnopqrstuvwxyz"
     country = F.regexp_extract(value, r"^(\+?\d{1,3}[ .-]?)(?=\(|\d{3}[ .-])", 1)
@@ -104,25 +118,24 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
                                              F.lit(".example")))
             .when(kind == "secret", _respelled(value, seed, ten, "abcdef"))
             .when(kind == "address", F.array_join(parts, "."))
-            .when(kind == "name", _renamed(value, key, attempt))
+            .when(kind.endswith("name"), _name(value, kind, seed, attempt))
             .when(kind == "phone", F.concat(F.when(F.length(F.regexp_replace(value, r"\D", "")) > 10, country).otherwise(""),
                                             _respelled(F.when(F.length(F.regexp_replace(value, r"\D", "")) > 10, F.substring(value, F.length(country) + 1, F.length(value))).otherwise(value), seed, ten, letters)))
             .otherwise(F.concat(F.substring(value, 1, 1), _respelled(F.substring(value, F.lit(2), F.length(value)), seed, ten, letters))))
 
 
 def assigned_surrogates(mentions: DataFrame, key: str) -> DataFrame:
-    """``value`` and ``new``: the surrogate of every distinct mention in ``mentions`` (``value``).
+    """``kind``, ``value`` and ``new``: the surrogate of every distinct mention in ``mentions`` (``kind``, ``value``).
 
     Mentions of one entity get the same draw. A draw that another entity has too, or that is
     itself an entity of the table, is repeated with the next attempt's number until none collides.
     """
-    kind = _kind(F.col("value"))
-    values = stored(mentions.distinct().withColumn("kind", kind)
+    values = stored(mentions.distinct()
                     .withColumn("entity", F.concat_ws("|", "kind", _canonical(F.col("kind"), F.col("value")))), "surrogates")
     real = values.select("entity").distinct()
     open_, free, attempt = values.groupBy("entity").agg(F.min("kind").alias("kind"), F.min("value").alias("value")), None, 0
     while True:
-        new = surrogate(F.col("value"), key, F.lit(attempt))
+        new = surrogate(F.col("kind"), F.col("value"), key, F.lit(attempt))
         drawn = stored(open_.withColumn("draw", F.concat_ws("|", "kind", _canonical(F.col("kind"), new))), "surrogates")
         taken = real.select(F.col("entity").alias("draw"))
         taken = taken if free is None else taken.union(free.select("draw"))
@@ -131,17 +144,17 @@ def assigned_surrogates(mentions: DataFrame, key: str) -> DataFrame:
         free = stored(won if free is None else free.union(won), "surrogates")
         open_ = drawn.drop("draw").join(free, "entity", "left_anti")
         if open_.isEmpty():
-            return values.join(free, "entity").select("value", surrogate(F.col("value"), key, F.col("attempt")).alias("new"))
+            return values.join(free, "entity").select("kind", "value", surrogate(F.col("kind"), F.col("value"), key, F.col("attempt")).alias("new"))
         attempt += 1
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``n_replaced``.
 
-    Finds e-mail addresses, IP addresses, phone, card and social security numbers, secret keys
+    Finds e-mail addresses, IP addresses, phone and social security numbers, card numbers with a right check digit, secret keys
     and names after a title. An entity has one surrogate throughout the table, whatever the
     spelling of its mentions, and no two entities share one or get one that is itself an entity of
-    the table. Surrogates depend on ``key``, which must be kept secret, and on these checks. Texts
+    the table. Surnames and first names are entities of their own. Surrogates depend on ``key``, which must be kept secret, and on these checks. Texts
     without personal data, null and empty ones included, stay as they are. One row for each input
     row; other columns are untouched, except that a column ``n_replaced`` is replaced.
 
@@ -152,11 +165,15 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     private = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     marked = stored(docs.where(private).select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
                                                F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")), "surrogates")
-    mentions = marked.select("row", F.posexplode("found").alias("at", "value"))
-    new = assigned_surrogates(mentions.select("value"), key)
-    per_row = mentions.join(new, "value").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("new"))
+    each = marked.select("row", F.posexplode("found").alias("at", "mention")).select("row", "at", F.posexplode(_parts(F.col("mention"))).alias("part", "one"))
+    mentions = each.select("row", "at", "part", "one.*")
+    new = assigned_surrogates(mentions.where("kind <> 'kept'").select("kind", "value"), key)
+    replacement = F.struct("at", "part", F.concat("lead", F.coalesce("new", F.lit(""))).alias("new"))
+    per_row = mentions.join(new, ["kind", "value"], "left").groupBy("row").agg(
+        F.array_sort(F.collect_list(replacement)).alias("new"), F.count_if(F.expr("part = 0 AND kind <> 'kept'")).cast("int").alias("n_replaced"))
     between = F.split("doc.text", ANY, -1)
-    text = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size("new")), F.col("new.new"), lambda part, value: F.concat(part, value)), ""), F.element_at(between, -1))
+    pieces = F.transform("new", lambda one: F.concat(F.when(one["part"] == 0, F.get(between, one["at"])).otherwise(""), one["new"]))
+    text = F.concat(F.array_join(pieces, ""), F.element_at(between, -1))
     replaced = marked.join(per_row, "row").select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns),
-                                                  F.size("new").alias("n_replaced"))
+                                                  "n_replaced")
     return docs.where(~private).withColumn("n_replaced", F.lit(0)).unionByName(replaced)

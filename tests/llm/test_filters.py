@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from msgwindows.llm import quality
+from msgwindows.llm import quality, surrogates
 from msgwindows.llm.queries import URL_RULES
 from msgwindows.llm.surrogates import with_surrogates
 from msgwindows.llm.toxicity import judged_toxicity
@@ -68,6 +68,23 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert new[texts[8]].text == texts[8]
 
 
+def test_surnames_stay_together_and_never_run_out(spark, monkeypatch):
+    # all of these people and numbers are made up for the test
+    monkeypatch.setattr(surrogates, "_SYLLABLES", {script: "βα γα" if script == "greek" else "ba be" for script in surrogates._SYLLABLES})
+    first = ["A" + "".join("abcdefghij"[int(d)] for d in str(i)) for i in range(60)]
+    texts = [f"Mr {name} Smith" for name in first] + ["Ms Smith and Mr Jones", "Mr Παππας", "at 1700000000000 and 1234567890123456, order 2024010112345678"]
+    texts += [f"Mr Smi{name.lower()}" for name in first[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r for r in with_surrogates(docs, "key").collect()}
+    smith, = {new[i].text.split()[2] for i in range(60)}
+    assert len({new[i].text.split()[1] for i in range(60)}) == 60
+    assert new[60].text.split()[1] == smith != "Smith" and new[60].n_replaced == 2
+    assert re.fullmatch(r"Mr [Α-Ω][α-ω]+", new[61].text) and new[61].text != texts[61]
+    assert new[62].text == texts[62] and new[62].n_replaced == 0
+    assert len({new[i].text for i in range(63, 83)} | {f"Mr {smith}"}) == 21
+    assert with_surrogates(docs.limit(0), "key").count() == 0
+
+
 def test_longest_rule_decides_urls(spark):
     urls = {"https://a.example.org/es/4": "block", "http://example.org/en/17?x=/": "block", "x://EXAMPLE.org/en/2": "allow", "http://b.com/fr/": "allow",
             "http://b.com/de/#a": "block", "http://notexample.org/es/": "allow"}

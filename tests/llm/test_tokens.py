@@ -54,6 +54,8 @@ def test_byte_bpe_matches_the_library_and_decodes(spark, docs, texts, folder):
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
         assert bytes(row.bytes) == text.encode()
+    both = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), shared).alias("both")).collect()
+    assert all(r.both.ids == library.encode_ordinary(texts[r.doc_id] or "") and bytes(r.both.bytes) == (texts[r.doc_id] or "").encode() for r in both)
 
 
 def test_packed_pieces_hold_every_token_once(docs, texts, folder):
