@@ -83,7 +83,7 @@ def compact_windows(values, width: int) -> list[tuple[int, int, int]]:
 def _slices(parts: int, rows: int = 1_000):
     """A function over batches of documents that deals their shingle hashes out to ``parts`` parts.
 
-    One row for each part and slice of ``rows`` documents: the hashes, their places in the slice, and (in one
+    One row for each part and slice of ``rows`` documents: the hashes, their places and texts in the slice, and (in one
     row of each slice) the documents' ids and ends. Blocks of numbers travel much cheaper than a row for each shingle.
     """
 
@@ -100,25 +100,29 @@ def _slices(parts: int, rows: int = 1_000):
                 order = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[order], np.arange(1, parts))
                 places = [p.astype("<u4") for p in np.split(order, cuts)]
-                columns = [[int(ids[0])] * parts, range(parts), [hashes[p].tobytes() for p in places], [p.tobytes() for p in places],
+                text = np.repeat(np.arange(len(ids), dtype="<u2"), np.diff(ends, prepend=0))
+                columns = [[int(ids[0])] * parts, range(parts), [hashes[p].tobytes() for p in places], [p.tobytes() for p in places], [text[p].tobytes() for p in places],
                            [np.concatenate([ids, ends]).tobytes(), *[None] * (parts - 1)]]
-                types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slice", "part", "hashes", "places", "docs"])
+                types = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slice", "part", "hashes", "places", "texts", "docs"])
 
     return dealt
 
 
 def _only_repeated(rows):
-    """The blocks of one part without the hashes that occur nowhere else."""
+    """The blocks of one part without the hashes that occur in no other text."""
     import numpy as np
 
     hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
+    sizes = np.array([len(h) // 8 for h in rows["hashes"]])
+    text = np.repeat(np.arange(len(sizes)) << 16, sizes) | np.frombuffer(b"".join(rows["texts"]), "<u2")  # rises from row to row
+    order, cuts = np.argsort(hashes, kind="stable"), np.cumsum(sizes)[:-1]
+    first = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order[:1]] ^ np.uint64(1)))  # of each run of equal hashes
+    last = np.append(first[1:], len(order)) - 1
     again = np.zeros(len(hashes), bool)
-    again[order[1:][same]] = again[order[:-1][same]] = True
-    cuts = np.cumsum([len(h) // 8 for h in rows["hashes"]])[:-1]
+    again[order] = np.repeat(text[order[first]] != text[order[last]], last - first + 1)
     rows["places"] = [np.frombuffer(p, "<u4")[keep].tobytes() for p, keep in zip(rows["places"], np.split(again, cuts))]
+    rows["texts"] = None
     rows["hashes"] = [h[keep].tobytes() for h, keep in zip(np.split(hashes, cuts), np.split(again, cuts))]
     return rows
 
@@ -171,7 +175,7 @@ def _windows(docs: DataFrame, functions: int, width: int, least: float, words: i
         return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["key", "doc_id", "function", "left", "low", "right"])
 
     parts = max(1, -(-words // 4_000_000))
-    dealt = docs.select("doc_id", "text").mapInArrow(_slices(parts), "slice long, part int, hashes binary, places binary, docs binary")
+    dealt = docs.select("doc_id", "text").mapInArrow(_slices(parts), "slice long, part int, hashes binary, places binary, texts binary, docs binary")
     repeated = dealt.groupBy("part").applyInPandas(_only_repeated, dealt.schema)
     return repeated.groupBy("slice").applyInPandas(windows, "key long, doc_id long, function byte, left int, low int, right int")
 
