@@ -3,7 +3,8 @@
 ``windowed_counts`` (job A) reads captured event messages of one subscription, counts
 non-null isActive per 60-second window and eyeColor, and writes CSV per window.
 ``message_log`` (job B) batches text messages per window and shard and writes one log
-line per message. Captures are parquet folders of the broker envelope; ``--stream``
+line per message. ``log_search`` finds the text messages that hold a text and shows what the same
+device logged around them, as JSON lines. Captures are parquet folders of the broker envelope; ``--stream``
 reads them as a stream (new files are picked up as they land) with a checkpoint;
 ``--available_now`` processes what has landed and stops, for scheduled incremental runs.
 Of other flags, ``--conf key=value`` and ``--conf=key=value`` become Spark settings.
@@ -56,6 +57,7 @@ def _source(spark: SparkSession, path: str, subscription: str, stream: bool):
 
 def main(argv: list[str] | None = None) -> int:
     from .functions.windows import window_seconds_from_minutes
+    from .operators.search import search_log
     from .plans import jobs
 
     parser = argparse.ArgumentParser(prog="msgwindows")
@@ -71,8 +73,14 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--num_shards", type=int, default=5, help="batches that each window is split into")
     b.add_argument("--template", default=jobs.DEFAULT_TEMPLATE, help="printf template of each line")
     b.add_argument("--log_output_location", required=True, help="folder of the durable log")
-    for p in (a, b):
+    c = sub.add_parser("log_search")
+    c.add_argument("--input_subscription", required=True, help="subscription whose messages are searched")
+    c.add_argument("--text", required=True, help="text to look for, in any letter case")
+    c.add_argument("--context", type=int, default=3, help="messages of the same device to show before and after a hit")
+    c.add_argument("--output_location", required=True, help="new folder for the messages found")
+    for p in (a, b, c):
         p.add_argument("--source_path", required=True, help="parquet folder of captured messages")
+    for p in (a, b):
         p.add_argument("--checkpoint_location", help="checkpoint folder; required with --stream")
         p.add_argument("--quarantine_location", help="folder for rejected messages")
         p.add_argument("--stream", action="store_true", help="process as a continuous stream")
@@ -80,6 +88,10 @@ def main(argv: list[str] | None = None) -> int:
                        help="with --stream: process the files that have landed, then stop (resume next run)")
     args, extra = parser.parse_known_args(argv)
     spark = _session(extra)
+    if args.job == "log_search":
+        texts = _source(spark, args.source_path, args.input_subscription, stream=False)
+        search_log(texts, args.text, args.context).write.json(args.output_location)
+        return 0
     trigger = None
     if args.stream:
         trigger = {"availableNow": True} if args.available_now else {"processingTime": "1 minute"}

@@ -24,6 +24,8 @@ from ..operators.dedup import delivery_summary, one_per_message
 from ..operators.launches import MESSAGE_LOG, WINDOWED_COUNTS, launch_options as parse_launches
 from ..operators.people import people_at_day_end, status_periods
 from ..operators.sampling import sample_tap, tap_rates
+from ..operators.search import search_log
+from ..operators.sessions import read_device_sessions, start_device_sessions
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
 from ..sinks.latest import read_latest
@@ -31,6 +33,7 @@ from ..sinks.tables import read_typed_table, start_typed_ingest, write_typed_tab
 from ..sources.by_schema import schema_fit
 from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, read_capture_stream
 from ..sources.tables import read_table, registered_schema_text
+from ..sources.schema_draft import drafted_fields, drafted_schemas
 from ..sources.registry import schema_checks, schema_fields, typed_by_registered_schema
 from ..sources.typed import checked, failfast_outcome, typed_source
 from ..streaming.replay import files_per_slice, stage_replay
@@ -271,6 +274,13 @@ def schema_fit_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_fit(read_table(spark, base_dir, EVENTS), read_table(spark, base_dir, "avro_schemas"))
 
 
+def avro_schema_from_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields that each subscription's messages have, with their types; the Avro schemas made of them are stored."""
+    fields = workspace.stored(drafted_fields(read_table(spark, base_dir, EVENTS)), "avro_schema_from_messages/fields")
+    workspace.stored(drafted_schemas(fields), "avro_schema_from_messages/schemas")
+    return fields
+
+
 # ------------------------------------------------------------- typed source and tables
 
 def latest_people_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -471,6 +481,25 @@ def message_log_custom_settings(spark: SparkSession, base_dir: str) -> DataFrame
     return jobs.read_message_log(spark, f"{run}/log")
 
 
+def message_log_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text messages that mention an error, with the three that the same device logged before and after."""
+    found = search_log(read_table(spark, base_dir, TEXTS), "error", context=3)
+    return found.select("subscription", "message_id", "device", "publish_time", "hit", "line")
+
+
+def device_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which each device kept logging, from a stream that is stopped halfway and restarted."""
+    run = workspace.run_dir(spark, "device_sessions_stream")
+    capture, stage = _capture_columns(read_table(spark, base_dir, TEXTS)), f"{run}/stage"
+    half = stage_replay(capture, stage, REPLAY_SLICE_SECONDS, heartbeat=False, last_slice=0) // 2
+    stage_replay(capture, stage, REPLAY_SLICE_SECONDS, first_slice=1, last_slice=half, heartbeat=False)
+    for rest in (False, True):
+        if rest:
+            stage_replay(capture, stage, REPLAY_SLICE_SECONDS, first_slice=half + 1)
+        start_device_sessions(read_capture_stream(spark, stage, files_per_slice(capture)), f"{run}/sessions", f"{run}/checkpoint").awaitTermination()
+    return read_device_sessions(spark, f"{run}/sessions")
+
+
 def largest_window_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 window-and-shard batches with most messages (capacity check)."""
     return monitoring.largest_batches(accepted_messages(read_table(spark, base_dir, TEXTS)))
