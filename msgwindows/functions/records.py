@@ -42,12 +42,14 @@ def _refused(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def json_object(payload: bytes | None) -> dict | None:
-    """The one strict JSON object that the payload holds, or None."""
+def json_object(payload: bytes | None, parse_float=None, in_array: bool = False) -> dict | None:
+    """The one strict JSON object that the payload holds, or None. With ``in_array`` it may stand alone in an array."""
     try:
-        found = json.loads(payload.decode("utf-8"), object_pairs_hook=_unique, parse_constant=_refused)
+        found = json.loads(payload.decode("utf-8"), object_pairs_hook=_unique, parse_constant=_refused, parse_float=parse_float)
     except (ValueError, AttributeError, RecursionError):
         return None
+    if in_array and isinstance(found, list) and len(found) == 1:
+        found = found[0]
     return found if isinstance(found, dict) else None
 
 

@@ -29,7 +29,7 @@ from ..operators.sessions import read_device_sessions, start_device_sessions
 from ..sinks import csv as csv_sink
 from ..sinks import log as log_sink
 from ..sinks.latest import read_latest
-from ..sinks.tables import read_typed_table, start_typed_ingest, write_typed_table
+from ..sinks.tables import add_typed_rows, read_typed_table, start_typed_ingest, write_typed_table
 from ..sources.by_schema import schema_fit
 from ..sources.envelope import CAPTURE_SCHEMA, envelope, null_time_quarantine, read_capture_stream
 from ..sources.tables import read_table, registered_schema_text
@@ -234,6 +234,16 @@ def quarantine_replay_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return repairs.replay_quarantine(spark, outputs.result, outputs.quarantine, _schema(spark, base_dir, NULLABLE_EVENT_SCHEMA_ID))
 
 
+def quarantine_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected event messages that could be mended without loss, with their values; the typed table holds them too."""
+    run, struct = workspace.run_dir(spark, "quarantine_repair"), _schema(spark, base_dir)
+    events = read_table(spark, base_dir, EVENTS)
+    add_typed_rows(one_per_message(jobs.typed_events(events, struct).rows), f"{run}/table", "capture")
+    judged = jobs.judged_events(events, struct).where("NOT _valid")
+    jobs.write_quarantine(judged.select("subscription", "message_id", "publish_time", "payload", F.col("_reason").alias("reason")).distinct(), f"{run}/quarantine")
+    return repairs.repair_quarantine(spark, f"{run}/table", f"{run}/quarantine", struct)
+
+
 def person_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row for each period in which a person's active flag and eye colour stayed the same."""
     return status_periods(_valid_events(spark, base_dir))

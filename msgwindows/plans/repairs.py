@@ -1,6 +1,6 @@
-"""Correcting published window counts without counting anything twice.
+"""Correcting what was published or rejected without counting or storing anything twice.
 
-Both repairs write whole windows and keep their other groups. They can stop anywhere and run again.
+Repairs of counts write whole windows and keep their other groups. All repairs can stop anywhere and run again.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ..functions.avro import column_of
+from ..functions.coercion import repaired_json
 from ..functions.windows import tumbling
 from ..sinks.csv import read_window_csv, write_window_csv
 from ..sinks.folders import complete_folders
+from ..sinks.tables import add_typed_rows
 from ..workspace import stored
 from .jobs import CountSpec, judged_events
 
@@ -88,3 +90,29 @@ def _finish(spark: SparkSession, counts: str, quarantine: str, spec: CountSpec)
         rows = windows.select(*spec.by, "window_start", spec.key, F.col("corrected").alias(spec.value))
         write_window_csv(rows, counts, spec.key, spec.value, by=spec.by)
         rows.limit(0).write.parquet(f"{folder}/done")
+
+
+def repair_quarantine(spark: SparkSession, table: str, quarantine: str, struct: StructType) -> DataFrame:
+    """Mend quarantined messages whose values only have the wrong type or letter case, and add them to the typed ``table``.
+
+    Returns the mended messages with their values and ``repaired``, the fields that were changed
+    (:func:`msgwindows.functions.coercion.repaired_record`). They leave the quarantine once the table holds them; messages
+    without a publish time stay. The table must be one that :func:`add_typed_rows` or a stream writes.
+    """
+    @F.arrow_udf("string")
+    def mended(payloads):
+        import pyarrow as pa
+
+        return pa.array([repaired_json(p, struct) for p in payloads.to_pylist()], pa.string())
+
+    result = StructType().add("record", struct).add("repaired", ArrayType(StringType()))
+    left = read_quarantine(spark, quarantine).where("publish_time IS NOT NULL")
+    found = left.select("subscription", "message_id", "publish_time", mended("payload").alias("found")).where("found IS NOT NULL").distinct()
+    rows = stored(found.select("subscription", "message_id", "publish_time", F.from_json("found", result).alias("found"))
+                  .select("subscription", "message_id", "publish_time", "found.record.*", "found.repaired"), "repaired")
+    run = uuid.uuid4().hex
+    add_typed_rows(rows.drop("repaired"), table, f"repair-{run}")
+    settled = f"{_replays(quarantine)}/{run}"
+    rows.limit(0).select("message_id").write.parquet(f"{settled}/done")  # no windows are to be written for it
+    rows.select("subscription", "message_id").write.parquet(f"{settled}/messages")
+    return rows

@@ -77,6 +77,15 @@ def start_typed_ingest(stream: DataFrame, struct: StructType, path: str, checkpo
     return started
 
 
+def add_typed_rows(rows: DataFrame, path: str, name: str) -> None:
+    """Add typed rows, one per message, to a table that streams may write too, without the messages that it holds already.
+
+    ``name`` tells this writer's folders from others; writing again under the same name replaces its rows of these dates.
+    """
+    fields = [c for c in rows.columns if c not in ("subscription", "message_id", "publish_time")]
+    _append(table_layout(rows, fields), path, 0, f"stream={name}")
+
+
 def _append(batch: DataFrame, path: str, batch_id: int, name: str) -> None:
     """Write one micro-batch to its own folders, without the messages that other streams have written."""
     spark = batch.sparkSession
