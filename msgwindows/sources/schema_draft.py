@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stri
 from ..functions.avro import RESERVED_FIELD_NAMES
 from ..functions.records import fits, json_object
 from ..shipping import ship_with_tasks
+from ..workspace import stored
 
 ship_with_tasks(__name__)
 
@@ -59,7 +60,7 @@ def drafted_fields(messages: DataFrame, rare: float = 0.01) -> DataFrame:
     first = messages.groupBy("subscription", "message_id").agg(F.min_by("payload", "delivery_attempt").alias("payload")).select("subscription", "payload")
     counts = first.mapInArrow(_field_counts, "subscription string, field string, present long, fitting array<long>")
     fitting = [F.sum(F.col("fitting")[i]).alias(f"_{i}") for i in range(len(CANDIDATES))]
-    sums = counts.groupBy("subscription", "field").agg(F.sum("present").alias("present"), *fitting)
+    sums = stored(counts.groupBy("subscription", "field").agg(F.sum("present").alias("present"), *fitting), "field_counts")  # read twice below
     totals = sums.where("field IS NULL").select("subscription", F.col("present").alias("messages"))
     most = F.greatest(*(f"_{i}" for i in range(len(CANDIDATES))))
     percent = round(100 * rare)  # whole numbers keep the limits exact
