@@ -37,13 +37,15 @@ def write_typed_table(rows: DataFrame, path: str, files_per_date: int | None = N
     cluster's parallelism) by a hash of the message key, so a busy day is written in
     parallel rather than by one task, and every date folder gets a bounded file count.
     """
-    spark = rows.sparkSession
-    spread = files_per_date or spark.sparkContext.defaultParallelism
+    (_spread_by_date(rows, files_per_date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
+
+
+def _spread_by_date(rows: DataFrame, files_per_date: int | None = None) -> DataFrame:
+    spread = files_per_date or rows.sparkSession.sparkContext.defaultParallelism
     fields = [c for c in rows.columns if c not in ("subscription", "message_id", "publish_time")]
     bucket = F.pmod(F.xxhash64("subscription", "message_id"), F.lit(spread))
-    laid = table_layout(rows, fields).repartition(PARTITION, bucket)
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(path))
+    return table_layout(rows, fields).repartition(PARTITION, bucket)
 
 
 def read_typed_table(spark: SparkSession, path: str, struct: StructType) -> DataFrame:
@@ -82,8 +84,7 @@ def add_typed_rows(rows: DataFrame, path: str, name: str) -> None:
 
     ``name`` tells this writer's folders from others; writing again under the same name replaces its rows of these dates.
     """
-    fields = [c for c in rows.columns if c not in ("subscription", "message_id", "publish_time")]
-    _append(table_layout(rows, fields), path, 0, f"stream={name}")
+    _append(_spread_by_date(rows), path, 0, f"stream={name}")
 
 
 def _append(batch: DataFrame, path: str, batch_id: int, name: str) -> None:
