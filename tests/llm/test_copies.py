@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from msgwindows.llm import passages
@@ -167,3 +168,11 @@ def test_a_phrase_of_many_texts_brings_none_together(spark):
     assert passages._windows(sizes, 4, 46, 0.8, 45_000).count() == 0
     found = passages.repeated_passages(docs).collect()
     assert [(r.doc_id, r.first_id, r.start_word, r.n_words) for r in found] == [(301, 300, 0, 70)]
+
+
+def test_places_travel_in_little_space():
+    places = np.cumsum(np.random.default_rng(5).integers(0, 50, 100_000))
+    content = passages.packed(places)
+    assert np.array_equal(passages.unpacked(content), places)
+    assert len(pa.compress(content, codec="lz4", asbytes=True)) < 1.1 * len(places)
+    assert len(passages.unpacked(passages.packed(places[:0]))) == 0
