@@ -176,3 +176,9 @@ def test_places_travel_in_little_space():
     assert np.array_equal(passages.unpacked(content), places)
     assert len(pa.compress(content, codec="lz4", asbytes=True)) < 1.1 * len(places)
     assert len(passages.unpacked(passages.packed(places[:0]))) == 0
+
+
+def test_each_row_with_a_copied_text_is_one_passage(spark):
+    text, other = (" ".join(f"{start}{i}" for i in range(60)) for start in "ab")
+    docs = spark.createDataFrame([(1, text), (2, text), (2, text), (2, other)], "doc_id long, text string")
+    assert [tuple(r) for r in passages.repeated_passages(docs).collect()] == [(2, 0, 60, 1)] * 2
