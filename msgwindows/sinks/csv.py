@@ -17,13 +17,22 @@ zero-width characters survive the round trip, and an empty key stays empty, not
 
 from __future__ import annotations
 
+import glob
+import os
+import re
+import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.windows import epoch_seconds
-from .folders import keep_long_texts, matching, text_folder, with_texts
+from ..shipping import ship_with_tasks
+from .folders import keep_long_texts, local_path, matching, text_folder, with_texts
+
+ship_with_tasks(__name__)
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -48,6 +57,8 @@ READ_OPTIONS = {
 WINDOW_FOLDER = "window_start_s"
 KEY_FOLDER = "key_hex"
 HEX_SUFFIX = "_hex"
+WINDOW_FILE = "counts.csv"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of a null
 
 
 def csv_layout(counts: DataFrame, key: str, value: str, per_key: bool = False,
@@ -81,17 +92,51 @@ def clustered_layout(counts: DataFrame, key: str, value: str, per_key: bool = Fa
 
 def write_window_csv(counts: DataFrame, path: str, key: str, value: str, per_key: bool = False,
                      by: tuple[str, ...] = ("subscription",)) -> None:
-    """Write whole windows in place of those with the same start; other windows stay untouched."""
-    counts = counts.persist()
+    """Write whole windows in place of those with the same start; other windows stay untouched.
+
+    On a local or mounted file system the tasks write the files themselves. Spark's writer starts several
+    processes there for each file and folder, to set permissions, which takes far longer than writing a small window.
+    """
+    counts, folders = counts.persist(), partition_columns(by, per_key)
     try:
         keep_long_texts(counts, path, by)
         laid = clustered_layout(counts, key, value, per_key, by)
-        (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .options(**WRITE_OPTIONS).partitionBy(*partition_columns(by, per_key)).csv(path))
+        local = local_path(counts.sparkSession, path)
+        if local and _writable_by_tasks(local, folders):
+            _write_files(laid, local, folders)
+        else:
+            (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .options(**WRITE_OPTIONS).partitionBy(*folders).csv(path))
     finally:
         counts.unpersist()
 
 
+def _writable_by_tasks(local: str, folders: list[str]) -> bool:
+    """Whether folder names need no escaping and the windows at ``local``, if any, are not files of Spark's writer."""
+    found = next(glob.iglob(glob.escape(local) + "/*=*" * len(folders) + "/*.csv"), None)
+    return all(re.fullmatch(r"\w+", c, re.ASCII) for c in folders) and (found is None or os.path.basename(found) == WINDOW_FILE)
+
+
+def _write_files(laid: DataFrame, local: str, folders: list[str]) -> None:
+    """Write each folder's rows, which one task holds, to one file that replaces the folder's earlier one at once."""
+    columns = [c for c in laid.columns if c not in folders]
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in columns).encode()
+    names = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(NO_VALUE))) for c in folders]
+    line = F.to_csv(F.struct(*(F.col(f"`{c}`") for c in columns)), WRITE_OPTIONS)
+
+    def write(rows: Iterator) -> None:
+        for name, lines in groupby(rows, lambda row: row[0]):
+            folder = f"{local}/{name}"
+            os.makedirs(folder, exist_ok=True)
+            new = f"{folder}/.{uuid.uuid4().hex}"  # readers skip hidden files
+            with open(new, "wb") as file:
+                file.write(header + b"\n")
+                file.writelines(bytes(text) + b"\n" for _, text in lines)
+            os.replace(new, f"{folder}/{WINDOW_FILE}")
+
+    laid.select(F.concat_ws("/", *names).alias("folder"), line.cast("binary")).sortWithinPartitions("folder").foreachPartition(write)
+
+
 @contextmanager
 def listing_parallelism(spark: SparkSession):
     """List many folders with at most two listing tasks per core.

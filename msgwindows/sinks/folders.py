@@ -17,6 +17,13 @@ def matching(spark: SparkSession, path: str, patterns: tuple[str, ...]) -> list[
     return [str(found.getPath()) for one in paths for found in system.globStatus(one) or []]
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system names it, or None if it is in another kind of storage."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(place).toUri().getPath() if system.getUri().getScheme() == "file" else None
+
+
 def complete_folders(spark: SparkSession, path: str, levels: int = 2) -> list[str]:
     """The folders at ``path`` and up to ``levels`` levels below it whose write has finished."""
     return [mark.rsplit("/", 1)[0] for mark in matching(spark, path, tuple("/*" * n + "/_SUCCESS" for n in range(levels + 1)))]
@@ -40,8 +47,10 @@ def keep_long_texts(df: DataFrame, path: str, columns: tuple[str, ...]) -> None:
     """
     if not columns:
         return
-    texts = df.select(F.explode(F.array(*columns)).alias("text")).where(F.octet_length("text") > LONG_TEXT_BYTES).distinct()
-    known = _long_texts(df.sparkSession, path)
+    texts = df.select(F.explode(F.array(*columns)).alias("text")).where(F.octet_length("text") > LONG_TEXT_BYTES)
+    if texts.isEmpty():  # the usual case needs no shuffle
+        return
+    texts, known = texts.distinct(), _long_texts(df.sparkSession, path)
     new = texts if known is None else texts.join(known, "text", "left_anti")
     if not new.isEmpty():
         new.select(text_folder(F.col("text")).alias("folder"), "text").write.mode("append").parquet(f"{path.rstrip('/')}/{LONG_TEXTS}")

@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,24 @@ def test_a_log_is_completed_after_a_stopped_write(spark, scratch):
     with pytest.raises(FileExistsError):
         log_sink.log_batch(df, path)
     assert sorted(r.line for r in log_sink.read_durable_log(spark, path, "line string").collect()) == ["one", "two"]
+
+
+def test_a_local_window_is_one_file_like_those_of_sparks_writer(spark, tmp_path):
+    df = counts(spark).unionByName(counts(spark).limit(1).withColumn("subscription", F.lit(None).cast("string")))
+    for per_key in (False, True):
+        path, plain = f"{tmp_path}/{per_key}", f"{tmp_path}/plain-{per_key}"
+        laid = csv_sink.clustered_layout(df, "eyeColor", "isActive", per_key)
+        laid.write.options(**csv_sink.WRITE_OPTIONS).partitionBy(*csv_sink.partition_columns(("subscription",), per_key)).csv(plain)
+        csv_sink.write_window_csv(df, path, "eyeColor", "isActive", per_key)
+        folders = {str(f.parent.relative_to(plain)): sorted(f.read_bytes().splitlines()) for f in Path(plain).rglob("*.csv")}
+        assert {str(f.parent.relative_to(path)): sorted(f.read_bytes().splitlines()) for f in Path(path).rglob("counts.csv")} == folders
+        assert sum(f.is_file() for f in Path(path).rglob("*")) == len(folders)
+
+
+def test_windows_of_sparks_writer_are_replaced_not_joined(spark, tmp_path):
+    df, path = counts(spark), f"{tmp_path}/counts"
+    laid = csv_sink.clustered_layout(df, "eyeColor", "isActive")
+    laid.write.options(**csv_sink.WRITE_OPTIONS).partitionBy(*csv_sink.partition_columns(("subscription",), False)).csv(path)
+    csv_sink.write_window_csv(df.withColumn("isActive", F.lit(7).cast("long")), path, "eyeColor", "isActive")
+    back = csv_sink.read_window_csv(spark, path, "eyeColor", "isActive")
+    assert back.count() == df.count() and {r.isActive for r in back.collect()} == {7}
