@@ -36,7 +36,7 @@ from ..sources.tables import read_table, registered_schema_text
 from ..sources.schema_draft import drafted_fields, drafted_schemas
 from ..sources.registry import schema_checks, schema_fields, typed_by_registered_schema
 from ..sources.typed import checked, failfast_outcome, typed_source
-from ..streaming.replay import files_per_slice, stage_replay
+from ..streaming.replay import files_per_slice, stage_replay, state_sized_for
 from . import jobs, launches, repairs
 
 EVENT_SCHEMA_ID = 101
@@ -106,8 +106,9 @@ def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, rest
     stage = f"{run}/stage"
 
     def run_once():
-        started = jobs.run_windowed_counts(spark, read_capture_stream(spark, stage, files_per_slice(capture)), struct, outputs,
-                                           watermark=watermark)
+        with state_sized_for(capture):
+            started = jobs.run_windowed_counts(spark, read_capture_stream(spark, stage, files_per_slice(capture)), struct, outputs,
+                                               watermark=watermark)
         jobs.await_all(started)
 
     if restart:
@@ -344,8 +345,9 @@ def typed_event_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     for first in (None, total // 2 + 1):
         if first is not None:
             stage_replay(capture, stage, REPLAY_SLICE_SECONDS, first_slice=first)
-        started = start_typed_ingest(read_capture_stream(spark, stage, files_per_slice(capture)), struct, f"{run}/table",
-                                     f"{run}/checkpoint", f"{run}/quarantine")
+        with state_sized_for(capture):
+            started = start_typed_ingest(read_capture_stream(spark, stage, files_per_slice(capture)), struct, f"{run}/table",
+                                         f"{run}/checkpoint", f"{run}/quarantine")
         jobs.await_all(started)
     return read_typed_table(spark, f"{run}/table", struct)
 
@@ -420,7 +422,8 @@ def _message_log_stream(spark: SparkSession, base_dir: str, label: str, restart:
     stage = f"{run}/stage"
 
     def run_once():
-        started = jobs.run_message_log(spark, read_capture_stream(spark, stage, files_per_slice(capture)), outputs)
+        with state_sized_for(capture):
+            started = jobs.run_message_log(spark, read_capture_stream(spark, stage, files_per_slice(capture)), outputs)
         jobs.await_all(started)
 
     if restart:
@@ -506,7 +509,9 @@ def device_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     for rest in (False, True):
         if rest:
             stage_replay(capture, stage, REPLAY_SLICE_SECONDS, first_slice=half + 1)
-        start_device_sessions(read_capture_stream(spark, stage, files_per_slice(capture)), f"{run}/sessions", f"{run}/checkpoint").awaitTermination()
+        with state_sized_for(capture):
+            started = start_device_sessions(read_capture_stream(spark, stage, files_per_slice(capture)), f"{run}/sessions", f"{run}/checkpoint")
+        started.awaitTermination()
     return read_device_sessions(spark, f"{run}/sessions")
 
 

@@ -16,6 +16,7 @@ heartbeat moves the watermark and never reaches an output.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,22 @@ def files_per_slice(df: DataFrame) -> int:
     return max(1, df.rdd.getNumPartitions())
 
 
+@contextmanager
+def state_sized_for(df: DataFrame):
+    """Streams started meanwhile keep their state in as many parts as ``df`` is read in, and at least one per core.
+
+    Every part writes its own files in every micro-batch, whether or not it has rows, so the parts must follow
+    the size of the data. A stream that restarts from a checkpoint keeps the number it began with.
+    """
+    spark, key = df.sparkSession, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, files_per_slice(df))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stage_replay(df: DataFrame, stage_dir: str, slice_seconds: int = 86_400, order_col: str = "received_at",
                  first_slice: int = 0, last_slice: int | None = None, heartbeat: bool = True) -> int:
     """Append arrival slices ``first_slice .. last_slice`` of ``df`` to ``stage_dir``.

@@ -10,7 +10,7 @@ from msgwindows.sources.envelope import CAPTURE_SCHEMA, read_capture_stream
 from msgwindows.sources.tables import read_table, registered_schema_text
 from msgwindows.functions.avro import avro_to_struct
 from msgwindows.operators.dedup import one_per_message
-from msgwindows.streaming.replay import stage_replay
+from msgwindows.streaming.replay import stage_replay, state_sized_for
 
 UTC = dt.timezone.utc
 DAY = 86_400
@@ -127,3 +127,16 @@ def test_a_new_checkpoint_on_old_folders_loses_and_repeats_nothing(spark, scratc
         kept = spark.read.option("recursiveFileLookup", "true").parquet(logged.quarantine)
         assert kept.count() == {"first": 1, "second": 2}[checkpoint]  # one record for each stream
         staged(spark, f"{scratch}/stage", [[]])
+
+
+def test_state_parts_follow_the_data_not_the_shuffle_setting(spark):
+    key = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(key), spark.sparkContext.defaultParallelism
+    try:
+        spark.conf.set(key, "500")
+        for parts, expected in ((1, cores), (cores + 3, cores + 3)):
+            with state_sized_for(spark.range(0, 100, 1, parts)):
+                assert spark.conf.get(key) == str(expected)
+            assert spark.conf.get(key) == "500"
+    finally:
+        spark.conf.set(key, before)
