@@ -10,7 +10,7 @@ from msgwindows.sources.envelope import CAPTURE_SCHEMA, read_capture_stream
 from msgwindows.sources.tables import read_table, registered_schema_text
 from msgwindows.functions.avro import avro_to_struct
 from msgwindows.operators.dedup import one_per_message
-from msgwindows.streaming.replay import stage_replay, state_sized_for
+from msgwindows.streaming.replay import files_per_slice, stage_replay, state_sized_for
 
 UTC = dt.timezone.utc
 DAY = 86_400
@@ -140,3 +140,22 @@ def test_state_parts_follow_the_data_not_the_shuffle_setting(spark):
             assert spark.conf.get(key) == "500"
     finally:
         spark.conf.set(key, before)
+
+
+def test_many_slices_are_staged_in_one_pass_and_arrive_in_order(spark, scratch):
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    hours = [h for h in range(40) if h not in (7, 8)]  # made-up messages, none in two of the hours
+    rows = [(f"m{h}-{n}", "s", base, base + dt.timedelta(hours=h, seconds=n), 1, None, b"{}") for h in reversed(hours) for n in range(20)]
+    df, stage = spark.createDataFrame(rows, CAPTURE_SCHEMA).coalesce(2), f"{scratch}/stage"
+    spark.sparkContext.setJobGroup("staging", "staging")
+    try:
+        assert stage_replay(df, stage, 3600, last_slice=19) == stage_replay(df, stage, 3600, first_slice=20) == 40
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("staging")) < 20
+    seen = []
+    (read_capture_stream(spark, stage, files_per_slice(df)).writeStream.trigger(availableNow=True).option("checkpointLocation", f"{scratch}/ckpt")
+     .foreachBatch(lambda batch, i: seen.append({r.received_at for r in batch.select("received_at").collect()})).start().awaitTermination())
+    assert [len(times) for times in seen] == [20 if h in hours else 0 for h in range(40)] + [1]
+    last = [max(times) for times in seen if times]
+    assert last == sorted(last)
