@@ -106,7 +106,7 @@ def _windowed_counts_stream(spark: SparkSession, base_dir: str, label: str, rest
     stage = f"{run}/stage"
 
     def run_once():
-        with state_sized_for(capture):
+        with state_sized_for(capture, per_core=slice_seconds >= 86_400):
             started = jobs.run_windowed_counts(spark, read_capture_stream(spark, stage, files_per_slice(capture)), struct, outputs,
                                                watermark=watermark)
         jobs.await_all(started)

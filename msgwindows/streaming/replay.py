@@ -56,15 +56,16 @@ def files_per_slice(df: DataFrame) -> int:
 
 
 @contextmanager
-def state_sized_for(df: DataFrame):
+def state_sized_for(df: DataFrame, per_core: bool = True):
     """Streams started meanwhile keep their state in as many parts as ``df`` is read in, and at least one per core.
 
     Every part writes its own files in every micro-batch, whether or not it has rows, so the parts must follow
-    the size of the data. A stream that restarts from a checkpoint keeps the number it began with.
+    the size of the data. Without ``per_core`` small data has fewer parts than there are cores, which suits many
+    short micro-batches. A stream that restarts from a checkpoint keeps the number it began with.
     """
     spark, key = df.sparkSession, "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, files_per_slice(df))))
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism if per_core else 1, files_per_slice(df))))
     try:
         yield
     finally:

@@ -159,3 +159,8 @@ def test_many_slices_are_staged_in_one_pass_and_arrive_in_order(spark, scratch):
     assert [len(times) for times in seen] == [20 if h in hours else 0 for h in range(40)] + [1]
     last = [max(times) for times in seen if times]
     assert last == sorted(last)
+
+
+def test_short_micro_batches_keep_small_state_in_few_parts(spark):
+    with state_sized_for(spark.range(0, 100, 1, 2), per_core=False):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
