@@ -158,22 +158,22 @@ def read_window_csv(spark: SparkSession, path: str, key: str, value: str, per_ke
                     by: tuple[str, ...] = ("subscription",), window_seconds: int | None = None) -> DataFrame:
     """Read the files back with subscription and window start taken from the layout.
 
-    Only the files' own columns are declared; folder columns come from partition
-    discovery. The files are read through a glob over the
-    folder levels, so the many window folders are listed by a parallel job instead of
-    one by one. A folder without any window gives no rows.
+    Only the files' own columns are declared; the others come from each file's path. Spark then lists the
+    many window folders in a parallel job and need not keep a partition for each of them, which takes
+    several times as long. A folder without any window gives no rows.
     """
-    folders = partition_columns(by, per_key)
+    folders = partition_columns(by, False)
     schema = f"`{key}` string, `{value}` bigint"
     if not matching(spark, path, (f"/{folders[0]}=*",)):
         df = spark.createDataFrame([], f"{schema}, {', '.join(f'{c} string' for c in folders)}")
     else:
-        reader = spark.read.schema(schema).options(**READ_OPTIONS).option("basePath", path)
         with listing_parallelism(spark):
-            df = reader.csv("/".join([path.rstrip("/"), *(f"{c}=*" for c in folders)]))
+            df = spark.read.schema(schema).options(**READ_OPTIONS).option("recursiveFileLookup", "true").csv(path)
+        levels = ".*" + "/[^/]*=([^/=]*)" * len(by) + f"/{WINDOW_FOLDER}=([^/]*)/"
+        df = df.select("*", *(F.regexp_extract("_metadata.file_path", levels, i).alias(c) for i, c in enumerate(folders, 1)))
     df = with_texts(df, path, {b: b + HEX_SUFFIX for b in by})
-    start = F.timestamp_seconds(F.col(WINDOW_FOLDER).cast("long"))
+    start = F.timestamp_seconds(F.col(WINDOW_FOLDER).try_cast("long"))
     cols = [*by, start.alias("window_start")]
     if window_seconds:
-        cols.append(F.timestamp_seconds(F.col(WINDOW_FOLDER).cast("long") + F.lit(window_seconds)).alias("window_end"))
+        cols.append(F.timestamp_seconds(F.col(WINDOW_FOLDER).try_cast("long") + F.lit(window_seconds)).alias("window_end"))
     return df.select(*cols, key, value)

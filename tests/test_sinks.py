@@ -85,3 +85,13 @@ def test_windows_of_sparks_writer_are_replaced_not_joined(spark, tmp_path):
     csv_sink.write_window_csv(df.withColumn("isActive", F.lit(7).cast("long")), path, "eyeColor", "isActive")
     back = csv_sink.read_window_csv(spark, path, "eyeColor", "isActive")
     assert back.count() == df.count() and {r.isActive for r in back.collect()} == {7}
+
+
+def test_windows_are_listed_from_one_path(spark, scratch):
+    rows = [("sub = a/b", dt.datetime(2024, 1, 1, 0, minute, tzinfo=UTC), "blue", minute) for minute in range(3)]
+    df = spark.createDataFrame(rows, "subscription string, window_start timestamp, eyeColor string, isActive bigint")
+    path = f"{scratch}/run=1/window_start_s=x/counts"  # folders above the windows may look like theirs
+    csv_sink.write_window_csv(df, path, "eyeColor", "isActive")
+    back = csv_sink.read_window_csv(spark, path, "eyeColor", "isActive")
+    assert sorted(back.collect()) == sorted(df.collect())
+    assert "InMemoryFileIndex(1 paths)" in back._jdf.queryExecution().toString()
