@@ -38,6 +38,7 @@ from ..sources.envelope import envelope
 from ..sources.json_feed import PUSH_REQUEST, feed_capture
 from ..sources.typed import TypedSource, as_struct, checked, typed_source
 from ..streaming.replay import drop_heartbeat
+from ..workspace import stored
 
 DEFAULT_WATERMARK = "8 hours"
 DEFAULT_TEMPLATE = "%s"
@@ -93,12 +94,24 @@ def typed_events(source: DataFrame, schema: str | StructType, by: tuple[str, ...
                         quarantine_keep=(*by, "message_id"))
 
 
+def _key_and_value(struct: StructType, spec: CountSpec) -> list[F.Column]:
+    return [F.col(column_of(struct, name)).alias(name) for name in dict.fromkeys((spec.key, spec.value))]
+
+
+def rows_to_count(source: DataFrame, schema: str | StructType, spec: CountSpec = CountSpec()) -> DataFrame:
+    """The valid messages (copies kept) with no more than job A counts: ``by``, message id, publish time, key and value."""
+    typed = typed_events(source, schema, spec.by)
+    return typed.rows.select(*spec.by, "message_id", "publish_time", *_key_and_value(typed.schema, spec))
+
+
 def windowed_counts_frame(source: DataFrame, schema: str | StructType, spec: CountSpec = CountSpec(),
                           watermark: str = DEFAULT_WATERMARK) -> DataFrame:
     """Job A's counts: ``by``, window_start, window_end, key and count."""
-    typed = typed_events(_prepared(source, watermark), schema, spec.by)
-    columns = {column_of(typed.schema, name): name for name in (spec.key, spec.value)}
-    rows = typed.rows.select(*spec.by, "message_id", "publish_time", *(F.col(c).alias(name) for c, name in columns.items()))
+    return counts_of(rows_to_count(_prepared(source, watermark), schema, spec), spec)
+
+
+def counts_of(rows: DataFrame, spec: CountSpec = CountSpec()) -> DataFrame:
+    """Job A's counts of the messages that :func:`rows_to_count` gives."""
     return windowed_count(rows, key=spec.key, value=spec.value, window_seconds=spec.window_seconds, by=spec.by,
                           only_true=spec.only_true, drop_null_key=spec.drop_null_key, output=spec.output)
 
@@ -130,6 +143,19 @@ def judged_events(rows: DataFrame, schema: str | StructType, by: tuple[str, ...]
     return out.withColumn("_reason", reason).withColumn("_valid", F.col("_valid") & F.col("publish_time").isNotNull())
 
 
+def _judged_once(source: DataFrame, struct: StructType, spec: CountSpec) -> tuple[DataFrame, DataFrame]:
+    """The rows to count of a stored capture, and its rejected messages with their reason.
+
+    Checking payloads is most of the work of a backfill. So it is done once, and what both outputs
+    need is stored: a few short columns, and payloads of rejected messages only.
+    """
+    keep = [*spec.by, "message_id", "publish_time"]
+    judged = side_outputs(source, struct, spec.by)
+    judged = stored(judged.select(*keep, "_valid", F.when(~F.col("_valid"), F.struct("payload", F.col("_reason").alias("reason"))).alias("_rejected"),
+                                  F.struct(*_key_and_value(struct, spec)).alias("_counted")), "judged")
+    return judged.where("_valid").select(*keep, "_counted.*"), judged.where("NOT _valid").select(*keep, "_rejected.*")
+
+
 def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outputs: Outputs,
                 batch_id: int | None, threshold: float) -> None:
     """Write the quarantine and the tap of one micro-batch (cached) or of a whole backfill.
@@ -166,13 +192,18 @@ def run_windowed_counts(spark: SparkSession, source: DataFrame, schema: str | St
     tap log. The started queries are returned. Both ways replace the windows they write.
     """
     struct = as_struct(schema)
-    counts = windowed_counts_frame(source, struct, spec, watermark)
     value = spec.output or ("active" if spec.only_true else spec.value)
     if not source.isStreaming:
-        csv_sink.write_window_csv(counts, outputs.result, spec.key, value, per_key, spec.by)
-        if outputs.quarantine or outputs.tap:
-            _write_side(side_outputs(source, struct, spec.by), struct, spec.by, outputs, None, tap_threshold)
+        if outputs.quarantine:
+            rows, bad = _judged_once(source, struct, spec)
+            write_quarantine(bad.dropDuplicates(), outputs.quarantine)
+        else:
+            rows = rows_to_count(source, struct, spec)
+        csv_sink.write_window_csv(counts_of(rows, spec), outputs.result, spec.key, value, per_key, spec.by)
+        if outputs.tap:
+            _write_side(side_outputs(source, struct, spec.by), struct, spec.by, replace(outputs, quarantine=None), None, tap_threshold)
         return []
+    counts = windowed_counts_frame(source, struct, spec, watermark)
     if not outputs.checkpoint:
         raise ValueError("a streaming run needs a checkpoint location")
     trig = trigger or {"availableNow": True}

@@ -97,3 +97,20 @@ def test_status_periods_match_a_walk_through_each_person(spark):
         found = [(r.subscription, r.id, r.valid_from.replace(tzinfo=UTC), r.valid_to and r.valid_to.replace(tzinfo=UTC), r.isActive, r.eyeColor, r.messages)
                  for r in status_periods(events, seconds).collect()]
         assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_backfill_checks_each_payload_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(payload):
+        seen.add(1)
+        return payload
+
+    messages = [("a", 1, {"eyeColor": "blue", "isActive": True}), ("b", 2, {"eyeColor": "blue"}), ("c", 3, "text"), ("d", 4, {"eyeColor": "", "isActive": False})]
+    events = captured(spark, messages).withColumn("payload", counted.asNondeterministic()("payload"))
+    outputs = jobs.Outputs(f"{scratch}/counts", quarantine=f"{scratch}/quarantine")
+    jobs.run_windowed_counts(spark, events, schema(False), outputs)
+    assert seen.value == len(messages)
+    assert counts(spark, outputs.result) == {(0, "blue"): 1, (0, ""): 1}
+    assert {r.message_id for r in repairs.read_quarantine(spark, outputs.quarantine).collect()} == {"b", "c"}
