@@ -223,8 +223,10 @@ def late_window_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{workspace.run_dir(spark, 'late_window_repair')}/counts"
     events, struct = read_table(spark, base_dir, EVENTS), _schema(spark, base_dir)
     on_time = lateness.late_arrivals(events).where("NOT late").select("subscription", "message_id").distinct()
-    jobs.run_windowed_counts(spark, events.join(on_time, ["subscription", "message_id"], "left_semi"), struct, jobs.Outputs(path))
-    return repairs.repair_short_windows(spark, path, jobs.windowed_counts_frame(events, struct))
+    rows = workspace.stored(jobs.rows_to_count(events, struct), "late_window_repair/rows")  # both counts need the checked payloads
+    published = jobs.counts_of(rows.join(on_time, ["subscription", "message_id"], "left_semi"))
+    csv_sink.write_window_csv(published, path, "eyeColor", "isActive")
+    return repairs.repair_short_windows(spark, path, jobs.counts_of(rows))
 
 
 def quarantine_replay_counts(spark: SparkSession, base_dir: str) -> DataFrame:
