typed_event_ingest_stream: write table and quarantine from one stream

Symptom: Ingest ran one stream for the table and one for the quarantine; both read, deduplicated and checked every message.
Evidence: On 28,838 messages and three executors the query read 256,334 rows and shuffled 45 MB; on 288,385 messages (one local run) it read 2.06 million rows, shuffled 463 MB and took 196 CPU seconds in tasks.
Fix: One stream checks each message once, and each micro-batch writes valid rows to the table and rejected ones to the quarantine. It goes on from the table's checkpoint; the quarantine's own checkpoint is no longer used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 915 s, shuffle 4.61 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 7.94 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 5385 -> 3366 s, shuffle 28.59 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 41.75 -> 49.21 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1088 -> 802 s, shuffle 4.61 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 7.94 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -64,19 +64,27 @@ def read_typed_table(spark: SparkSession, path: str, struct: StructType) -> Data
 def start_typed_ingest(stream: DataFrame, struct: StructType, path: str, checkpoint: str,
                        quarantine: str | None = None, watermark: str = DEFAULT_WATERMARK,
                        trigger: dict | None = None) -> list[StreamingQuery]:
-    """Continuously append valid typed rows to the table (and invalid ones to a quarantine)."""
+    """Continuously append valid typed rows to the table (and invalid ones to a quarantine).
+
+    One query writes both, so that messages are read, deduplicated and checked once.
+    """
     from ..plans.jobs import typed_events
 
-    trig = trigger or {"availableNow": True}
     prepared = drop_heartbeat(stream.withWatermark("publish_time", watermark))
     unique = prepared.dropDuplicates(["subscription", "message_id", "publish_time"])
-    src = typed_events(unique, struct)
-    started = [start_batches(table_layout(src.rows, struct.fieldNames()), lambda batch, i, name: _append(batch, path, i, name),
-                             f"{checkpoint}/table", trig)]
-    if quarantine:
-        started.append(start_batches(src.quarantine, lambda batch, i, name: write_quarantine(batch, f"{quarantine.rstrip('/')}/{name}", i),
-                                     f"{checkpoint}/quarantine", trig))
-    return started
+    judged = typed_events(unique, struct).judged()
+
+    def write(batch: DataFrame, batch_id: int, name: str) -> None:
+        batch = batch.persist()
+        try:
+            _write_new(table_layout(batch.where("_valid"), struct.fieldNames()), path, batch_id, name)
+            if quarantine:
+                bad = batch.where("NOT _valid").select("subscription", "message_id", F.col("_payload").alias("payload"), F.col("_reason").alias("reason"))
+                write_quarantine(bad, f"{quarantine.rstrip('/')}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+
+    return [start_batches(judged if quarantine else judged.drop("_payload", "_reason"), write, f"{checkpoint}/table", trigger or {"availableNow": True})]
 
 
 def add_typed_rows(rows: DataFrame, path: str, name: str) -> None:
@@ -88,17 +96,22 @@ def add_typed_rows(rows: DataFrame, path: str, name: str) -> None:
 
 
 def _append(batch: DataFrame, path: str, batch_id: int, name: str) -> None:
-    """Write one micro-batch to its own folders, without the messages that other streams have written."""
-    spark = batch.sparkSession
+    """:func:`_write_new` for rows that are costly to compute."""
     batch = batch.persist()
     try:
-        dates = [r[0] for r in batch.select(F.col(PARTITION).cast("string")).distinct().collect()]
-        others = [f for f in matching(spark, path, tuple(f"/{PARTITION}={d}/stream=*" for d in dates)) if not f.endswith(f"/{name}")] if dates else []
-        new = batch
-        if others:
-            written = spark.read.schema("subscription string, message_id string").option("basePath", path).parquet(*others)
-            new = batch.join(written.select("subscription", "message_id"), ["subscription", "message_id"], "left_anti").select(batch.columns)
-        (new.withColumn("stream", F.lit(name.removeprefix("stream="))).withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION, "stream", "batch").parquet(path))
+        _write_new(batch, path, batch_id, name)
     finally:
         batch.unpersist()
+
+
+def _write_new(batch: DataFrame, path: str, batch_id: int, name: str) -> None:
+    """Write one micro-batch to its own folders, without the messages that other streams have written."""
+    spark = batch.sparkSession
+    dates = [r[0] for r in batch.select(F.col(PARTITION).cast("string")).distinct().collect()]
+    others = [f for f in matching(spark, path, tuple(f"/{PARTITION}={d}/stream=*" for d in dates)) if not f.endswith(f"/{name}")] if dates else []
+    new = batch
+    if others:
+        written = spark.read.schema("subscription string, message_id string").option("basePath", path).parquet(*others)
+        new = batch.join(written.select("subscription", "message_id"), ["subscription", "message_id"], "left_anti").select(batch.columns)
+    (new.withColumn("stream", F.lit(name.removeprefix("stream="))).withColumn("batch", F.lit(batch_id))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION, "stream", "batch").parquet(path))

@@ -75,6 +75,23 @@ def test_typed_ingest_stream_equals_batch_table(spark, odd, scratch):
     assert hashable(streamed.collect()) == hashable(batch.collect())
 
 
+def test_typed_ingest_reads_messages_once_for_table_and_quarantine(spark, scratch):
+    base, good = dt.datetime(2024, 1, 1, tzinfo=UTC), json.dumps({"eyeColor": "blue", "isActive": True}).encode()
+    # Made-up messages: valid, delivered again, without an id, without a publish time, and two with a wrong payload.
+    messages = [("a", base, good), ("a", base, good), (None, base, good), ("n", None, good), ("x", base, b"\xff"), ("y", base, b"{}"), ("y", base, b"{}")]
+    rows = [(name, "s", at, base + dt.timedelta(seconds=i), 1, None, payload) for i, (name, at, payload) in enumerate(messages)]
+    spark.createDataFrame(rows, CAPTURE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/stage")
+    struct = avro_to_struct(SMALL_SCHEMA)
+    started = start_typed_ingest(read_capture_stream(spark, f"{scratch}/stage"), struct, f"{scratch}/table", f"{scratch}/ckpt", f"{scratch}/quarantine")
+    jobs.await_all(started)
+    assert sum(progress.numInputRows for query in started for progress in query.recentProgress) == len(messages)
+    table = read_typed_table(spark, f"{scratch}/table", struct).select("message_id", "eyeColor", "isActive").collect()
+    assert Counter(map(tuple, table)) == {("a", "blue", True): 1, (None, "blue", True): 1}
+    kept = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/quarantine")
+    assert kept.columns == ["subscription", "message_id", "payload", "reason"]
+    assert Counter(map(tuple, kept.collect())) == {("s", "x", b"\xff", "not_utf8"): 1, ("s", "y", b"{}", "missing:eyeColor"): 1}
+
+
 def test_late_rows_drop_one_batch_behind_the_watermark(spark, scratch):
     base = dt.datetime(2024, 1, 1, tzinfo=UTC)
     batches = [[10, 20], [70], [30, 130], [40, 125], [600]]
