@@ -173,7 +173,7 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
         if outputs.tap:
             lines = tap_lines(batch.filter(F.col("_valid")), struct, by, threshold)
             if cache:
-                log_sink.log_batch(lines, outputs.tap, batch_id)
+                log_sink.log_batch(lines, outputs.tap, batch_id, cached=True)
             else:
                 log_sink.log_batch(lines.dropDuplicates(), f"{outputs.tap.rstrip('/')}/run={uuid.uuid4().hex}")
     finally:

@@ -64,12 +64,14 @@ def read_durable_log(spark: SparkSession, path: str, schema: StructType | str) -
 
 
 def log_batch(df: DataFrame, path: str, batch_id: int | None = None, column: str = "line",
-              logger_name: str = LOGGER_NAME) -> None:
+              logger_name: str = LOGGER_NAME, cached: bool = False) -> None:
     """Write records durably, then emit their INFO records from what was written.
 
     Reading the durable output back (instead of caching or recomputing the input)
     keeps a large backfill from holding all its lines, and logs exactly what was kept.
+    Records made of ``cached`` rows are emitted from those, which saves reading and parsing them again.
     """
     folder = write_durable_log(df, path, batch_id)
-    written = df.sparkSession.read.schema(df.select(column).schema).json(folder)
-    emit_info_records(written, column, logger_name)
+    if not cached:
+        df = df.sparkSession.read.schema(df.select(column).schema).json(folder)
+    emit_info_records(df, column, logger_name)

@@ -5,6 +5,7 @@ from collections import Counter
 
 from msgwindows.plans import jobs
 from msgwindows.sinks import csv as csv_sink
+from msgwindows.sinks import log as log_sink
 from msgwindows.sinks.tables import read_typed_table, start_typed_ingest, write_typed_table
 from msgwindows.sources.envelope import CAPTURE_SCHEMA, read_capture_stream
 from msgwindows.sources.tables import read_table, registered_schema_text
@@ -128,6 +129,21 @@ def test_messages_count_until_their_window_has_closed(spark, scratch):
     assert {r.subscription for r in found} == {"s" * 300}
 
 
+def test_a_stream_logs_its_tap_without_reading_it_back(spark, scratch, monkeypatch):
+    staged(spark, f"{scratch}/stage", [[(f"m{i}", i) for i in range(30)] + [(None, 40)]])
+    bad = [("x", "s", dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 1, 1, tzinfo=UTC), 1, None, b"\xff"),  # made up: not UTF-8, no publish time
+           ("n", "s", None, dt.datetime(2024, 1, 1, tzinfo=UTC), 1, None, b"{}")]
+    spark.createDataFrame(bad, CAPTURE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/stage")
+    files, logged = [], []
+    monkeypatch.setattr(log_sink, "emit_info_records", lambda df, column, name: (files.extend(df.inputFiles()), logged.extend(r[column] for r in df.collect())))
+    outputs = jobs.Outputs(f"{scratch}/counts", f"{scratch}/ckpt", f"{scratch}/quarantine", f"{scratch}/tap")
+    jobs.await_all(jobs.run_windowed_counts(spark, read_capture_stream(spark, f"{scratch}/stage"), SMALL_SCHEMA, outputs))
+    kept = spark.read.schema("line string").option("recursiveFileLookup", "true").json(outputs.tap).collect()
+    assert files == [] and Counter(logged) == Counter(r.line for r in kept) and len(kept) > 15
+    rejected = spark.read.option("recursiveFileLookup", "true").parquet(outputs.quarantine).select("message_id", "payload", "reason")
+    assert Counter(map(tuple, rejected.collect())) == {("x", b"\xff", "not_utf8"): 1, ("n", b"{}", "null_publish_time"): 1}
+
+
 def test_a_new_checkpoint_on_old_folders_loses_and_repeats_nothing(spark, scratch):
     struct = avro_to_struct(SMALL_SCHEMA)
     staged(spark, f"{scratch}/stage", [[("a", 10), ("b", 70)], [("c", 50_000)], [("d", 100_000)]])
