@@ -160,12 +160,12 @@ def _write_side(batch: DataFrame, struct: StructType, by: tuple[str, ...], outpu
                 batch_id: int | None, threshold: float) -> None:
     """Write the quarantine and the tap of one micro-batch (cached) or of a whole backfill.
 
-    A backfill is not cached: each output re-reads its input rather than holding a copy
-    of the whole capture on the executors.
+    A micro-batch keeps payloads of rejected messages only, since the tap needs just the typed fields. A backfill
+    is not cached: each output re-reads its input rather than holding a copy of the whole capture on the executors.
     """
     cache = batch_id is not None
     if cache:
-        batch.persist()
+        batch = batch.withColumn("payload", F.when(~F.col("_valid"), F.col("payload"))).persist()
     try:
         if outputs.quarantine:
             bad = batch.filter(~F.col("_valid")).select(*by, "message_id", "publish_time", "payload", F.col("_reason").alias("reason"))

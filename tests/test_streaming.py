@@ -144,6 +144,15 @@ def test_a_stream_logs_its_tap_without_reading_it_back(spark, scratch, monkeypat
     assert Counter(map(tuple, rejected.collect())) == {("x", b"\xff", "not_utf8"): 1, ("n", b"{}", "null_publish_time"): 1}
 
 
+def test_a_micro_batch_keeps_payloads_of_rejected_messages_only(spark, scratch, monkeypatch):
+    staged(spark, f"{scratch}/stage", [[("a", 10), ("b", 70)]])
+    seen, lines = [], jobs.tap_lines
+    monkeypatch.setattr(jobs, "tap_lines", lambda rows, *rest: (seen.extend(rows.select("message_id", "payload").collect()), lines(rows, *rest))[1])
+    outputs = jobs.Outputs(f"{scratch}/counts", f"{scratch}/ckpt", tap=f"{scratch}/tap")
+    jobs.await_all(jobs.run_windowed_counts(spark, read_capture_stream(spark, f"{scratch}/stage"), SMALL_SCHEMA, outputs))
+    assert sorted(map(tuple, seen)) == [("a", None), ("b", None)]
+
+
 def test_a_new_checkpoint_on_old_folders_loses_and_repeats_nothing(spark, scratch):
     struct = avro_to_struct(SMALL_SCHEMA)
     staged(spark, f"{scratch}/stage", [[("a", 10), ("b", 70)], [("c", 50_000)], [("d", 100_000)]])
